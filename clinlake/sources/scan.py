@@ -18,23 +18,21 @@ from pyspark.sql import types as T
 from clinlake.sources.registry import DatasetSpec, source_path
 
 
+POSITION_COLUMNS = ("_source_file", "_source_seq", "_source_path")
+
+
 class SourceSchemaError(ValueError):
     """A source whose columns do not fit the schema it is read with."""
 
 
 def with_source_position(df: DataFrame, source_format: str = "parquet") -> DataFrame:
-    """Add ``_source_file`` and ``_source_seq`` from the scan's metadata."""
-    if source_format == "parquet":
-        return df.withColumns(
-            {
-                "_source_file": F.col("_metadata.file_name"),
-                "_source_seq": F.col("_metadata.row_index"),
-            }
-        )
+    """Add ``_source_file``, ``_source_seq`` and ``_source_path`` from the scan's metadata."""
+    seq = F.col("_metadata.row_index") if source_format == "parquet" else F.monotonically_increasing_id()
     return df.withColumns(
         {
             "_source_file": F.col("_metadata.file_name"),
-            "_source_seq": F.monotonically_increasing_id(),
+            "_source_seq": seq,
+            "_source_path": F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", ""),
         }
     )
 
@@ -90,7 +88,7 @@ def scan_typed(spark: SparkSession, path: str, schema: T.StructType, source_form
             .csv(path)
         )
     df = with_source_position(df, source_format)
-    return df.select(*[F.col(f.name) for f in schema.fields], "_source_file", "_source_seq")
+    return df.select(*[F.col(f.name) for f in schema.fields], *POSITION_COLUMNS)
 
 
 def scan_inferred(spark: SparkSession, path: str, source_format: str = "parquet") -> DataFrame:
