@@ -424,7 +424,7 @@ WITH v AS (
     CASE WHEN coalesce(NOT (length(gender) BETWEEN 1 AND 20), true) THEN 'gender' END,
     CASE WHEN coalesce(NOT (length(admission_type) BETWEEN 1 AND 100), true) THEN 'admission_type' END,
     CASE WHEN coalesce(NOT (length(insurance) BETWEEN 1 AND 100), true) THEN 'insurance' END
-  ], x -> x IS NOT NULL) AS violations
+  ], lambda x: x IS NOT NULL) AS violations
   FROM scoring_requests
 )
 SELECT request_id, len(violations) = 0 AS valid, violations FROM v
