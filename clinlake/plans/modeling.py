@@ -21,7 +21,8 @@ from clinlake.operators import metrics, model as m, quality
 from clinlake.plans.cohort import COHORT_CTES, readmission_features_table
 from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
-from clinlake.sources.layers import _jvm_fs, write_and_read
+from clinlake.sources.files import list_names, read_text, write_text
+from clinlake.sources.layers import write_and_read
 from clinlake.sources.scan import read_table
 
 
@@ -146,35 +147,14 @@ MODEL_RUN_SCHEMA = T.StructType(
 )
 
 
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    fs, p, _ = _jvm_fs(spark, path)
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str | None:
-    fs, p, jvm = _jvm_fs(spark, path)
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        return "\n".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-
-
 def save_model(spark: SparkSession, fitted: m.ReadmissionModel, path: str) -> str:
     """Save a fitted model (statistics, levels, coefficients, threshold) as JSON."""
-    _write_text(spark, f"{path}/model.json", fitted.to_json())
+    write_text(spark, f"{path}/model.json", fitted.to_json())
     return path
 
 
 def load_model(spark: SparkSession, path: str) -> m.ReadmissionModel:
-    text = _read_text(spark, f"{path}/model.json")
+    text = read_text(spark, f"{path}/model.json")
     if text is None:
         raise FileNotFoundError(f"no saved model at {path}")
     return m.ReadmissionModel.from_json(text)
@@ -270,13 +250,10 @@ def _fingerprint_folder(spark: SparkSession, fingerprint: str) -> str:
 
 def latest_model_path(spark: SparkSession, fingerprint: str) -> str | None:
     """Path of the newest model trained on data with this fingerprint, if any."""
-    fs, p, _ = _jvm_fs(spark, _fingerprint_folder(spark, fingerprint))
-    if not fs.exists(p):
-        return None
-    names = sorted(st.getPath().getName() for st in fs.listStatus(p) if st.getPath().getName().endswith(".txt"))
+    names = [n for n in list_names(spark, _fingerprint_folder(spark, fingerprint)) if n.endswith(".txt")]
     if not names:
         return None
-    return _read_text(spark, f"{_fingerprint_folder(spark, fingerprint)}/{names[-1]}")
+    return read_text(spark, f"{_fingerprint_folder(spark, fingerprint)}/{names[-1]}")
 
 
 def trained_model(spark: SparkSession, source_dir: str) -> tuple[m.ReadmissionModel, dict | None]:
@@ -302,7 +279,7 @@ def run_training(spark: SparkSession, source_dir: str) -> dict:
     registry = model_registry(spark)
     record_model_run(spark, report, registry)
     stamp = f"{int(time.time() * 1000):015d}-{report['run_id']}"
-    _write_text(spark, f"{_fingerprint_folder(spark, report['dataset_fingerprint'])}/{stamp}.txt", report["model_path"])
+    write_text(spark, f"{_fingerprint_folder(spark, report['dataset_fingerprint'])}/{stamp}.txt", report["model_path"])
     return report
 
 

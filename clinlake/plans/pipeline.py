@@ -28,7 +28,7 @@ from clinlake.sources.audit import (
     write_run_report,
 )
 from clinlake.sources.layers import read_layer, write_and_read, write_layer
-from clinlake.sources.manifest import list_source_files, source_manifest as build_manifest
+from clinlake.sources.manifest import MANIFEST_SCHEMA, list_source_files, source_manifest as build_manifest
 from clinlake.sources.registry import DatasetSpec, registered_datasets, source_path
 from clinlake.sources.scan import POSITION_COLUMNS, scan_dataset, scan_inferred, source_columns, scan_typed
 
@@ -73,27 +73,27 @@ def ingest_dataset(
     pipeline_run_id: str,
     ingested_at: dt.datetime,
     ledger: RunLedger,
+    manifest: DataFrame,
+    n_files: int,
 ) -> tuple[str, str, list[str], int]:
     """Load one registered dataset into Bronze and record the run in the ledger.
 
     Returns (dataset, status, missing_columns, records_processed). Every
     missing required column is reported at once; a FAILED dataset commits
-    no Bronze table.
+    no Bronze table. ``manifest`` holds the checksums of the source files.
     """
     run_id = new_run_id()
     name = f"bronze_ingestion_{spec.name}"
     started = ledger.start(run_id, name, {"dataset": spec.name, "pipeline_run_id": pipeline_run_id})
     path = source_path(source_root, spec)
-    files = list_source_files(spark, path)
-    have = set(source_columns(spark, path, spec.source_format).fieldNames()) if files else set()
+    have = set(source_columns(spark, path, spec.source_format).fieldNames()) if n_files else set()
     missing = [c for c in spec.required if c not in have]
     if missing:
         ledger.finish(run_id, name, started, "FAILED", 0, metadata={"missing_columns": missing})
         return spec.name, "FAILED", missing, 0
     try:
         scanned = scan_dataset(spark, source_root, spec)
-        manifest = build_manifest(spark, source_root, {spec.name: spec}, [spec.name])
-        bronze = stamp_lineage(scanned, manifest, pipeline_run_id, ingested_at, len(files))
+        bronze = stamp_lineage(scanned, manifest.where(F.col("dataset") == spec.name), pipeline_run_id, ingested_at, n_files)
         obs = Observation(f"bronze_{spec.name}_{run_id}")
         counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_layer(counted, data_root, spec.bronze, spec.partition_columns)
@@ -105,6 +105,22 @@ def ingest_dataset(
     return spec.name, "SUCCESS", [], rows
 
 
+def collected_manifest(
+    spark: SparkSession, source_root: str, registry: dict[str, DatasetSpec], names
+) -> tuple[DataFrame, dict[str, int]]:
+    """The manifest of ``names`` computed once, as a small frame, and the file count per dataset.
+
+    It holds one row per source file - metadata the driver already has from
+    listing the files.
+    """
+    rows = build_manifest(spark, source_root, registry, list(names)).collect()
+    counts: dict[str, int] = {}
+    for r in rows:
+        if r["file"] is not None:
+            counts[r["dataset"]] = counts.get(r["dataset"], 0) + 1
+    return spark.createDataFrame(rows, MANIFEST_SCHEMA), counts
+
+
 def ingest_registered(
     spark: SparkSession,
     source_root: str,
@@ -118,7 +134,11 @@ def ingest_registered(
     run_id = new_run_id()
     ingested_at = utc_now()
     ledger = RunLedger(spark, f"{data_root}/_ledger/pipeline_runs")
-    results = [ingest_dataset(spark, source_root, data_root, registry[n], run_id, ingested_at, ledger) for n in names]
+    manifest, counts = collected_manifest(spark, source_root, registry, [n for n in names if n in registry])
+    results = [
+        ingest_dataset(spark, source_root, data_root, registry[n], run_id, ingested_at, ledger, manifest, counts.get(n, 0))
+        for n in names
+    ]
     return spark.createDataFrame(results, INGEST_RESULT_SCHEMA), run_id
 
 

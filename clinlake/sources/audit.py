@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators.quality import PROFILE_SCHEMA, QUALITY_RESULT_SCHEMA
+from clinlake.sources.files import write_text
 
 LEDGER_SCHEMA = T.StructType(
     [
@@ -49,8 +50,18 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def _json_value(v):
+    if isinstance(v, dt.datetime):
+        return v.astimezone(dt.timezone.utc).isoformat()
+    return v
+
+
 class RunLedger:
-    """Append-only ledger of run state changes under ``path``."""
+    """Append-only ledger of run state changes under ``path``.
+
+    Each state change is one small JSON file created through the Hadoop
+    file system (no Spark job per change); files are never rewritten.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -68,19 +79,21 @@ class RunLedger:
         metadata: dict | None = None,
         change_seq: int = 0,
     ) -> None:
-        row = (
-            run_id,
-            pipeline_name,
-            status,
-            started_at,
-            completed_at,
-            int(records_processed),
-            int(records_failed),
-            json.dumps(metadata or {}, sort_keys=True),
-            int(change_seq),
-            utc_now(),
-        )
-        self.spark.createDataFrame([row], LEDGER_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        recorded = utc_now()
+        row = {
+            "run_id": run_id,
+            "pipeline_name": pipeline_name,
+            "status": status,
+            "started_at": _json_value(started_at),
+            "completed_at": _json_value(completed_at),
+            "records_processed": int(records_processed),
+            "records_failed": int(records_failed),
+            "metadata": json.dumps(metadata or {}, sort_keys=True),
+            "change_seq": int(change_seq),
+            "recorded_at": _json_value(recorded),
+        }
+        name = f"{int(recorded.timestamp() * 1e6):020d}-{run_id}-{change_seq}.json"
+        write_text(self.spark, f"{self.path}/{name}", json.dumps(row) + "\n")
 
     def start(self, run_id: str, pipeline_name: str, metadata: dict | None = None) -> dt.datetime:
         started = utc_now()
@@ -112,7 +125,7 @@ class RunLedger:
         )
 
     def changes(self) -> DataFrame:
-        return self.spark.read.schema(LEDGER_SCHEMA).parquet(self.path)
+        return self.spark.read.schema(LEDGER_SCHEMA).json(self.path)
 
     def current(self) -> DataFrame:
         """Latest state per run."""

@@ -26,18 +26,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from clinlake.sources.files import list_names, read_text, write_text
+
 
 class LayerPathError(ValueError):
     """A target outside the data root."""
 
 
-def _jvm_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs, p, jvm
-
-
 def _split_scheme(path: str) -> tuple[str, str]:
     if "://" in path:
         scheme, rest = path.split("://", 1)
@@ -80,31 +75,16 @@ def write_layer(
         "schema": df.schema.jsonValue(),
         "partition_columns": list(partition_columns),
     }
-    fs, p, jvm = _jvm_fs(spark, f"{path}/_commits/{version}.json")
-    out = fs.create(p, False)
-    try:
-        out.write(bytearray(json.dumps(marker).encode("utf-8")))
-    finally:
-        out.close()
+    write_text(spark, f"{path}/_commits/{version}.json", json.dumps(marker))
     return path
 
 
 def current_version(spark: SparkSession, path: str) -> dict | None:
     """The newest committed version's marker, or None when nothing is committed."""
-    fs, p, jvm = _jvm_fs(spark, f"{path}/_commits")
-    if not fs.exists(p):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(p) if s.getPath().getName().endswith(".json"))
+    names = [n for n in list_names(spark, f"{path}/_commits") if n.endswith(".json")]
     if not names:
         return None
-    fs2, p2, _ = _jvm_fs(spark, f"{path}/_commits/{names[-1]}")
-    stream = fs2.open(p2)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = "".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    return json.loads(text)
+    return json.loads(read_text(spark, f"{path}/_commits/{names[-1]}"))
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:

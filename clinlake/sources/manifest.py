@@ -1,9 +1,10 @@
 """Source preflight: list source files, size them and hash them, one task per file.
 
 Listing goes through the Hadoop file system of each path, like any Spark
-scan. Hashing streams each file in 8 MiB chunks inside an executor task
-(``mapInPandas`` over the list of paths), so no file passes through the
-driver and files of any size are hashed.
+scan. Files up to ``JVM_HASH_MAX_BYTES`` are hashed JVM-side (the
+``binaryFile`` source and ``sha2``), one task per file; larger files are
+streamed in 8 MiB chunks inside an executor task (``mapInPandas`` over
+their paths), so no file passes through the driver and no size is too big.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ MANIFEST_SCHEMA = T.StructType(
 
 _DIGEST_SCHEMA = "path string, bytes bigint, sha256 string"
 _CHUNK = 8 * 1024 * 1024
+JVM_HASH_MAX_BYTES = 256 * 1024 * 1024
 
 
 def local_path(path: str) -> str:
@@ -92,13 +94,27 @@ def _hash_files(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["path", "bytes", "sha256"])
 
 
-def file_digests(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """``(path, bytes, sha256)`` per file, hashed in parallel tasks."""
-    if not paths:
-        return spark.createDataFrame([], _DIGEST_SCHEMA)
-    df = spark.createDataFrame([(p,) for p in paths], "path string")
-    df = df.repartition(min(len(paths), max(1, spark.sparkContext.defaultParallelism * 4)), "path")
-    return df.mapInPandas(_hash_files, _DIGEST_SCHEMA)
+def file_digests(spark: SparkSession, files: Sequence[tuple[str, int]]) -> DataFrame:
+    """``(path, bytes, sha256)`` per (path, size), hashed in parallel tasks."""
+    small = [p for p, size in files if size <= JVM_HASH_MAX_BYTES]
+    large = [p for p, size in files if size > JVM_HASH_MAX_BYTES]
+    out = spark.createDataFrame([], _DIGEST_SCHEMA)
+    if small:
+        jvm = (
+            spark.read.format("binaryFile")
+            .load(small)
+            .select(
+                F.regexp_replace("path", "^file:(//)?", "").alias("path"),
+                F.col("length").alias("bytes"),
+                F.sha2("content", 256).alias("sha256"),
+            )
+        )
+        out = out.unionByName(jvm)
+    if large:
+        df = spark.createDataFrame([(p,) for p in large], "path string")
+        df = df.repartition(min(len(large), max(1, spark.sparkContext.defaultParallelism * 4)), "path")
+        out = out.unionByName(df.mapInPandas(_hash_files, _DIGEST_SCHEMA))
+    return out
 
 
 def source_manifest(
@@ -125,8 +141,9 @@ def source_manifest(
             continue
         for path, size in files:
             listed.append((name, path, "OK" if size > 0 else "EMPTY", size))
-    paths = sorted({p for _, p, s, _ in listed if s == "OK"})
-    digests = file_digests(spark, paths)
+    ok_files = sorted({(p, size) for _, p, s, size in listed if s == "OK"})
+    paths = [p for p, _ in ok_files]
+    digests = file_digests(spark, ok_files)
     base = spark.createDataFrame(listed, "dataset string, path string, status string, bytes bigint")
     all_ok = all(s == "OK" for _, _, s, _ in listed)
     # One row per listed file: the side is bounded by the number of files.

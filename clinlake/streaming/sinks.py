@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from clinlake.sources.layers import _jvm_fs, current_version, write_layer
+from clinlake.sources.files import list_names
+from clinlake.sources.layers import current_version, write_layer
 
 _PREFIX = "batch="
 
@@ -30,12 +31,8 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def committed_batches(spark: SparkSession, sink: str) -> list[tuple[int, str, dict]]:
     """(batch id, folder, commit marker) of every committed batch, in order."""
-    fs, p, _ = _jvm_fs(spark, sink)
-    if not fs.exists(p):
-        return []
     out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
+    for name in list_names(spark, sink):
         if not name.startswith(_PREFIX):
             continue
         folder = f"{sink}/{name}"
