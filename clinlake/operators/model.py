@@ -125,9 +125,47 @@ class CategoricalLevels:
     mode: str | None
 
 
+# Distinct (feature, value) pairs small enough to bring to the driver as a histogram.
+HISTOGRAM_COLLECT_LIMIT = 1_000_000
+
+
+def _median_of_histogram(items: list[tuple[float, int]]) -> float | None:
+    total = sum(n for _, n in items)
+    if total == 0:
+        return None
+    k1, k2 = (total + 1) // 2, (total + 2) // 2
+    picked = {}
+    seen = 0
+    for v, n in sorted(items):
+        for k in (k1, k2):
+            if k not in picked and seen < k <= seen + n:
+                picked[k] = v
+        seen += n
+    return (picked[k1] + picked[k2]) / 2.0
+
+
+def exact_medians(df: DataFrame, features) -> dict[str, float | None]:
+    """Exact medians of several columns from one histogram of (feature, value) counts.
+
+    The histogram has one row per distinct value, not per row; when it is
+    within ``HISTOGRAM_COLLECT_LIMIT`` rows it is brought to the driver,
+    otherwise each median is located with bucketed running counts.
+    """
+    stacked = df.select(
+        F.explode(F.array(*[F.struct(F.lit(f).alias("f"), F.col(f).cast("double").alias("v")) for f in features])).alias("x")
+    ).select("x.f", "x.v").where(F.col("v").isNotNull())
+    hist = stacked.groupBy("f", "v").agg(F.count(F.lit(1)).alias("n"))
+    if hist.count() > HISTOGRAM_COLLECT_LIMIT:
+        return {f: exact_median(df, f) for f in features}
+    by_feature: dict[str, list] = {f: [] for f in features}
+    for r in hist.collect():
+        by_feature[r["f"]].append((r["v"], int(r["n"])))
+    return {f: _median_of_histogram(items) for f, items in by_feature.items()}
+
+
 def fit_numeric(train: DataFrame, features=NUMERIC_FEATURES) -> list[NumericStats]:
     """Median imputation then standardisation (population deviation; 0 scales by 1)."""
-    medians = {f: exact_median(train, f) for f in features}
+    medians = exact_medians(train, features)
     filled = {f: F.coalesce(F.col(f).cast("double"), F.lit(medians[f] if medians[f] is not None else 0.0)) for f in features}
     aggs = []
     for f in features:

@@ -75,29 +75,49 @@ def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
     return F.broadcast(df) if rows <= limit else df
 
 
+def document_term_counts(documents: DataFrame) -> DataFrame:
+    """(document_id, term, tf) of every document.
+
+    Documents are hash-partitioned by id first: tokenising spreads over all
+    tasks, and the per-document aggregates that follow need no further
+    exchange.
+    """
+    return term_counts(documents.repartition("document_id"), "document_id", "text")
+
+
+def vocabulary(tf: DataFrame, n_docs: int) -> DataFrame:
+    """(term, df, idf) with idf = ln((1 + N) / (1 + df)) + 1."""
+    return tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn(
+        "idf", F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
+    )
+
+
+def postings_from(tf: DataFrame, vocab: DataFrame, vocab_rows: int) -> DataFrame:
+    """L2-normalised tf-idf weight of every (document, term).
+
+    The vocabulary is broadcast when its size is within a fixed bound;
+    otherwise the join shuffles on term and adaptive execution splits hot
+    terms. The norm is a per-document window over the document-partitioned
+    counts.
+    """
+    side = _maybe_broadcast(vocab.select("term", "idf"), vocab_rows, VOCABULARY_BROADCAST_ROWS)
+    weighted = tf.join(side, "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("document_id")))
+    return weighted.select("document_id", "term", (F.col("raw") / norm).alias("weight"), "idf")
+
+
 def tfidf_index(documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
     """Unigram+bigram TF-IDF postings, L2-normalised per document.
 
     Returns (postings(document_id, term, weight, idf), vocabulary(term, df,
-    idf), N). idf = ln((1 + N) / (1 + df)) + 1. The vocabulary is broadcast
-    to the postings when its size is within a fixed bound; otherwise the
-    join shuffles on term and adaptive execution splits hot terms.
+    idf), N).
     """
     n_docs = documents.count()
     if n_docs == 0:
         raise ValueError("cannot index an empty corpus")
-    tf = term_counts(documents, "document_id", "text")
-    vocab = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df")).withColumn(
-        "idf", F.log((F.lit(1.0) + F.lit(n_docs)) / (F.lit(1.0) + F.col("df"))) + F.lit(1.0)
-    )
-    vocab_rows = vocab.count()
-    weighted = tf.join(_maybe_broadcast(vocab.select("term", "idf"), vocab_rows, VOCABULARY_BROADCAST_ROWS), "term")
-    weighted = weighted.withColumn("raw", F.col("tf") * F.col("idf"))
-    norms = weighted.groupBy("document_id").agg(F.sqrt(F.sum(F.col("raw") * F.col("raw"))).alias("norm"))
-    postings = weighted.join(norms, "document_id").select(
-        "document_id", "term", (F.col("raw") / F.col("norm")).alias("weight"), "idf"
-    )
-    return postings, vocab, n_docs
+    tf = document_term_counts(documents)
+    vocab = vocabulary(tf, n_docs)
+    return postings_from(tf, vocab, vocab.count()), vocab, n_docs
 
 
 def query_vectors(queries: DataFrame, vocab: DataFrame, vocab_rows: int | None = None) -> DataFrame:
@@ -128,26 +148,41 @@ def ranked_search(
     vocab: DataFrame,
     fill_ids: list[str],
     depth: int = MAX_LIMIT,
-    n_docs: int | None = None,
 ) -> DataFrame:
     """Global ranking of every query: (query_id, rank, document_id, score) for ranks 1..depth.
 
     ``queries`` has query_id and query_text; ``fill_ids`` holds the corpus's
     first ``depth`` document ids (zero-score fill). Only ranks up to
     ``min(depth, N)`` are produced.
+
+    The postings are hash-partitioned by document and the query terms are
+    broadcast (their size is checked), so each document's score is complete
+    inside its partition: the score aggregate needs no exchange, and the
+    ranking window's partial limit keeps ``depth`` rows per query per
+    partition before the only shuffle.
     """
     qv = query_vectors(queries, vocab)
     qrows = qv.count()
     side = _maybe_broadcast(qv, qrows, QUERY_BROADCAST_ROWS)
-    scored = side.join(postings.select("term", "document_id", "weight"), "term").groupBy(
-        "query_id", "document_id"
-    ).agg(F.sum(F.col("wq") * F.col("weight")).alias("score"))
+    post = postings.select("term", "document_id", "weight").repartition("document_id")
+    scored = side.join(post, "term").groupBy("query_id", "document_id").agg(
+        F.sum(F.col("wq") * F.col("weight")).alias("score")
+    )
+    w = Window.partitionBy("query_id").orderBy(*_rank_order())
+    best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= depth).drop("rank")
+    fill_list = fill_ids[:depth]
+    # Exact scores of the fill documents, filtered before any shuffle (at most depth per query).
+    fill_scored = scored.where(F.col("document_id").isin(*fill_list)) if fill_list else scored.limit(0)
     fill = queries.select(
         "query_id",
-        F.explode(F.array(*[F.lit(i) for i in fill_ids[:depth]]).cast("array<string>")).alias("document_id"),
+        F.explode(F.array(*[F.lit(i) for i in fill_list]).cast("array<string>")).alias("document_id"),
     ).withColumn("score", F.lit(0.0))
-    candidates = scored.unionByName(fill).groupBy("query_id", "document_id").agg(F.max("score").alias("score"))
-    w = Window.partitionBy("query_id").orderBy(*_rank_order())
+    candidates = (
+        best.unionByName(fill_scored)
+        .unionByName(fill)
+        .groupBy("query_id", "document_id")
+        .agg(F.max("score").alias("score"))
+    )
     ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= depth)
     return ranked.select("query_id", F.col("rank").cast("int"), "document_id", "score")
 

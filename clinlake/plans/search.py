@@ -37,9 +37,12 @@ def build_corpus(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
     """Documents from Silver admissions and their TF-IDF index, written under ``folder``."""
     silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir))
     docs = write_and_read(r.admission_documents(silver), folder, "retrieval/documents")
-    postings, vocab, n = r.tfidf_index(docs)
-    postings = write_and_read(postings, folder, "retrieval/index")
-    vocab = write_and_read(vocab, folder, "retrieval/vocabulary")
+    n = docs.count()
+    if n == 0:
+        raise ValueError("cannot index an empty corpus")
+    tf = write_and_read(r.document_term_counts(docs), folder, "retrieval/term_counts")
+    vocab = write_and_read(r.vocabulary(tf, n), folder, "retrieval/vocabulary")
+    postings = write_and_read(r.postings_from(tf, vocab, vocab.count()), folder, "retrieval/index")
     return Corpus(docs, postings, vocab, n, r.first_document_ids(docs), folder)
 
 

@@ -127,7 +127,8 @@ class EventStreamJob:
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
-        checked = ev.validate_events(batch)
+        # Parse each message once: both the dead letters and the valid events read it.
+        checked = ev.validate_events(batch).persist()
         write_batch(ev.dead_letters(checked), self.dead, batch_id)
         firsts = ev.first_deliveries(checked.where(F.col("valid"))).select(
             *PROCESSED_SCHEMA.fieldNames(), "received_at", "topic", "message", F.lit(0).alias("attempts")
@@ -156,6 +157,7 @@ class EventStreamJob:
             write_batch(exhausted, f"{self.dead}_handler", batch_id)
         finally:
             todo.unpersist()
+            checked.unpersist()
 
     def run(self, source: str, max_files_per_trigger: int | None = None) -> None:
         """Consume everything available at ``source`` (a folder or glob of landed deliveries), then stop."""

@@ -145,3 +145,13 @@ def test_stream_scoring_equals_batch(spark, sf_small):
     batch = modeling.batch_risk_scoring(spark, sf_small)
     stream = operations.stream_risk_scoring(spark, sf_small)
     assert spark_rows(batch.drop("model_run_id")) == spark_rows(stream.drop("model_run_id"))
+
+
+def test_median_paths_agree(spark):
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 7, 10):
+        values = [float(x) for x in rng.integers(0, 6, size=n)] + [None]
+        df = spark.createDataFrame([(v,) for v in values], "x double")
+        expected = float(np.median([v for v in values if v is not None]))
+        assert m.exact_median(df, "x") == expected
+        assert m.exact_medians(df, ["x"])["x"] == expected
