@@ -1,9 +1,11 @@
 """Gold cohort tables: readmission features, patient summaries and lookups.
 
-All per-patient history features come from one window specification,
-``partitionBy(subject_id).orderBy(admittime, hadm_id)``, applied after the
-admission-patient join. The join and the window share the ``subject_id``
-hash partitioning, so the plan shuffles each side once.
+All per-patient history features come from one ordering of a patient's
+stays, (admittime, hadm_id), applied after the admission-patient join. By
+default it is one window per patient, sharing the join's ``subject_id``
+partitioning; when one patient holds more stays than a task should sort,
+the ordering is split over range partitions and stitched (see
+:func:`stay_sequence`).
 """
 
 from __future__ import annotations
@@ -58,17 +60,107 @@ def admission_patient_join(silver_admissions: DataFrame, silver_patients: DataFr
     return silver_admissions.join(patients, "subject_id", "inner")
 
 
-def with_history(joined: DataFrame, day_mode: str = "calendar") -> DataFrame:
-    """Add next_hadm_id, days_to_next_admission and prior_admissions."""
-    w = stay_order()
-    next_admit = F.lead("admittime").over(w)
-    return joined.withColumns(
+# A patient's stays beyond which ordering is split over several tasks.
+SKEW_GROUP_ROWS = 2_000_000
+
+
+def _spanning_keys(spans: list[tuple[int, object, object]]) -> set:
+    """Keys present in more than one range partition (at most two per partition)."""
+    seen: dict = {}
+    for part, lo, hi in spans:
+        for k in {lo, hi}:
+            seen.setdefault(k, set()).add(part)
+    return {k for k, parts in seen.items() if len(parts) > 1}
+
+
+def stay_sequence(df: DataFrame, split: bool = False) -> DataFrame:
+    """Add ``_seq`` (1-based position in the patient's stays), ``_next_admittime``, ``_next_hadm_id``.
+
+    By default one window per patient. With ``split`` (a patient may hold a
+    large share of all stays), rows are range-partitioned by (subject_id,
+    admittime, hadm_id) so a hot patient spans several tasks; positions and
+    next stays are computed per (patient, partition) and stitched with the
+    counts and first rows of the partitions of patients that span them - at
+    most two patients per partition, a bounded broadcast.
+    """
+    if not split:
+        w = stay_order()
+        return df.withColumns(
+            {
+                "_seq": F.row_number().over(w),
+                "_next_admittime": F.lead("admittime").over(w),
+                "_next_hadm_id": F.lead("hadm_id").over(w),
+            }
+        )
+    spark = df.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Range bounds come from a sample, so the partition ids are fixed once
+    # with a reliable checkpoint before they are read three times.
+    ranged = (
+        df.repartitionByRange(parts, "subject_id", "admittime", "hadm_id")
+        .withColumn("_part", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    spans = [
+        (r["_part"], r["lo"], r["hi"])
+        for r in ranged.groupBy("_part").agg(F.min("subject_id").alias("lo"), F.max("subject_id").alias("hi")).collect()
+    ]
+    spanning = _spanning_keys(spans)
+    w = Window.partitionBy("subject_id", "_part").orderBy("admittime", "hadm_id")
+    local = ranged.withColumns(
         {
-            "next_hadm_id": F.lead("hadm_id").over(w),
-            "days_to_next_admission": day_count(F.col("dischtime"), next_admit, day_mode),
-            "prior_admissions": (F.row_number().over(w) - 1).cast("int"),
+            "_seq": F.row_number().over(w),
+            "_next_admittime": F.lead("admittime").over(w),
+            "_next_hadm_id": F.lead("hadm_id").over(w),
         }
     )
+    if not spanning:
+        return local.drop("_part")
+    stats = (
+        ranged.where(F.col("subject_id").isin(*spanning))
+        .groupBy("subject_id", "_part")
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.struct("admittime", "hadm_id")).alias("first"),
+        )
+        .collect()
+    )
+    by_key: dict = {}
+    for r in stats:
+        by_key.setdefault(r["subject_id"], []).append((r["_part"], r["n"], r["first"]))
+    stitch = []
+    for key, items in by_key.items():
+        items.sort(key=lambda x: (x[2]["admittime"], x[2]["hadm_id"]))
+        offset = 0
+        for i, (part, n, _) in enumerate(items):
+            nxt = items[i + 1][2] if i + 1 < len(items) else None
+            stitch.append((key, part, offset, nxt["admittime"] if nxt else None, nxt["hadm_id"] if nxt else None))
+            offset += n
+    key_type = df.schema["subject_id"].dataType.simpleString()
+    table = spark.createDataFrame(
+        stitch, f"subject_id {key_type}, _part int, _offset long, _cont_admittime timestamp_ntz, _cont_hadm_id long"
+    )
+    joined = local.join(F.broadcast(table), ["subject_id", "_part"], "left")
+    last_in_part = F.col("_next_hadm_id").isNull()
+    return joined.withColumns(
+        {
+            "_seq": F.col("_seq") + F.coalesce(F.col("_offset"), F.lit(0)),
+            "_next_admittime": F.when(last_in_part, F.col("_cont_admittime")).otherwise(F.col("_next_admittime")),
+            "_next_hadm_id": F.when(last_in_part, F.col("_cont_hadm_id")).otherwise(F.col("_next_hadm_id")),
+        }
+    ).drop("_part", "_offset", "_cont_admittime", "_cont_hadm_id")
+
+
+def with_history(joined: DataFrame, day_mode: str = "calendar", split: bool = False) -> DataFrame:
+    """Add next_hadm_id, days_to_next_admission and prior_admissions."""
+    seq = stay_sequence(joined, split)
+    return seq.withColumns(
+        {
+            "next_hadm_id": F.col("_next_hadm_id"),
+            "days_to_next_admission": day_count(F.col("dischtime"), F.col("_next_admittime"), day_mode),
+            "prior_admissions": (F.col("_seq") - 1).cast("int"),
+        }
+    ).drop("_seq", "_next_admittime", "_next_hadm_id")
 
 
 def stay_measures(joined: DataFrame, day_mode: str = "calendar") -> DataFrame:
@@ -91,6 +183,7 @@ def build_readmission_features(
     silver_patients: DataFrame,
     silver_admissions: DataFrame,
     day_mode: str = "calendar",
+    split: bool = False,
 ) -> DataFrame:
     """One row per admission discharged alive, with history features and label.
 
@@ -102,7 +195,7 @@ def build_readmission_features(
         "subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag", "admission_type", "insurance"
     )
     joined = admission_patient_join(adm, silver_patients)
-    hist = stay_measures(with_history(joined, day_mode), day_mode)
+    hist = stay_measures(with_history(joined, day_mode, split), day_mode)
     labelled = hist.withColumn("readmitted_30d", readmission_label(F.col("days_to_next_admission")))
     return labelled.where(F.col("hospital_expire_flag") != 1).select(*FEATURE_COLUMNS)
 
@@ -139,11 +232,18 @@ def patient_lookup(patient_360: DataFrame, requested_ids: DataFrame) -> DataFram
     return out.select("subject_id", "found", *PATIENT_360_COLUMNS[1:])
 
 
-def patient_timeline(silver_admissions: DataFrame) -> DataFrame:
+def largest_patient_group(admissions: DataFrame) -> int:
+    """Rows of the patient with the most admission rows (a one-column partial aggregate)."""
+    top = admissions.groupBy("subject_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+    return int(top or 0)
+
+
+def patient_timeline(silver_admissions: DataFrame, split: bool = False) -> DataFrame:
     """Each patient's Silver stays in time order, numbered from 1, deaths included."""
-    return silver_admissions.select(
+    seq = stay_sequence(silver_admissions, split)
+    return seq.select(
         "subject_id",
-        F.row_number().over(stay_order()).cast("int").alias("position"),
+        F.col("_seq").cast("int").alias("position"),
         "hadm_id",
         "admittime",
         "dischtime",

@@ -18,6 +18,15 @@ from clinlake.sources.layers import write_and_read
 from clinlake.sources.scan import read_table
 
 
+def needs_split(spark: SparkSession, source_dir: str) -> bool:
+    """Whether one patient's raw admissions exceed the per-task ordering bound.
+
+    Reads only subject_id from the raw table; raw counts bound Silver counts.
+    """
+    raw = read_table(spark, source_dir, "admissions").select("subject_id")
+    return cohort.largest_patient_group(raw) > cohort.SKEW_GROUP_ROWS
+
+
 def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
     t = cleaned_tables(spark, source_dir)
     return t["silver_patients"], t["silver_admissions"]
@@ -32,7 +41,7 @@ def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
 def readmission_features_table(spark: SparkSession, source_dir: str, day_mode: str = "calendar") -> DataFrame:
     """The readmission feature table as a lazy plan (nothing written)."""
     sp, sa = _silver(spark, source_dir)
-    return cohort.build_readmission_features(sp, sa, day_mode)
+    return cohort.build_readmission_features(sp, sa, day_mode, needs_split(spark, source_dir))
 
 
 def readmission_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,13 +64,13 @@ def admission_patient_join(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def next_admission_gap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each joined admission's next stay and calendar-day gap to it."""
-    hist = cohort.with_history(_joined(spark, source_dir))
+    hist = cohort.with_history(_joined(spark, source_dir), split=needs_split(spark, source_dir))
     return hist.select("hadm_id", "subject_id", "next_hadm_id", "days_to_next_admission")
 
 
 def prior_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each joined admission's number of earlier stays of the same patient."""
-    hist = cohort.with_history(_joined(spark, source_dir))
+    hist = cohort.with_history(_joined(spark, source_dir), split=needs_split(spark, source_dir))
     return hist.select("hadm_id", "subject_id", "prior_admissions")
 
 
@@ -73,7 +82,7 @@ def stay_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def readmission_label(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 30-day label of each admission discharged alive."""
-    hist = cohort.with_history(_joined(spark, source_dir))
+    hist = cohort.with_history(_joined(spark, source_dir), split=needs_split(spark, source_dir))
     labelled = hist.withColumn("readmitted_30d", cohort.readmission_label(F.col("days_to_next_admission")))
     return labelled.where(F.col("hospital_expire_flag") != 1).select("hadm_id", "readmitted_30d")
 
@@ -104,7 +113,7 @@ def patient_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every patient's Silver stays in time order, numbered from 1."""
     _, sa = _silver(spark, source_dir)
-    return cohort.patient_timeline(sa)
+    return cohort.patient_timeline(sa, needs_split(spark, source_dir))
 
 
 def patient_list(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:

@@ -55,3 +55,44 @@ def test_features_are_one_row_per_admission(spark, sf_mid):
     df = cohort.readmission_features(spark, sf_mid)
     assert df.count() == df.select("hadm_id").distinct().count()
     assert df.where(F.col("readmitted_30d").isNull()).count() == 0
+
+
+def test_split_history_equals_single_window(spark, odd_dir):
+    from clinlake.operators import cohort as ops
+
+    sp, sa = cohort._silver(spark, odd_dir)
+    joined = ops.admission_patient_join(
+        sa.select("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag"), sp
+    )
+    cols = ["hadm_id", "subject_id", "next_hadm_id", "days_to_next_admission", "prior_admissions"]
+    plain = ops.with_history(joined).select(*cols)
+    # Few, large range partitions force patients to span partition boundaries.
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        split = ops.with_history(joined, split=True).select(*cols)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, plain.collect()))
+        timeline_split = ops.patient_timeline(sa, split=True).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert sorted(map(tuple, timeline_split)) == sorted(map(tuple, ops.patient_timeline(sa).collect()))
+
+
+def test_one_patient_with_a_third_of_the_stays(spark):
+    import datetime as dt
+
+    from clinlake.operators import cohort as ops
+
+    # Made-up stays for the test: patient 1 holds most rows, with same-time ties.
+    base = dt.datetime(2150, 1, 1)
+    rows = [(1, 1000 + i, base + dt.timedelta(days=i // 2), base + dt.timedelta(days=i // 2, hours=5), 0) for i in range(300)]
+    rows += [(k, 5000 + k, base, base + dt.timedelta(hours=1), 0) for k in range(2, 200)]
+    schema = "subject_id long, hadm_id long, admittime timestamp_ntz, dischtime timestamp_ntz, hospital_expire_flag int"
+    df = spark.createDataFrame(rows, schema)
+    cols = ["hadm_id", "_seq", "_next_admittime", "_next_hadm_id"]
+    plain = sorted(map(tuple, ops.stay_sequence(df).select(*cols).collect()))
+    spark.conf.set("spark.sql.shuffle.partitions", "6")
+    try:
+        split = sorted(map(tuple, ops.stay_sequence(df, split=True).select(*cols).collect()))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert split == plain
