@@ -45,6 +45,28 @@ def confusion_at(scored: DataFrame, threshold: float, label: str = "y", prob: st
     )
 
 
+GRID_START, GRID_STEP, GRID_SIZE = 0.1, 0.01, 81
+
+
+def _grid_value(i: Column) -> Column:
+    return F.lit(GRID_START) + F.lit(GRID_STEP) * i.cast("double")
+
+
+def thresholds_passed(p: Column) -> Column:
+    """How many grid thresholds 0.1 + 0.01 * i (i = 0..80) are <= p.
+
+    A floor estimate corrected by one exact comparison against the same
+    double grid values; plain arithmetic, so it stays in generated code.
+    """
+    guess = F.least(F.greatest(F.floor((p - F.lit(GRID_START)) / F.lit(GRID_STEP)), F.lit(-1)), F.lit(GRID_SIZE - 1))
+    fixed = (
+        F.when((guess >= 0) & (p < _grid_value(guess)), guess - 1)
+        .when((guess < GRID_SIZE - 1) & (p >= _grid_value(guess + 1)), guess + 1)
+        .otherwise(guess)
+    )
+    return (fixed + 1).cast("int")
+
+
 def threshold_table(scored: DataFrame, label: str = "y", prob: str = "p", grid=THRESHOLD_GRID) -> DataFrame:
     """Confusion counts and F1 at every grid threshold.
 
@@ -53,7 +75,10 @@ def threshold_table(scored: DataFrame, label: str = "y", prob: str = "p", grid=T
     expanded over the grid.
     """
     grid_arr = F.array(*[F.lit(float(t)) for t in grid])
-    passed = F.size(F.filter(grid_arr, lambda t: F.col(prob) >= t))
+    if tuple(grid) == THRESHOLD_GRID:
+        passed = thresholds_passed(F.col(prob))
+    else:
+        passed = F.size(F.filter(grid_arr, lambda t: F.col(prob) >= t))
     bins = scored.groupBy(passed.alias("passed")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) != 1).alias("neg"),

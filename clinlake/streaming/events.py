@@ -11,7 +11,8 @@ micro-batch goes through ``foreachBatch``:
    replay redoes exactly the same work);
 4. run the handler; only events it did not report as failed are marked
    processed. Failed events are retried in later batches up to
-   ``max_attempts``, then dead-lettered as ``HANDLER`` failures.
+   ``max_attempts``, then dead-lettered as ``HANDLER`` failures and settled:
+   later deliveries of a dead-lettered event are not retried again.
 
 All sinks are keyed by batch id (see ``clinlake.streaming.sinks``) and the
 stream keeps a checkpoint, so a restart resumes without loss and a
@@ -30,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators import events as ev
-from clinlake.streaming.sinks import read_sink, write_batch
+from clinlake.streaming.sinks import committed_batches, read_sink, write_batch
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -112,18 +113,24 @@ class EventStreamJob:
         self.ids = f"{self.root}/processed_ids"
         self.retry = f"{self.root}/retry"
         self.dead = f"{self.root}/dead_letter"
+        self.exhausted = f"{self.root}/exhausted_ids"
         self.checkpoint = f"{self.root}/_checkpoint"
         self.handler = handler or sink_handler(self.processed)
         self.max_attempts = max_attempts
 
     def pending_retries(self, batch_id: int) -> DataFrame:
-        """Events whose handler failed in an earlier batch, at their latest attempt."""
-        retries = read_sink(self.spark, self.retry, RETRY_SCHEMA, before_batch=batch_id)
-        carried = [c for c in RETRY_SCHEMA.fieldNames() if c != "event_id"]
-        latest = retries.groupBy("event_id").agg(
-            F.max_by(F.struct(*carried), F.col("attempts")).alias("r")
-        ).select("event_id", *[F.col(f"r.{c}").alias(c) for c in carried])
-        return latest.where(F.col("attempts") < self.max_attempts).drop("failure_message")
+        """Events whose handler failed and still have attempts left.
+
+        Every batch hands all pending events to the handler again, so after a
+        batch each pending event is either processed or in that batch's retry
+        output: only the newest committed retry batch needs reading.
+        """
+        earlier = [b for b in committed_batches(self.spark, self.retry) if b[0] < batch_id]
+        if not earlier:
+            return self.spark.createDataFrame([], RETRY_SCHEMA).drop("failure_message")
+        _, folder, marker = earlier[-1]
+        retries = self.spark.read.schema(RETRY_SCHEMA).parquet(f"{folder}/data/{marker['version']}")
+        return retries.where(F.col("attempts") < self.max_attempts).drop("failure_message")
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -134,7 +141,10 @@ class EventStreamJob:
             *PROCESSED_SCHEMA.fieldNames(), "received_at", "topic", "message", F.lit(0).alias("attempts")
         )
         candidates = ev.first_deliveries(firsts.unionByName(self.pending_retries(batch_id))).drop("deliveries")
-        done = read_sink(spark, self.ids, IDS_SCHEMA, before_batch=batch_id).select("event_id")
+        # Settled events: processed, or dead-lettered after their last attempt.
+        done = read_sink(spark, self.ids, IDS_SCHEMA, before_batch=batch_id).select("event_id").unionByName(
+            read_sink(spark, self.exhausted, IDS_SCHEMA, before_batch=batch_id).select("event_id")
+        )
         todo = candidates.join(done, "event_id", "left_anti").persist()
         try:
             failed = self.handler(todo, batch_id)
@@ -155,6 +165,13 @@ class EventStreamJob:
                 F.current_timestamp().alias("failed_at"),
             )
             write_batch(exhausted, f"{self.dead}_handler", batch_id)
+            write_batch(
+                bad.where(F.col("attempts") >= self.max_attempts).select(
+                    "event_id", F.lit(batch_id).cast("bigint").alias("batch_id")
+                ),
+                self.exhausted,
+                batch_id,
+            )
         finally:
             todo.unpersist()
             checked.unpersist()

@@ -155,3 +155,12 @@ def test_median_paths_agree(spark):
         expected = float(np.median([v for v in values if v is not None]))
         assert m.exact_median(df, "x") == expected
         assert m.exact_medians(df, ["x"])["x"] == expected
+
+
+def test_threshold_binning_matches_grid_comparison(spark):
+    grid = list(metrics.THRESHOLD_GRID)
+    values = grid + [0.0, 0.05, 0.0999999999, 0.95, 1.0] + [t + 1e-12 for t in grid] + [t - 1e-12 for t in grid]
+    values += [round(float(x), 6) for x in np.random.default_rng(3).random(500)]
+    df = spark.createDataFrame([(v,) for v in values], "p double")
+    got = [r[0] for r in df.select(metrics.thresholds_passed(F.col("p"))).collect()]
+    assert got == [sum(1 for t in grid if v >= t) for v in values]
