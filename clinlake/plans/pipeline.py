@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators import clean, cohort, quality
+from clinlake.plans.concurrency import run_all
 from clinlake.session import new_run_id, run_folder
 from clinlake.sources.audit import (
     RunLedger,
@@ -135,10 +136,14 @@ def ingest_registered(
     ingested_at = utc_now()
     ledger = RunLedger(spark, f"{data_root}/_ledger/pipeline_runs")
     manifest, counts = collected_manifest(spark, source_root, registry, [n for n in names if n in registry])
-    results = [
-        ingest_dataset(spark, source_root, data_root, registry[n], run_id, ingested_at, ledger, manifest, counts.get(n, 0))
-        for n in names
-    ]
+    results = run_all(
+        [
+            (lambda n=n: ingest_dataset(
+                spark, source_root, data_root, registry[n], run_id, ingested_at, ledger, manifest, counts.get(n, 0)
+            ))
+            for n in names
+        ]
+    )
     return spark.createDataFrame(results, INGEST_RESULT_SCHEMA), run_id
 
 
@@ -377,12 +382,23 @@ def run_medallion(spark: SparkSession, source_dir: str, data_root: str) -> dict:
     bronze_a = read_layer(spark, f"{data_root}/{registry['admissions'].bronze}")
     sp, qp = clean.clean_patients(bronze_p)
     sa, qa = clean.clean_admissions(bronze_a)
-    sp = write_and_read(sp, data_root, "silver/patients")
-    sa = write_and_read(sa, data_root, "silver/admissions")
-    write_layer(qp, data_root, "quarantine/patients")
-    write_layer(qa, data_root, "quarantine/admissions")
-    features = write_and_read(cohort.build_readmission_features(sp, sa), data_root, "gold/readmission_features")
-    p360 = write_and_read(cohort.build_patient_360(sp, sa), data_root, "gold/patient_360")
+    sp, sa, _, _ = run_all(
+        [
+            lambda: write_and_read(sp, data_root, "silver/patients"),
+            lambda: write_and_read(sa, data_root, "silver/admissions"),
+            lambda: write_layer(qp, data_root, "quarantine/patients"),
+            lambda: write_layer(qa, data_root, "quarantine/admissions"),
+        ]
+    )
+    split = cohort.largest_patient_group(sa.select("subject_id")) > cohort.SKEW_GROUP_ROWS
+    features, p360 = run_all(
+        [
+            lambda: write_and_read(
+                cohort.build_readmission_features(sp, sa, split=split), data_root, "gold/readmission_features"
+            ),
+            lambda: write_and_read(cohort.build_patient_360(sp, sa), data_root, "gold/patient_360"),
+        ]
+    )
     executed_at = utc_now()
     results = quality.key_rule_results(sp, "patients", ["subject_id"], run_id, executed_at).unionByName(
         quality.key_rule_results(sa, "admissions", ["hadm_id"], run_id, executed_at)

@@ -79,6 +79,15 @@ def write_layer(
     return path
 
 
+def write_empty_layer(spark: SparkSession, data_root: str, target: str, schema: T.StructType) -> str:
+    """Commit an empty version of a table without a Spark job (marker only)."""
+    path = resolve_target(data_root, target)
+    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    marker = {"version": version, "schema": schema.jsonValue(), "partition_columns": [], "empty": True}
+    write_text(spark, f"{path}/_commits/{version}.json", json.dumps(marker))
+    return path
+
+
 def current_version(spark: SparkSession, path: str) -> dict | None:
     """The newest committed version's marker, or None when nothing is committed."""
     names = [n for n in list_names(spark, f"{path}/_commits") if n.endswith(".json")]
@@ -93,6 +102,8 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     if marker is None:
         raise FileNotFoundError(f"no committed table at {path}")
     schema = T.StructType.fromJson(marker["schema"])
+    if marker.get("empty"):
+        return spark.createDataFrame([], schema)
     df = spark.read.schema(schema).parquet(f"{path}/data/{marker['version']}")
     return df.select(*schema.fieldNames())
 

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators import events as ev
-from clinlake.streaming.sinks import committed_batches, read_sink, write_batch
+from clinlake.streaming.sinks import committed_batches, read_sink, write_batch, write_empty_batch
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -129,6 +129,8 @@ class EventStreamJob:
         if not earlier:
             return self.spark.createDataFrame([], RETRY_SCHEMA).drop("failure_message")
         _, folder, marker = earlier[-1]
+        if marker.get("empty"):
+            return self.spark.createDataFrame([], RETRY_SCHEMA).drop("failure_message")
         retries = self.spark.read.schema(RETRY_SCHEMA).parquet(f"{folder}/data/{marker['version']}")
         return retries.where(F.col("attempts") < self.max_attempts).drop("failure_message")
 
@@ -149,7 +151,16 @@ class EventStreamJob:
         try:
             failed = self.handler(todo, batch_id)
             if failed is None:
-                failed = spark.createDataFrame([], "delivery_id bigint, failure_message string")
+                # Nothing failed: mark everything processed; the failure outputs of
+                # this batch are committed empty without running a job.
+                write_batch(todo.select("event_id", F.lit(batch_id).cast("bigint").alias("batch_id")), self.ids, batch_id)
+                for sink, schema in (
+                    (self.retry, RETRY_SCHEMA),
+                    (f"{self.dead}_handler", DEAD_LETTER_SCHEMA),
+                    (self.exhausted, IDS_SCHEMA),
+                ):
+                    write_empty_batch(spark, schema, sink, batch_id)
+                return
             failed = failed.select("delivery_id", "failure_message")
             ok = todo.join(failed, "delivery_id", "left_anti")
             write_batch(ok.select("event_id", F.lit(batch_id).cast("bigint").alias("batch_id")), self.ids, batch_id)

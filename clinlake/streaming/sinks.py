@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from clinlake.sources.files import list_names
-from clinlake.sources.layers import current_version, write_layer
+from clinlake.sources.layers import current_version, write_empty_layer, write_layer
 
 _PREFIX = "batch="
 
@@ -29,6 +29,12 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     write_layer(df, root, f"{name}/{_PREFIX}{batch_id:012d}")
 
 
+def write_empty_batch(spark: SparkSession, schema: T.StructType, sink: str, batch_id: int) -> None:
+    """Commit an empty output for ``batch_id`` (marker only), replacing an earlier attempt."""
+    root, name = sink.rsplit("/", 1)
+    write_empty_layer(spark, root, f"{name}/{_PREFIX}{batch_id:012d}", schema)
+
+
 def committed_batches(spark: SparkSession, sink: str) -> list[tuple[int, str, dict]]:
     """(batch id, folder, commit marker) of every committed batch, in order."""
     out = []
@@ -46,7 +52,11 @@ def read_sink(
     spark: SparkSession, sink: str, schema: T.StructType, before_batch: int | None = None
 ) -> DataFrame:
     """All committed batches (optionally only those before ``before_batch``) as one frame."""
-    batches = [b for b in committed_batches(spark, sink) if before_batch is None or b[0] < before_batch]
+    batches = [
+        b
+        for b in committed_batches(spark, sink)
+        if (before_batch is None or b[0] < before_batch) and not b[2].get("empty")
+    ]
     if not batches:
         return spark.createDataFrame([], schema)
     paths = [f"{folder}/data/{marker['version']}" for _, folder, marker in batches]
