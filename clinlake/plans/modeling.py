@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from clinlake.operators import metrics, model as m, quality
 from clinlake.plans.cohort import COHORT_CTES, readmission_features_table
+from clinlake.plans.concurrency import run_all
 from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
 from clinlake.sources.files import list_names, read_text, write_text
@@ -161,15 +162,19 @@ def load_model(spark: SparkSession, path: str) -> m.ReadmissionModel:
 
 
 def model_select_table(train: DataFrame, validation: DataFrame, numeric, categorical):
-    """Fit each C on train and score validation average precision; returns (rows, models)."""
-    results = []
-    models = {}
-    for c in m.C_GRID:
+    """Fit each C on train and score validation average precision; returns (rows, models, best C).
+
+    The fits are independent, so they run as concurrent Spark jobs.
+    """
+
+    def fit_and_score(c: float):
         fitted = m.fit_logistic(train, numeric, categorical, c)
         scored = validation.select(F.col(m.LABEL).alias("y"), fitted.probability().alias("p"))
-        ap = metrics.average_precision(scored).first()["average_precision"]
-        results.append((float(c), ap))
-        models[float(c)] = fitted
+        return float(c), metrics.average_precision(scored).first()["average_precision"], fitted
+
+    outcomes = run_all([(lambda c=c: fit_and_score(c)) for c in m.C_GRID])
+    results = [(c, ap) for c, ap, _ in outcomes]
+    models = {c: fitted for c, _, fitted in outcomes}
     best = max(results, key=lambda r: (r[1] if r[1] is not None else float("-inf"), -r[0]))[0]
     return [(c, ap, c == best) for c, ap in results], models, best
 
@@ -205,10 +210,15 @@ def train_readmission_model(spark: SparkSession, features: DataFrame, work_dir:
     chosen.threshold = threshold
     chosen.run_id = run_id
     chosen.metadata = {"dataset_fingerprint": fingerprint, "seed": seed}
+    # The test split is read by this one scoring plan only, after selection.
     test_scored = test.select(F.col(m.LABEL).alias("y"), chosen.probability().alias("p"))
-    conf = metrics.confusion_at(test_scored, threshold).first()
-    roc = metrics.roc_auc(test_scored).first()["roc_auc"]
-    ap = metrics.average_precision(test_scored).first()["average_precision"]
+    conf, roc, ap = run_all(
+        [
+            lambda: metrics.confusion_at(test_scored, threshold).first(),
+            lambda: metrics.roc_auc(test_scored).first()["roc_auc"],
+            lambda: metrics.average_precision(test_scored).first()["average_precision"],
+        ]
+    )
     model_path = save_model(spark, chosen, f"{work_dir}/model")
     report = {
         "run_id": run_id,

@@ -7,6 +7,7 @@ request table in the same job.
 
 from __future__ import annotations
 
+import json
 import time
 from dataclasses import dataclass
 
@@ -14,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from clinlake.operators import clean, retrieval as r
+from clinlake.operators import clean, quality, retrieval as r
 from clinlake.plans.cleaning import CLEAN_CTES, raw_admissions
 from clinlake.plans.cohort import patient_360_table
-from clinlake.session import new_run_id, run_folder
+from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
-from clinlake.sources.layers import write_and_read
+from clinlake.sources.files import list_names, read_text, write_text
+from clinlake.sources.layers import read_layer, write_and_read
 from clinlake.sources.scan import read_table
 
 
@@ -33,17 +35,61 @@ class Corpus:
     folder: str
 
 
-def build_corpus(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
-    """Documents from Silver admissions and their TF-IDF index, written under ``folder``."""
+def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
     silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir))
-    docs = write_and_read(r.admission_documents(silver), folder, "retrieval/documents")
+    return r.admission_documents(silver)
+
+
+def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: DataFrame | None = None) -> Corpus:
+    """Documents from Silver admissions and their TF-IDF index, written under ``folder``.
+
+    The index is registered under the fingerprint of the documents' content,
+    so later searches over identical documents reuse it (:func:`corpus_for`).
+    """
+    docs_plan = documents if documents is not None else _documents(spark, source_dir)
+    docs = write_and_read(docs_plan, folder, "retrieval/documents")
     n = docs.count()
     if n == 0:
         raise ValueError("cannot index an empty corpus")
     tf = write_and_read(r.document_term_counts(docs), folder, "retrieval/term_counts")
     vocab = write_and_read(r.vocabulary(tf, n), folder, "retrieval/vocabulary")
     postings = write_and_read(r.postings_from(tf, vocab, vocab.count()), folder, "retrieval/index")
-    return Corpus(docs, postings, vocab, n, r.first_document_ids(docs), folder)
+    corpus = Corpus(docs, postings, vocab, n, r.first_document_ids(docs), folder)
+    _register(spark, corpus, _content_key(docs))
+    return corpus
+
+
+def _content_key(documents: DataFrame) -> str:
+    return quality.fingerprint(documents, "documents").first()["fingerprint"]
+
+
+def _registry(spark: SparkSession, key: str) -> str:
+    return f"{shared_root(spark)}/clinlake/indexes/lexical/{key}"
+
+
+def _register(spark: SparkSession, corpus: Corpus, key: str) -> None:
+    meta = {"folder": corpus.folder, "n_docs": corpus.n_docs, "fill_ids": corpus.fill_ids}
+    stamp = f"{int(time.time() * 1000):015d}-{new_run_id()}.json"
+    write_text(spark, f"{_registry(spark, key)}/{stamp}", json.dumps(meta))
+
+
+def corpus_for(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
+    """The newest index built from documents identical to these, else a new one under ``folder``."""
+    docs = _documents(spark, source_dir)
+    key = _content_key(docs)
+    names = [n for n in list_names(spark, _registry(spark, key)) if n.endswith(".json")]
+    if names:
+        meta = json.loads(read_text(spark, f"{_registry(spark, key)}/{names[-1]}"))
+        base = meta["folder"]
+        return Corpus(
+            read_layer(spark, f"{base}/retrieval/documents"),
+            read_layer(spark, f"{base}/retrieval/index"),
+            read_layer(spark, f"{base}/retrieval/vocabulary"),
+            int(meta["n_docs"]),
+            list(meta["fill_ids"]),
+            base,
+        )
+    return build_corpus(spark, source_dir, folder, docs)
 
 
 def checked_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,15 +104,21 @@ def _accepted(requests: DataFrame, endpoint: str) -> DataFrame:
 
 
 def evidence(corpus: Corpus, accepted: DataFrame) -> DataFrame:
-    """Hits per request: patient-scoped when a subject is given, else global (k = request's k)."""
-    depth = r.MAX_DEPTH
-    deep = r.ranked_search(
-        accepted.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, depth
-    )
+    """Hits per request: patient-scoped when a subject is given, else global (k = request's k).
+
+    Global requests are ranked to depth 20; only patient-scoped ones need the
+    10 x k candidate depth.
+    """
     scoped_req = accepted.where(F.col("subject_id").isNotNull())
     global_req = accepted.where(F.col("subject_id").isNull())
+    deep = r.ranked_search(
+        scoped_req.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_DEPTH
+    )
+    shallow = r.ranked_search(
+        global_req.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_LIMIT
+    )
     scoped = r.patient_scoped(deep, scoped_req, corpus.documents)
-    glob = r.top_k(deep.where(F.col("rank") <= r.MAX_LIMIT), global_req.select("query_id", "k"))
+    glob = r.top_k(shallow, global_req.select("query_id", "k"))
     return scoped.unionByName(glob)
 
 
@@ -101,7 +153,7 @@ def query_input_validate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global TF-IDF top-k of every accepted search request."""
-    corpus = build_corpus(spark, source_dir, run_folder(spark, "lexical_search"))
+    corpus = corpus_for(spark, source_dir, run_folder(spark, "lexical_search"))
     acc = _accepted(checked_requests(spark, source_dir), "search")
     ranked = r.ranked_search(acc.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids)
     return r.top_k(ranked, acc.select("query_id", "k"))
@@ -109,7 +161,7 @@ def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_scoped_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global top 10k candidates filtered to the requested patient (may be empty)."""
-    corpus = build_corpus(spark, source_dir, run_folder(spark, "patient_scoped_search"))
+    corpus = corpus_for(spark, source_dir, run_folder(spark, "patient_scoped_search"))
     acc = _accepted(checked_requests(spark, source_dir), "search").where(F.col("subject_id").isNotNull())
     deep = r.ranked_search(acc.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_DEPTH)
     return r.patient_scoped(deep, acc, corpus.documents)
@@ -117,7 +169,7 @@ def patient_scoped_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def prefiltered_patient_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank only the requested patient's documents."""
-    corpus = build_corpus(spark, source_dir, run_folder(spark, "prefiltered_patient_search"))
+    corpus = corpus_for(spark, source_dir, run_folder(spark, "prefiltered_patient_search"))
     acc = _accepted(checked_requests(spark, source_dir), "search").where(F.col("subject_id").isNotNull())
     return r.prefiltered_search(acc, corpus.postings, corpus.vocab, corpus.documents)
 
@@ -125,7 +177,7 @@ def prefiltered_patient_search(spark: SparkSession, source_dir: str) -> DataFram
 def batch_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """All search requests in one job: hits with text and provenance; rejects recorded."""
     folder = run_folder(spark, "batch_search")
-    corpus = build_corpus(spark, source_dir, folder)
+    corpus = corpus_for(spark, source_dir, folder)
     checked = checked_requests(spark, source_dir)
     write_and_read(
         checked.where(~F.col("valid")).select("query_id", "endpoint", "violations"), folder, "search/rejected"
@@ -146,14 +198,14 @@ def batch_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def grounded_answer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Extractive cited answers for all accepted answer requests."""
-    corpus = build_corpus(spark, source_dir, run_folder(spark, "grounded_answer"))
+    corpus = corpus_for(spark, source_dir, run_folder(spark, "grounded_answer"))
     acc = _accepted(checked_requests(spark, source_dir), "answer")
     return r.grounded_answers(evidence(corpus, acc), acc, corpus.documents)
 
 
 def patient_context_answer(spark: SparkSession, source_dir: str) -> DataFrame:
     """Agent answers: top-5 evidence, a grounded answer, the patient's summary and an audit id."""
-    corpus = build_corpus(spark, source_dir, run_folder(spark, "patient_context_answer"))
+    corpus = corpus_for(spark, source_dir, run_folder(spark, "patient_context_answer"))
     acc = _accepted(checked_requests(spark, source_dir), "agent").withColumn("k", F.lit(5))
     answers = r.grounded_answers(evidence(corpus, acc), acc, corpus.documents)
     p360 = patient_360_table(spark, source_dir).select(
@@ -230,7 +282,7 @@ def evaluation_queries(documents: DataFrame) -> DataFrame:
 def retrieval_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lexical retrieval quality per admission type; the report row is written too."""
     folder = run_folder(spark, "retrieval_evaluation")
-    corpus = build_corpus(spark, source_dir, folder)
+    corpus = corpus_for(spark, source_dir, folder)
     queries = evaluation_queries(corpus.documents)
     ranked = r.ranked_search(queries.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, 5)
     rows = write_and_read(
