@@ -23,3 +23,16 @@ def run_all(tasks: list[Callable[[], T]]) -> list[T]:
     with ThreadPoolExecutor(max_workers=min(len(tasks), MAX_CONCURRENT_JOBS)) as pool:
         futures = [pool.submit(t) for t in tasks]
         return [f.result() for f in futures]
+
+
+def spread(df, *keys):
+    """Hash-partition ``df`` by ``keys`` over all cores when it arrives in fewer partitions.
+
+    Small inputs (one file, one split) would otherwise run CPU-heavy row work
+    (JSON validation, tokenising) in a single task; inputs that are already
+    split at least as finely are left as they are.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *keys)

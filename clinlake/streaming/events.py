@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from clinlake.operators import events as ev
+from clinlake.plans.concurrency import spread
 from clinlake.streaming.sinks import committed_batches, read_sink, write_batch, write_empty_batch
 
 DELIVERY_SCHEMA = T.StructType(
@@ -137,7 +138,7 @@ class EventStreamJob:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
         # Parse each message once: both the dead letters and the valid events read it.
-        checked = ev.validate_events(batch).persist()
+        checked = ev.validate_events(spread(batch, "delivery_id")).persist()
         write_batch(ev.dead_letters(checked), self.dead, batch_id)
         firsts = ev.first_deliveries(checked.where(F.col("valid"))).select(
             *PROCESSED_SCHEMA.fieldNames(), "received_at", "topic", "message", F.lit(0).alias("attempts")
