@@ -31,6 +31,7 @@ from clinlake.sources.audit import (
 from clinlake.sources.layers import read_layer, write_and_read, write_layer
 from clinlake.sources.manifest import MANIFEST_SCHEMA, list_source_files, source_manifest as build_manifest
 from clinlake.sources.registry import DatasetSpec, registered_datasets, source_path
+from clinlake.plans.cleaning import CLEAN_CTES
 from clinlake.sources.scan import POSITION_COLUMNS, scan_dataset, scan_inferred, source_columns, scan_typed
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_file", "_source_sha256", "_pipeline_run_id", "_source_seq")
@@ -475,3 +476,23 @@ FROM r
 
 DQ_NOT_NULL_SQL = _rule_sql("NOT_NULL")
 DQ_UNIQUE_SQL = _rule_sql("UNIQUE")
+
+CSV_SCAN_TYPED_SQL = """
+SELECT subject_id, hadm_id, admittime, dischtime, deathtime, admission_type, admit_provider_id,
+       admission_location, discharge_location, insurance, language, marital_status, race,
+       edregtime, edouttime, hospital_expire_flag
+FROM admissions
+"""
+
+LAYER_WRITE_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT subject_id, hadm_id, admittime, dischtime, admission_type, insurance, hospital_expire_flag
+FROM silver_admissions
+"""
+
+LAYER_SCAN_SQL = f"""
+WITH {CLEAN_CTES}
+SELECT subject_id, hadm_id, admittime, dischtime, admission_type
+FROM silver_admissions
+WHERE subject_id IN (SELECT subject_id FROM search_requests WHERE subject_id IS NOT NULL)
+"""

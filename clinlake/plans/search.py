@@ -365,13 +365,11 @@ tfidf AS (
   SELECT document_id, term, raw / sqrt(sum(raw * raw) OVER (PARTITION BY document_id)) AS weight, idf FROM w
 )"""
 
-_REQUESTS_CTE = f"""{_INDEX_CTE},
+def _ranking_cte(requests: str) -> str:
+    """CTEs ranking every document for every request of ``requests`` (query_id, query_text, subject_id, k)."""
+    return f"""{_INDEX_CTE},
 checked AS ({QUERY_INPUT_VALIDATE_SQL}),
-req AS (
-  SELECT s.query_id, s.query_text, s.subject_id, c.effective_limit AS k
-  FROM search_requests s JOIN checked c USING (query_id)
-  WHERE c.valid AND s.endpoint = 'search'
-),
+req AS ({requests}),
 qtoks AS (SELECT query_id, regexp_extract_all(lower(query_text), '[\\p{{L}}\\p{{N}}_]{{2,}}') AS t FROM req),
 qterms AS (
   SELECT query_id, unnest(t) AS term FROM qtoks
@@ -391,8 +389,27 @@ allpairs AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY query_id ORDER BY round(score, 6) DESC, document_id) AS rank
   FROM allpairs
+),
+evidence AS (
+  SELECT query_id, rank, document_id, score FROM ranked WHERE subject_id IS NULL AND rank <= k
+  UNION ALL
+  SELECT query_id, r AS rank, document_id, score FROM (
+    SELECT query_id, document_id, score, k, row_number() OVER (PARTITION BY query_id ORDER BY rank) AS r
+    FROM ranked WHERE subject_id IS NOT NULL AND rank <= 10 * k AND doc_subject = subject_id
+  ) WHERE r <= k
 )"""
 
+
+def _accepted_requests(endpoint: str, limit: str = "c.effective_limit") -> str:
+    return f"""
+  SELECT s.query_id, s.query_text, s.subject_id, {limit} AS k
+  FROM search_requests s JOIN checked c USING (query_id)
+  WHERE c.valid AND s.endpoint = '{endpoint}'"""
+
+
+_REQUESTS_CTE = _ranking_cte(_accepted_requests("search"))
+
+
 TFIDF_INDEX_SQL = f"""
 WITH {_INDEX_CTE}
 SELECT document_id, term, weight, idf FROM tfidf
@@ -422,3 +439,63 @@ own AS (
 )
 SELECT query_id, CAST(r AS INTEGER) AS rank, document_id, score FROM own WHERE r <= k
 """
+
+BATCH_SEARCH_SQL = f"""
+WITH {_REQUESTS_CTE}
+SELECT e.query_id, CAST(e.rank AS INTEGER) AS rank, e.document_id, e.score, d.text, d.source,
+       d.subject_id AS hit_subject_id, d.hadm_id AS hit_hadm_id, d.admission_type AS hit_admission_type
+FROM evidence e JOIN documents d USING (document_id)
+"""
+
+GROUNDED_ANSWER_SQL = f"""
+WITH {_ranking_cte(_accepted_requests("answer"))},
+kept AS (
+  SELECT e.query_id, e.rank, e.document_id, d.text,
+         row_number() OVER (PARTITION BY e.query_id ORDER BY e.rank) AS kr
+  FROM evidence e JOIN documents d USING (document_id) WHERE e.score >= 0.2
+),
+per_q AS (
+  SELECT query_id, list(document_id ORDER BY rank) AS citation_ids,
+         string_agg(text, ' ' ORDER BY rank) FILTER (WHERE kr <= 3) AS texts
+  FROM kept GROUP BY query_id
+)
+SELECT r.query_id,
+       CASE WHEN p.query_id IS NULL THEN 'Insufficient indexed evidence to answer this question.'
+            ELSE 'Relevant indexed evidence: ' || p.texts END AS answer,
+       coalesce(p.citation_ids, []) AS citation_ids,
+       p.query_id IS NOT NULL AS grounded,
+       CASE WHEN p.query_id IS NOT NULL THEN r.query_text END AS query
+FROM req r LEFT JOIN per_q p USING (query_id)
+"""
+
+_EVALUATION_REQUESTS = """
+  SELECT hash(admission_type) AS query_id, 'hospital admissions with admission type ' || admission_type AS query_text,
+         CAST(NULL AS BIGINT) AS subject_id, 5 AS k, admission_type
+  FROM (SELECT DISTINCT admission_type FROM documents)"""
+
+RETRIEVAL_EVALUATION_SQL = f"""
+WITH {_ranking_cte(_EVALUATION_REQUESTS)},
+rel AS (SELECT admission_type, count(*) AS relevant FROM documents GROUP BY admission_type),
+hits AS (
+  SELECT r.query_id, r.rank, (d.admission_type = q.admission_type) AS is_rel
+  FROM ranked r JOIN documents d USING (document_id) JOIN req q USING (query_id)
+  WHERE r.rank <= 5
+),
+per_q AS (
+  SELECT q.admission_type, rel.relevant,
+         coalesce(sum(CASE WHEN h.is_rel THEN 1 ELSE 0 END), 0) AS hits,
+         min(CASE WHEN h.is_rel THEN h.rank END) AS first_rank,
+         coalesce(sum(CASE WHEN h.is_rel THEN 1.0 / log2(h.rank + 1) ELSE 0 END), 0) AS dcg
+  FROM req q JOIN rel USING (admission_type) LEFT JOIN hits h USING (query_id)
+  GROUP BY q.admission_type, rel.relevant
+),
+ideal AS (
+  SELECT admission_type, (SELECT sum(1.0 / log2(i + 1)) FROM range(1, least(5, relevant) + 1) t(i)) AS idcg
+  FROM per_q
+)
+SELECT p.admission_type, p.relevant, CAST(p.hits AS BIGINT) AS hits, p.hits / 5.0 AS precision_at_5,
+       CASE WHEN p.relevant > 0 THEN p.hits / p.relevant ELSE 0.0 END AS recall_at_5,
+       coalesce(1.0 / p.first_rank, 0.0) AS reciprocal_rank,
+       CASE WHEN i.idcg > 0 THEN p.dcg / i.idcg ELSE 0.0 END AS ndcg_at_5
+FROM per_q p JOIN ideal i USING (admission_type)
+"""

@@ -73,3 +73,10 @@ def test_failing_handler_retries_then_dead_letters(spark):
     dl = job.dead_letters().where("failure_type = 'HANDLER'").collect()
     assert len(dl) == 1 and dl[0]["attempts"] == 2
     assert job.processed_events().count() == 0
+
+
+def test_dedup_and_stream_match_sql(spark, odd_dir):
+    con = duck_for(odd_dir)
+    assert_matches(events.event_dedup(spark, odd_dir), con, events.EVENT_DEDUP_SQL)
+    assert_matches(events.event_stream_ingest(spark, odd_dir), con, events.EVENT_STREAM_INGEST_SQL)
+    assert_matches(events.process_once(spark, odd_dir), con, events.PROCESS_ONCE_SQL)

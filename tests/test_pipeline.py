@@ -183,3 +183,15 @@ def test_inferred_scan_reports_source_types(spark, odd_dir):
     assert lab["charttime"] == "timestamp_ntz" and lab["labevent_id"] == "bigint" and lab["valuenum"] == "double"
     positions = [r.position for r in rows if r.dataset == "labevents"]
     assert sorted(positions) == list(range(1, len(positions) + 1))
+
+
+@pytest.mark.parametrize(
+    "job,sql",
+    [
+        (pipeline.csv_scan_typed, pipeline.CSV_SCAN_TYPED_SQL),
+        (pipeline.layer_write, pipeline.LAYER_WRITE_SQL),
+        (pipeline.layer_scan, pipeline.LAYER_SCAN_SQL),
+    ],
+)
+def test_storage_jobs_match_sql(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), duck_for(odd_dir), sql)

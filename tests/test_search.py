@@ -21,3 +21,15 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_search_matches_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+MORE = [
+    (search.batch_search, search.BATCH_SEARCH_SQL),
+    (search.grounded_answer, search.GROUNDED_ANSWER_SQL),
+    (search.retrieval_evaluation, search.RETRIEVAL_EVALUATION_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+def test_answers_match_sql(spark, odd_dir, job, sql):
+    assert_matches(job(spark, odd_dir), duck_for(odd_dir), sql)
