@@ -496,3 +496,22 @@ SELECT subject_id, hadm_id, admittime, dischtime, admission_type
 FROM silver_admissions
 WHERE subject_id IN (SELECT subject_id FROM search_requests WHERE subject_id IS NOT NULL)
 """
+
+# Spark SQL names of the column types the four inferred datasets carry.
+CSV_SCAN_INFERRED_SQL = """
+WITH cols AS (
+  SELECT table_name AS dataset, CAST(ordinal_position AS INTEGER) AS position, column_name,
+         CASE data_type WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double'
+                        WHEN 'VARCHAR' THEN 'string' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                        WHEN 'TIMESTAMP WITH TIME ZONE' THEN 'timestamp' ELSE lower(data_type) END AS spark_type
+  FROM information_schema.columns
+  WHERE table_name IN ('diagnoses_icd', 'procedures_icd', 'labevents', 'prescriptions')
+),
+counts AS (
+  SELECT 'diagnoses_icd' AS dataset, count(*) AS rows FROM diagnoses_icd
+  UNION ALL SELECT 'procedures_icd', count(*) FROM procedures_icd
+  UNION ALL SELECT 'labevents', count(*) FROM labevents
+  UNION ALL SELECT 'prescriptions', count(*) FROM prescriptions
+)
+SELECT dataset, position, column_name, spark_type, rows FROM cols JOIN counts USING (dataset)
+"""

@@ -195,3 +195,7 @@ def test_inferred_scan_reports_source_types(spark, odd_dir):
 )
 def test_storage_jobs_match_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_inferred_scan_matches_sql(spark, odd_dir):
+    assert_matches(pipeline.csv_scan_inferred(spark, odd_dir), duck_for(odd_dir), pipeline.CSV_SCAN_INFERRED_SQL)
