@@ -141,14 +141,27 @@ def split_clean(
     return silver, quarantine
 
 
-def clean_patients(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw (or Bronze) patients to (Silver patients, patient quarantine)."""
-    return split_clean(mark_patients(raw), "subject_id", PATIENT_COLUMNS, DUPLICATE_PATIENT)
+def _kept(columns: tuple[str, ...], key: str, allowed: tuple[str, ...]) -> tuple[str, ...]:
+    unknown = [c for c in columns if c not in allowed]
+    if unknown:
+        raise ValueError(f"unknown Silver columns: {unknown}")
+    return tuple(c for c in allowed if c == key or c in columns)
 
 
-def clean_admissions(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Raw (or Bronze) admissions to (Silver admissions, admission quarantine)."""
-    return split_clean(mark_admissions(raw), "hadm_id", ADMISSION_COLUMNS, DUPLICATE_ADMISSION)
+def clean_patients(raw: DataFrame, columns: tuple[str, ...] = PATIENT_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Raw (or Bronze) patients to (Silver patients, patient quarantine).
+
+    ``columns`` selects the Silver columns a caller needs (the key is always
+    kept); columns nobody uses are then never read from the source.
+    """
+    return split_clean(mark_patients(raw), "subject_id", _kept(columns, "subject_id", PATIENT_COLUMNS), DUPLICATE_PATIENT)
+
+
+def clean_admissions(raw: DataFrame, columns: tuple[str, ...] = ADMISSION_COLUMNS) -> tuple[DataFrame, DataFrame]:
+    """Raw (or Bronze) admissions to (Silver admissions, admission quarantine); ``columns`` as for patients."""
+    return split_clean(
+        mark_admissions(raw), "hadm_id", _kept(columns, "hadm_id", ADMISSION_COLUMNS), DUPLICATE_ADMISSION
+    )
 
 
 def admission_duplicates(raw: DataFrame) -> DataFrame:

@@ -35,6 +35,18 @@ MAX_DEPTH = MAX_LIMIT * CANDIDATE_FACTOR
 QUERY_BROADCAST_ROWS = 2_000_000
 VOCABULARY_BROADCAST_ROWS = 1_000_000
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+# Silver admission columns a document is rendered from.
+DOCUMENT_INPUT_COLUMNS = (
+    "subject_id",
+    "hadm_id",
+    "admittime",
+    "dischtime",
+    "admission_type",
+    "admission_location",
+    "discharge_location",
+    "insurance",
+    "race",
+)
 
 
 def admission_documents(silver_admissions: DataFrame, template: str = DOCUMENT_TEMPLATE) -> DataFrame:

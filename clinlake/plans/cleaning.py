@@ -30,10 +30,15 @@ def raw_admissions(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan_dataset(spark, source_dir, registered_datasets()["admissions"])
 
 
-def cleaned_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    """Silver and quarantine for both datasets, as lazy plans."""
-    sp, qp = clean.clean_patients(raw_patients(spark, source_dir))
-    sa, qa = clean.clean_admissions(raw_admissions(spark, source_dir))
+def cleaned_tables(
+    spark: SparkSession,
+    source_dir: str,
+    patient_columns: tuple[str, ...] = clean.PATIENT_COLUMNS,
+    admission_columns: tuple[str, ...] = clean.ADMISSION_COLUMNS,
+) -> dict[str, DataFrame]:
+    """Silver (with the requested columns) and quarantine for both datasets, as lazy plans."""
+    sp, qp = clean.clean_patients(raw_patients(spark, source_dir), patient_columns)
+    sa, qa = clean.clean_admissions(raw_admissions(spark, source_dir), admission_columns)
     return {
         "silver_patients": sp,
         "patient_quarantine": qp,

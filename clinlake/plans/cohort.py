@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import cohort
+from clinlake.operators import clean, cohort
 from clinlake.plans.cleaning import CLEAN_CTES, cleaned_tables, raw_admissions, raw_patients
 from clinlake.session import run_folder
 from clinlake.sources.layers import write_and_read
@@ -27,20 +27,31 @@ def needs_split(spark: SparkSession, source_dir: str) -> bool:
     return cohort.largest_patient_group(raw) > cohort.SKEW_GROUP_ROWS
 
 
-def _silver(spark: SparkSession, source_dir: str) -> tuple[DataFrame, DataFrame]:
-    t = cleaned_tables(spark, source_dir)
+# Silver columns each view needs; only these are read from the sources.
+JOIN_PATIENT = ("subject_id", "gender", "anchor_age", "anchor_year")
+STAY = ("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag")
+FEATURE_STAY = STAY + ("admission_type", "insurance")
+TIMELINE_STAY = STAY + ("admission_type",)
+
+
+def _silver(
+    spark: SparkSession,
+    source_dir: str,
+    patient_columns: tuple[str, ...] = JOIN_PATIENT,
+    admission_columns: tuple[str, ...] = STAY,
+) -> tuple[DataFrame, DataFrame]:
+    t = cleaned_tables(spark, source_dir, patient_columns, admission_columns)
     return t["silver_patients"], t["silver_admissions"]
 
 
 def _joined(spark: SparkSession, source_dir: str) -> DataFrame:
     sp, sa = _silver(spark, source_dir)
-    adm = sa.select("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag")
-    return cohort.admission_patient_join(adm, sp)
+    return cohort.admission_patient_join(sa, sp)
 
 
 def readmission_features_table(spark: SparkSession, source_dir: str, day_mode: str = "calendar") -> DataFrame:
     """The readmission feature table as a lazy plan (nothing written)."""
-    sp, sa = _silver(spark, source_dir)
+    sp, sa = _silver(spark, source_dir, JOIN_PATIENT, FEATURE_STAY)
     return cohort.build_readmission_features(sp, sa, day_mode, needs_split(spark, source_dir))
 
 
@@ -89,12 +100,12 @@ def readmission_label(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def admission_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per-patient summary over all Silver admissions, orphans included."""
-    _, sa = _silver(spark, source_dir)
+    _, sa = _silver(spark, source_dir, ("subject_id",), STAY)
     return cohort.admission_summary(sa)
 
 
 def patient_360_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    sp, sa = _silver(spark, source_dir)
+    sp, sa = _silver(spark, source_dir, clean.PATIENT_COLUMNS, STAY)
     return cohort.build_patient_360(sp, sa)
 
 
@@ -112,7 +123,7 @@ def patient_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def patient_timeline(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every patient's Silver stays in time order, numbered from 1."""
-    _, sa = _silver(spark, source_dir)
+    _, sa = _silver(spark, source_dir, ("subject_id",), TIMELINE_STAY)
     return cohort.patient_timeline(sa, needs_split(spark, source_dir))
 
 

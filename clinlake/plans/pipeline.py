@@ -318,8 +318,8 @@ def layer_write(spark: SparkSession, source_dir: str) -> DataFrame:
     from clinlake.plans.cleaning import raw_admissions
 
     data_root = run_folder(spark, "layer_write")
-    silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir))
     cols = ("subject_id", "hadm_id", "admittime", "dischtime", "admission_type", "insurance", "hospital_expire_flag")
+    silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir), cols)
     return write_and_read(silver.select(*cols), data_root, "silver/admissions")
 
 

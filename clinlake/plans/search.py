@@ -36,7 +36,7 @@ class Corpus:
 
 
 def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
-    silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir))
+    silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir), r.DOCUMENT_INPUT_COLUMNS)
     return r.admission_documents(silver)
 
 
@@ -124,8 +124,7 @@ def evidence(corpus: Corpus, accepted: DataFrame) -> DataFrame:
 
 def admission_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """One searchable document per Silver admission, with provenance."""
-    silver, _ = clean.clean_admissions(raw_admissions(spark, source_dir))
-    return r.admission_documents(silver)
+    return _documents(spark, source_dir)
 
 
 def tfidf_index(spark: SparkSession, source_dir: str) -> DataFrame:

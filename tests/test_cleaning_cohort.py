@@ -60,7 +60,7 @@ def test_features_are_one_row_per_admission(spark, sf_mid):
 def test_split_history_equals_single_window(spark, odd_dir):
     from clinlake.operators import cohort as ops
 
-    sp, sa = cohort._silver(spark, odd_dir)
+    sp, sa = cohort._silver(spark, odd_dir, cohort.JOIN_PATIENT, cohort.TIMELINE_STAY)
     joined = ops.admission_patient_join(
         sa.select("subject_id", "hadm_id", "admittime", "dischtime", "hospital_expire_flag"), sp
     )
