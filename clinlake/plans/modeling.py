@@ -210,8 +210,10 @@ def train_readmission_model(spark: SparkSession, features: DataFrame, work_dir:
     chosen.threshold = threshold
     chosen.run_id = run_id
     chosen.metadata = {"dataset_fingerprint": fingerprint, "seed": seed}
-    # The test split is read by this one scoring plan only, after selection.
-    test_scored = test.select(F.col(m.LABEL).alias("y"), chosen.probability().alias("p"))
+    # The test split is scored once, after selection; the metrics read those scores.
+    test_scored = write_and_read(
+        test.select(F.col(m.LABEL).alias("y"), chosen.probability().alias("p")), work_dir, "splits/test_scores"
+    )
     conf, roc, ap = run_all(
         [
             lambda: metrics.confusion_at(test_scored, threshold).first(),

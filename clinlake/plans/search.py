@@ -47,10 +47,10 @@ def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: D
     so later searches over identical documents reuse it (:func:`corpus_for`).
     """
     docs_plan = documents if documents is not None else _documents(spark, source_dir)
+    if docs_plan.isEmpty():
+        raise ValueError("cannot index an empty corpus")
     docs = write_and_read(docs_plan, folder, "retrieval/documents")
     n = docs.count()
-    if n == 0:
-        raise ValueError("cannot index an empty corpus")
     tf = write_and_read(r.document_term_counts(docs), folder, "retrieval/term_counts")
     vocab = write_and_read(r.vocabulary(tf, n), folder, "retrieval/vocabulary")
     postings = write_and_read(r.postings_from(tf, vocab, vocab.count()), folder, "retrieval/index")

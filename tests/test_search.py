@@ -33,3 +33,17 @@ MORE = [
 @pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
 def test_answers_match_sql(spark, odd_dir, job, sql):
     assert_matches(job(spark, odd_dir), duck_for(odd_dir), sql)
+
+
+def test_empty_corpus_is_refused_and_writes_nothing(spark, odd_dir):
+    import os
+    import tempfile
+
+    src = tempfile.mkdtemp(prefix="empty-corpus-")
+    spark.read.parquet(os.path.join(odd_dir, "admissions.parquet")).limit(0).write.parquet(
+        os.path.join(src, "admissions.parquet")
+    )
+    folder = tempfile.mkdtemp(prefix="empty-index-")
+    with pytest.raises(ValueError):
+        search.build_corpus(spark, src, folder)
+    assert os.listdir(folder) == []
