@@ -80,3 +80,39 @@ def test_dedup_and_stream_match_sql(spark, odd_dir):
     assert_matches(events.event_dedup(spark, odd_dir), con, events.EVENT_DEDUP_SQL)
     assert_matches(events.event_stream_ingest(spark, odd_dir), con, events.EVENT_STREAM_INGEST_SQL)
     assert_matches(events.process_once(spark, odd_dir), con, events.PROCESS_ONCE_SQL)
+
+
+def _land(spark, folder, batches):
+    """Land each batch of (delivery_id, event letter, day) as its own file, in order."""
+    import datetime as dt
+    import json
+    import time
+
+    ids = {c: f"{ord(c):08x}-0000-4000-8000-000000000000" for c in "abcd"}
+    schema = "delivery_id bigint, topic string, topic_partition int, partition_offset bigint, received_at timestamp, message string"
+    for i, batch in enumerate(batches):
+        rows = []
+        for delivery, letter, day in batch:
+            # Made-up event envelopes for the test.
+            occurred = (dt.datetime(2150, 1, 1) + dt.timedelta(days=day)).strftime("%Y-%m-%dT%H:%M:%SZ")
+            msg = json.dumps(
+                {"event_id": ids[letter], "event_type": "lab.observed", "occurred_at": occurred, "subject_id": 7, "payload": {}}
+            )
+            rows.append((delivery, "t", 0, delivery, dt.datetime(2150, 2, 1) + dt.timedelta(seconds=delivery), msg))
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, f"b{i}"))
+        time.sleep(1.1)
+    return {v: k for k, v in ids.items()}
+
+
+def test_exact_and_watermarked_dedup(spark):
+    scratch = tempfile.mkdtemp(prefix="watermark-")
+    landed = os.path.join(scratch, "landed")
+    letters = _land(spark, landed, [[(1, "a", 10), (2, "a", 10)], [(3, "b", 20)], [(4, "d", 21)], [(5, "c", 1), (6, "a", 22)]])
+    exact = EventStreamJob(spark, os.path.join(scratch, "exact"))
+    exact.run(os.path.join(landed, "*"), max_files_per_trigger=1)
+    got = sorted(letters[r.event_id] for r in exact.processed_events().collect())
+    assert got == ["a", "b", "c", "d"]
+    bounded = events.watermarked_dedup(
+        spark, os.path.join(landed, "*"), os.path.join(scratch, "bounded"), "1 day", max_files_per_trigger=1
+    )
+    assert sorted(letters[r.event_id] for r in bounded.collect()) == ["a", "a", "b", "d"]
