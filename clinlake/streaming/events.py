@@ -32,7 +32,7 @@ from pyspark.sql import types as T
 
 from clinlake.operators import events as ev
 from clinlake.plans.concurrency import spread
-from clinlake.streaming.sinks import committed_batches, read_sink, write_batch, write_empty_batch
+from clinlake.streaming.sinks import committed_batches, compact, read_sink, write_batch, write_empty_batch
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -105,7 +105,14 @@ class EventStreamJob:
     and ``dead_letter``, and the stream checkpoint.
     """
 
-    def __init__(self, spark: SparkSession, root: str, handler: Handler | None = None, max_attempts: int = 10):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        handler: Handler | None = None,
+        max_attempts: int = 10,
+        compact_every: int = 50,
+    ):
         if not 1 <= max_attempts <= 10:
             raise ValueError("max_attempts must be from 1 to 10")
         self.spark = spark
@@ -118,6 +125,7 @@ class EventStreamJob:
         self.checkpoint = f"{self.root}/_checkpoint"
         self.handler = handler or sink_handler(self.processed)
         self.max_attempts = max_attempts
+        self.compact_every = compact_every
 
     def pending_retries(self, batch_id: int) -> DataFrame:
         """Events whose handler failed and still have attempts left.
@@ -135,8 +143,15 @@ class EventStreamJob:
         retries = self.spark.read.schema(RETRY_SCHEMA).parquet(f"{folder}/data/{marker['version']}")
         return retries.where(F.col("attempts") < self.max_attempts).drop("failure_message")
 
+    def compact_stores(self, batch_id: int) -> None:
+        """Every ``compact_every`` batches, fold the id stores into one snapshot each."""
+        if batch_id > 0 and batch_id % self.compact_every == 0:
+            compact(self.spark, self.ids, IDS_SCHEMA, batch_id - 1)
+            compact(self.spark, self.exhausted, IDS_SCHEMA, batch_id - 1)
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
+        self.compact_stores(batch_id)
         # Parse each message once: both the dead letters and the valid events read it.
         checked = ev.validate_events(spread(batch, "delivery_id")).persist()
         write_batch(ev.dead_letters(checked), self.dead, batch_id)

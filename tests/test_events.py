@@ -41,10 +41,10 @@ def test_stream_equals_batch_across_restart(spark, odd_dir):
     for i in range(4):
         part = rows[i * step : (i + 1) * step]
         spark.createDataFrame(part, raw.schema).coalesce(1).write.parquet(os.path.join(landed, f"part{i}"))
-    job = EventStreamJob(spark, os.path.join(scratch, "job"))
+    job = EventStreamJob(spark, os.path.join(scratch, "job"), compact_every=2)
     # First run consumes two files per batch; a second run after "restart" finds nothing new.
     job.run(os.path.join(landed, "*"), max_files_per_trigger=2)
-    job2 = EventStreamJob(spark, os.path.join(scratch, "job"))
+    job2 = EventStreamJob(spark, os.path.join(scratch, "job"), compact_every=2)
     job2.run(os.path.join(landed, "*"), max_files_per_trigger=1)
     stream = job2.processed_events().select("delivery_id", "event_type", "subject_id")
     batch = events.event_dedup(spark, odd_dir).select("delivery_id", "event_type", "subject_id")
@@ -116,3 +116,21 @@ def test_exact_and_watermarked_dedup(spark):
         spark, os.path.join(landed, "*"), os.path.join(scratch, "bounded"), "1 day", max_files_per_trigger=1
     )
     assert sorted(letters[r.event_id] for r in bounded.collect()) == ["a", "a", "b", "d"]
+
+
+def test_compacted_stream_equals_batch(spark, odd_dir):
+    scratch = tempfile.mkdtemp(prefix="events-compact-")
+    landed = os.path.join(scratch, "landed")
+    raw = spark.read.parquet(os.path.join(odd_dir, "clinical_events.parquet")).orderBy("received_at", "delivery_id")
+    rows = raw.collect()
+    step = len(rows) // 5 + 1
+    for i in range(5):
+        spark.createDataFrame(rows[i * step : (i + 1) * step], raw.schema).coalesce(1).write.parquet(
+            os.path.join(landed, f"part{i}")
+        )
+    job = EventStreamJob(spark, os.path.join(scratch, "job"), compact_every=2)
+    job.run(os.path.join(landed, "*"), max_files_per_trigger=1)
+    assert any(n.startswith("_snapshot_through=") for n in os.listdir(job.ids))
+    stream = job.processed_events().select("delivery_id", "event_type", "subject_id")
+    batch = events.event_dedup(spark, odd_dir).select("delivery_id", "event_type", "subject_id")
+    assert spark_rows(stream) == spark_rows(batch)
