@@ -498,3 +498,31 @@ SELECT p.admission_type, p.relevant, CAST(p.hits AS BIGINT) AS hits, p.hits / 5.
        CASE WHEN i.idcg > 0 THEN p.dcg / i.idcg ELSE 0.0 END AS ndcg_at_5
 FROM per_q p JOIN ideal i USING (admission_type)
 """
+
+# Agent answers over top-5 evidence, without the audit id (its value is open).
+PATIENT_CONTEXT_ANSWER_SQL = f"""
+WITH {_ranking_cte(_accepted_requests("agent", "5"))},
+kept AS (
+  SELECT e.query_id, e.rank, e.document_id, d.text,
+         row_number() OVER (PARTITION BY e.query_id ORDER BY e.rank) AS kr
+  FROM evidence e JOIN documents d USING (document_id) WHERE e.score >= 0.2
+),
+per_q AS (
+  SELECT query_id, list(document_id ORDER BY rank) AS citation_ids,
+         string_agg(text, ' ' ORDER BY rank) FILTER (WHERE kr <= 3) AS texts
+  FROM kept GROUP BY query_id
+),
+summary AS (SELECT subject_id, count(DISTINCT hadm_id) AS n FROM silver_admissions GROUP BY subject_id),
+p360 AS (SELECT p.subject_id, s.n FROM silver_patients p LEFT JOIN summary s USING (subject_id))
+SELECT r.query_id,
+       CASE WHEN p.query_id IS NULL THEN 'Insufficient indexed evidence to answer this question.'
+            ELSE 'Relevant indexed evidence: ' || p.texts END AS answer,
+       coalesce(p.citation_ids, []) AS citation_ids,
+       p.query_id IS NOT NULL AS grounded,
+       CASE WHEN r.subject_id IS NOT NULL THEN ['get_patient_context', 'retrieve_clinical_context']
+            ELSE ['retrieve_clinical_context'] END AS tools_executed,
+       CASE WHEN r.subject_id IS NOT NULL THEN x.subject_id IS NOT NULL END AS patient_found,
+       x.n AS patient_admission_count,
+       1 AS iterations
+FROM req r LEFT JOIN per_q p USING (query_id) LEFT JOIN p360 x ON x.subject_id = r.subject_id
+"""

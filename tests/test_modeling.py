@@ -164,3 +164,28 @@ def test_threshold_binning_matches_grid_comparison(spark):
     df = spark.createDataFrame([(v,) for v in values], "p double")
     got = [r[0] for r in df.select(metrics.thresholds_passed(F.col("p"))).collect()]
     assert got == [sum(1 for t in grid if v >= t) for v in values]
+
+
+def test_split_summary_and_model_select(spark, odd_dir):
+    summary = {r.split: r for r in modeling.split_summary(spark, odd_dir).collect()}
+    rows = modeling.split_rows(spark, odd_dir)
+    for name, r in summary.items():
+        part = rows.where(F.col("split") == name)
+        assert r.rows == part.count() and r.patients == part.select("subject_id").distinct().count()
+        assert r.both_classes == (0 < r.positives < r.rows)
+    select = modeling.model_select(spark, odd_dir).collect()
+    assert sorted(r.c for r in select) == list(m.C_GRID)
+    chosen = [r for r in select if r.selected]
+    assert len(chosen) == 1
+    best = max(r.validation_average_precision for r in select)
+    assert chosen[0].validation_average_precision == best
+    assert chosen[0].c == min(r.c for r in select if r.validation_average_precision == best)
+
+
+def test_operations_summary_is_one_consistent_row(spark, sf_small):
+    rows = operations.operations_summary(spark, sf_small).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.pipeline_status == "SUCCESS" and r.selected_c in m.C_GRID
+    assert r.readmission_feature_rows == readmission_features_table(spark, sf_small).count()
+    assert r.index_documents > 0 and r.evaluation_queries > 0 and 0.0 <= r.mean_ndcg_at_5 <= 1.0

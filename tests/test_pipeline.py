@@ -199,3 +199,26 @@ def test_storage_jobs_match_sql(spark, odd_dir, job, sql):
 
 def test_inferred_scan_matches_sql(spark, odd_dir):
     assert_matches(pipeline.csv_scan_inferred(spark, odd_dir), duck_for(odd_dir), pipeline.CSV_SCAN_INFERRED_SQL)
+
+
+def test_lineage_stamp_names_and_hashes_the_source(spark, odd_dir):
+    import hashlib
+
+    rows = pipeline.lineage_stamp(spark, odd_dir).collect()
+    assert len(rows) == duck_for(odd_dir).execute("select count(*) from admissions").fetchone()[0]
+    with open(os.path.join(odd_dir, "admissions.parquet"), "rb") as fh:
+        digest = hashlib.sha256(fh.read()).hexdigest()
+    assert {r._source_file for r in rows} == {"admissions.parquet"}
+    assert {r._source_sha256 for r in rows} == {digest}
+    assert len({r._pipeline_run_id for r in rows}) == 1 and len({r._ingested_at for r in rows}) == 1
+
+
+def test_dataset_profile_counts(spark, odd_dir):
+    con = duck_for(odd_dir)
+    prof = {r.dataset: r for r in pipeline.dataset_profile(spark, odd_dir).collect()}
+    for name, spec in registry.registered_datasets().items():
+        keys = ",".join(spec.keys)
+        rows, distinct = con.execute(f"select count(*), (select count(*) from (select distinct {keys} from {name})) from {name}").fetchone()
+        assert prof[name].rows == rows and prof[name].duplicate_rows == rows - distinct
+        assert prof[name].source_bytes == os.path.getsize(os.path.join(odd_dir, f"{name}.parquet"))
+        assert prof[name].layer == "bronze"

@@ -47,3 +47,9 @@ def test_empty_corpus_is_refused_and_writes_nothing(spark, odd_dir):
     with pytest.raises(ValueError):
         search.build_corpus(spark, src, folder)
     assert os.listdir(folder) == []
+
+
+def test_agent_answers_match_sql(spark, odd_dir):
+    df = search.patient_context_answer(spark, odd_dir)
+    assert df.select("audit_id").distinct().count() == df.count()
+    assert_matches(df.drop("audit_id"), duck_for(odd_dir), search.PATIENT_CONTEXT_ANSWER_SQL)
