@@ -404,7 +404,6 @@ def run_medallion(spark: SparkSession, source_dir: str, data_root: str) -> dict:
     results = quality.key_rule_results(sp, "patients", ["subject_id"], run_id, executed_at).unionByName(
         quality.key_rule_results(sa, "admissions", ["hadm_id"], run_id, executed_at)
     )
-    write_quality_results(results, f"{data_root}/audit")
     sizes = {n: _source_bytes(spark, source_dir, registry[n]) for n in ("patients", "admissions")}
     profiles = (
         quality.profile(bronze_p, "patients", "bronze", ["subject_id"], sizes["patients"])
@@ -414,7 +413,12 @@ def run_medallion(spark: SparkSession, source_dir: str, data_root: str) -> dict:
         .unionByName(quality.profile(features, "readmission_features", "gold", ["hadm_id"]))
         .unionByName(quality.profile(p360, "patient_360", "gold", ["subject_id"]))
     )
-    profile_rows = [r.asDict() for r in profiles.collect()]
+    _, profile_rows = run_all(
+        [
+            lambda: write_quality_results(results, f"{data_root}/audit"),
+            lambda: [r.asDict() for r in profiles.collect()],
+        ]
+    )
     report = {
         "run_id": run_id,
         "status": status,
