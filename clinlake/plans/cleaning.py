@@ -11,7 +11,6 @@ named like the sources; the test suite runs them in DuckDB and compares.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clinlake.operators import clean
 from clinlake.session import run_folder

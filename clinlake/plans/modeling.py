@@ -10,7 +10,6 @@ the scoring jobs load that saved model.
 
 from __future__ import annotations
 
-import datetime as dt
 import time
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from clinlake.operators import clean, quality, retrieval as r
 from clinlake.plans.cleaning import CLEAN_CTES, raw_admissions
