@@ -22,7 +22,10 @@ from clinlake.plans.concurrency import run_all
 from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
 from clinlake.sources.files import list_names, read_text, write_text
+from clinlake import __version__
 from clinlake.sources.layers import write_and_read
+from clinlake.sources.manifest import source_key
+from clinlake.sources.registry import registered_datasets
 from clinlake.sources.scan import read_table
 
 
@@ -260,7 +263,7 @@ def _fingerprint_folder(spark: SparkSession, fingerprint: str) -> str:
 
 
 def latest_model_path(spark: SparkSession, fingerprint: str) -> str | None:
-    """Path of the newest model trained on data with this fingerprint, if any."""
+    """Path of the newest model registered under this key, if any."""
     names = [n for n in list_names(spark, _fingerprint_folder(spark, fingerprint)) if n.endswith(".txt")]
     if not names:
         return None
@@ -268,20 +271,27 @@ def latest_model_path(spark: SparkSession, fingerprint: str) -> str | None:
 
 
 def trained_model(spark: SparkSession, source_dir: str) -> tuple[m.ReadmissionModel, dict | None]:
-    """The newest saved model for this feature table, training one when none exists.
+    """The newest saved model for these raw tables, training one when none exists.
 
-    Models are registered under the feature table's fingerprint, so the same
-    data reuses its latest model and changed data trains a new one.
+    Models are registered under the checksums of the raw patients and
+    admissions files and the library version (the feature table is a
+    deterministic function of both), so the same data reuses its latest
+    model and changed data trains a new one. The model itself records the
+    feature table's content fingerprint as its training lineage.
     """
-    features = readmission_features_table(spark, source_dir)
-    fp = quality.fingerprint(features, "readmission_features").first()["fingerprint"]
-    saved = latest_model_path(spark, fp)
+    key = raw_key(spark, source_dir)
+    saved = latest_model_path(spark, key)
     if saved:
         return load_model(spark, saved), None
     report = run_training(spark, source_dir)
     return load_model(spark, report["model_path"]), report
 
 
+def raw_key(spark: SparkSession, source_dir: str) -> str:
+    """Registry key of everything trained from these raw patients and admissions with this code."""
+    return source_key(spark, source_dir, registered_datasets(), ["patients", "admissions"], f"clinlake {__version__}")
+
+
 def run_training(spark: SparkSession, source_dir: str) -> dict:
     """Train on the feature table, save the model, record the run and register it."""
     work = run_folder(spark, "training_run")
@@ -290,7 +300,7 @@ def run_training(spark: SparkSession, source_dir: str) -> dict:
     registry = model_registry(spark)
     record_model_run(spark, report, registry)
     stamp = f"{int(time.time() * 1000):015d}-{report['run_id']}"
-    write_text(spark, f"{_fingerprint_folder(spark, report['dataset_fingerprint'])}/{stamp}.txt", report["model_path"])
+    write_text(spark, f"{_fingerprint_folder(spark, raw_key(spark, source_dir))}/{stamp}.txt", report["model_path"])
     return report
 
 

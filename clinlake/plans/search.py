@@ -14,13 +14,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake.operators import clean, quality, retrieval as r
+from clinlake import __version__
+from clinlake.operators import clean, retrieval as r
 from clinlake.plans.cleaning import CLEAN_CTES, raw_admissions
 from clinlake.plans.cohort import patient_360_table
 from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
 from clinlake.sources.files import list_names, read_text, write_text
 from clinlake.sources.layers import read_layer, write_and_read
+from clinlake.sources.manifest import source_key
+from clinlake.sources.registry import registered_datasets
 from clinlake.sources.scan import read_table
 
 
@@ -42,8 +45,8 @@ def _documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: DataFrame | None = None) -> Corpus:
     """Documents from Silver admissions and their TF-IDF index, written under ``folder``.
 
-    The index is registered under the fingerprint of the documents' content,
-    so later searches over identical documents reuse it (:func:`corpus_for`).
+    The index is registered under the raw admissions' checksums, so later
+    searches over identical data reuse it (:func:`corpus_for`).
     """
     docs_plan = documents if documents is not None else _documents(spark, source_dir)
     if docs_plan.isEmpty():
@@ -54,12 +57,13 @@ def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: D
     vocab = write_and_read(r.vocabulary(tf, n), folder, "retrieval/vocabulary")
     postings = write_and_read(r.postings_from(tf, vocab, vocab.count()), folder, "retrieval/index")
     corpus = Corpus(docs, postings, vocab, n, r.first_document_ids(docs), folder)
-    _register(spark, corpus, _content_key(docs))
+    _register(spark, corpus, raw_key(spark, source_dir))
     return corpus
 
 
-def _content_key(documents: DataFrame) -> str:
-    return quality.fingerprint(documents, "documents").first()["fingerprint"]
+def raw_key(spark: SparkSession, source_dir: str) -> str:
+    """Registry key of indexes built from these raw admissions with this code."""
+    return source_key(spark, source_dir, registered_datasets(), ["admissions"], f"clinlake {__version__} lexical")
 
 
 def _registry(spark: SparkSession, key: str) -> str:
@@ -73,9 +77,13 @@ def _register(spark: SparkSession, corpus: Corpus, key: str) -> None:
 
 
 def corpus_for(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
-    """The newest index built from documents identical to these, else a new one under ``folder``."""
-    docs = _documents(spark, source_dir)
-    key = _content_key(docs)
+    """The newest index built from these raw admissions, else a new one under ``folder``.
+
+    Documents are a deterministic function of the raw admissions and the
+    code, so the registry is keyed by the raw files' checksums and the
+    library version.
+    """
+    key = raw_key(spark, source_dir)
     names = [n for n in list_names(spark, _registry(spark, key)) if n.endswith(".json")]
     if names:
         meta = json.loads(read_text(spark, f"{_registry(spark, key)}/{names[-1]}"))
@@ -88,7 +96,7 @@ def corpus_for(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
             list(meta["fill_ids"]),
             base,
         )
-    return build_corpus(spark, source_dir, folder, docs)
+    return build_corpus(spark, source_dir, folder)
 
 
 def checked_requests(spark: SparkSession, source_dir: str) -> DataFrame:

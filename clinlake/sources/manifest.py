@@ -157,3 +157,15 @@ def source_manifest(
         F.when(F.col("status") == "EMPTY", F.lit(empty_sha)).otherwise(F.col("sha256")).alias("sha256"),
         F.lit(all_ok).alias("passed"),
     )
+
+
+def source_key(spark: SparkSession, source_root: str, registry: dict[str, DatasetSpec], names: Sequence[str], salt: str = "") -> str:
+    """A key for derived artefacts: SHA-256 over the named datasets' file checksums and ``salt``.
+
+    Equal raw content (wherever it lives) gives an equal key; any changed,
+    added or removed source file changes it. ``salt`` carries what else the
+    artefact depends on, such as the library version.
+    """
+    rows = source_manifest(spark, source_root, registry, list(names)).select("dataset", "status", "sha256").collect()
+    parts = sorted(f"{r['dataset']}:{r['status']}:{r['sha256']}" for r in rows)
+    return hashlib.sha256("|".join([salt, *parts]).encode("utf-8")).hexdigest()
