@@ -8,7 +8,6 @@ does :func:`shared_root` create a private folder and register it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -54,7 +53,4 @@ def build_session(app_name: str = "clinlake", master: str | None = None) -> Spar
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
     )
-    shuffle = os.environ.get("CLINLAKE_SHUFFLE_PARTITIONS")
-    if shuffle:
-        builder = builder.config("spark.sql.shuffle.partitions", shuffle)
     return builder.getOrCreate()
