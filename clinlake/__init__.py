@@ -7,4 +7,24 @@ search with cited answers. Event topics and landed FHIR responses are
 validated and deduplicated as batch or streaming DataFrames.
 """
 
+from functools import lru_cache
+
 __version__ = "0.1.0"
+
+
+@lru_cache(maxsize=1)
+def code_digest() -> str:
+    """SHA-256 of this library's source files, for keys of artefacts the code derives.
+
+    Any change to the code yields a new digest, so models and indexes built
+    by earlier code are never mistaken for current ones.
+    """
+    import hashlib
+    import pathlib
+
+    root = pathlib.Path(__file__).resolve().parent
+    digest = hashlib.sha256()
+    for path in sorted(root.rglob("*.py")):
+        digest.update(str(path.relative_to(root)).encode("utf-8"))
+        digest.update(path.read_bytes())
+    return digest.hexdigest()

@@ -22,7 +22,7 @@ from clinlake.plans.concurrency import run_all
 from clinlake.session import new_run_id, run_folder, shared_root
 from clinlake.sources.audit import utc_now
 from clinlake.sources.files import list_names, read_text, write_text
-from clinlake import __version__
+from clinlake import code_digest
 from clinlake.sources.layers import write_and_read
 from clinlake.sources.manifest import source_key
 from clinlake.sources.registry import registered_datasets
@@ -289,7 +289,7 @@ def trained_model(spark: SparkSession, source_dir: str) -> tuple[m.ReadmissionMo
 
 def raw_key(spark: SparkSession, source_dir: str) -> str:
     """Registry key of everything trained from these raw patients and admissions with this code."""
-    return source_key(spark, source_dir, registered_datasets(), ["patients", "admissions"], f"clinlake {__version__}")
+    return source_key(spark, source_dir, registered_datasets(), ["patients", "admissions"], f"clinlake {code_digest()}")
 
 
 def run_training(spark: SparkSession, source_dir: str) -> dict:

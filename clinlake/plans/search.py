@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clinlake import __version__
+from clinlake import code_digest
 from clinlake.operators import clean, retrieval as r
 from clinlake.plans.cleaning import CLEAN_CTES, raw_admissions
 from clinlake.plans.cohort import patient_360_table
@@ -63,7 +63,7 @@ def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: D
 
 def raw_key(spark: SparkSession, source_dir: str) -> str:
     """Registry key of indexes built from these raw admissions with this code."""
-    return source_key(spark, source_dir, registered_datasets(), ["admissions"], f"clinlake {__version__} lexical")
+    return source_key(spark, source_dir, registered_datasets(), ["admissions"], f"clinlake {code_digest()} lexical")
 
 
 def _registry(spark: SparkSession, key: str) -> str:
