@@ -9,11 +9,11 @@ gets the same pseudonym in every document. Everything is a SQL expression.
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.expressions import let
 from clinlake.llm.tables import read_table
 
 #: The session setting that holds the key. Without it every call draws a new one.
@@ -36,11 +36,6 @@ HINT = r"[@=:\d]|AKIA|ASIA|ghp_|sk-"
 CALENDAR_START, CALENDAR_DAYS = "1800-01-01", (189, 773)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` uses it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
 def permuted(left: Column, right: Column, sizes: tuple[Column | int, Column | int], kind: Column | str, key: str) -> Column:
     """The pair (left, right), with 0 <= left, right < sizes, permuted by a Feistel network.
 

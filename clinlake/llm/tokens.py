@@ -1,8 +1,8 @@
 """Tokenizing many texts with the tokenizers library.
 
-Both supported kinds of tokenizer never join characters across the start of
-white space. So texts are cut there, and each distinct piece goes through the
-library once; the ids are then laid out with NumPy.
+The supported tokenizers never join characters across the start of white space
+or the end of a run of letters. So texts are cut there, and each distinct piece
+goes through the library once; the ids are then laid out with NumPy.
 """
 
 from __future__ import annotations
@@ -20,6 +20,9 @@ REMEMBERED = 600_000
 ENCODED_CHARS = 16_000_000
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
+_LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
+_NO_LETTER = np.arange(256) < 128
+_NO_LETTER &= ~_LETTER
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,6 +66,7 @@ class TextEncoder:
         odd = np.flatnonzero((data == 0xC2) | (data == 0xE1) | (data == 0xE2) | (data == 0xE3))
         if len(odd):  # a blank of more than one byte may stand before another
             begins[np.minimum(odd + 2, len(data))] = begins[np.minimum(odd + 3, len(data))] = False
+        begins[1:-1] |= _LETTER[data[:-1]] & _NO_LETTER[data[1:]]
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]]).dictionary_encode()
