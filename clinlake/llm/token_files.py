@@ -36,11 +36,12 @@ _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 
 def encode_ids(ids: np.ndarray) -> tuple[bytes, bytes, bytes]:
     """(ranking, control bytes, data bytes) of unsigned 32-bit ids; ranking lists the ids by falling frequency."""
-    distinct, place, times = np.unique(ids, return_inverse=True, return_counts=True)
-    order = np.argsort(-times, kind="stable")
-    rank = np.empty(len(order), np.uint32)
+    seen = pa.array(ids).dictionary_encode()
+    place, distinct = seen.indices.to_numpy(), seen.dictionary.to_numpy()
+    order = np.argsort(-np.bincount(place), kind="stable")
+    rank = np.empty(len(order), "<u4")
     rank[order] = np.arange(len(order))
-    values = rank[place].astype("<u4")
+    values = rank[place]
     extra = (values > 0xFF).astype(np.uint8) + (values > 0xFFFF) + (values > 0xFFFFFF)
     codes = np.zeros(-(-len(values) // 4) * 4, np.uint8)
     codes[: len(values)] = extra
@@ -53,8 +54,8 @@ def decode_ids(ranking: bytes, control: bytes, data: bytes, count: int) -> np.nd
     """The ``count`` ids that encode_ids was given."""
     sizes = SIZES[np.frombuffer(control, np.uint8)].reshape(-1)[:count]
     starts = np.cumsum(sizes) - sizes
-    padded = np.frombuffer(data + b"\0\0\0", np.uint8)
-    values = padded[starts[:, None] + np.arange(4)].view("<u4").reshape(-1) & _MASKS[sizes]
+    from_each_byte = np.ndarray(len(data), "<u4", data + b"\0\0\0", strides=1)
+    values = from_each_byte[starts] & _MASKS[sizes]
     return np.frombuffer(ranking, "<u4")[values]
 
 
@@ -73,7 +74,7 @@ def _blocks(batches: Iterator[pa.RecordBatch], definition: str, end_id: int, blo
 
     for batch in batches:
         texts = batch.column(1).to_pylist()
-        for i, j in text_slices(texts, ENCODED_CHARS // 4):
+        for i, j in text_slices(texts, ENCODED_CHARS):
             found, bounds = text_encoder(definition).encode(texts[i:j])
             ids.append(np.insert(found, bounds[1:], end_id).astype(np.uint32))
             lengths += (np.diff(bounds) + 1).tolist()

@@ -9,15 +9,16 @@ from __future__ import annotations
 
 import os
 from functools import lru_cache
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Pieces remembered by one worker; the memory is emptied when it is full.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 #: Characters that are encoded at a time.
-ENCODED_CHARS = 16_000_000
+ENCODED_CHARS = 8_000_000
 _BLANK = np.zeros(256, bool)
 _BLANK[[9, 10, 11, 12, 13, 32]] = True
 _LETTER = np.array([chr(i).isalpha() and i < 128 for i in range(256)])
@@ -38,20 +39,20 @@ class TextEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, bytes] = {}
+        self.known: dict[str, bytes] = {}
 
-    def _pieces(self, pieces: list[bytes]) -> list[bytes]:
+    def _pieces(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as little-endian 32-bit integers."""
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        found = [self.known.get(x) for x in pieces]
-        new = [i for i, ids in enumerate(found) if ids is None]
+        new = [x for x in pieces if x not in self.known]
         for k in range(0, len(new), 10_000):
             part = new[k : k + 10_000]
-            encoded = self.tokenizer.encode_batch_fast([pieces[i].decode() for i in part], add_special_tokens=False)
-            for i, e in zip(part, encoded):
-                found[i] = self.known[pieces[i]] = np.array(e.ids, "<u4").tobytes()
-        return found
+            ids = [e.ids for e in self.tokenizer.encode_batch_fast(part, add_special_tokens=False)]
+            ends = [0, *accumulate(map(len, ids))]
+            flat = np.fromiter(chain.from_iterable(ids), "<u4", ends[-1]).tobytes()
+            self.known.update((x, flat[4 * i : 4 * j]) for x, i, j in zip(part, ends, ends[1:]))
+        return [self.known[x] for x in pieces]
 
     def encode(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts, one text after another, and where each text's begin (and the last end)."""
@@ -69,7 +70,7 @@ class TextEncoder:
         begins[1:-1] |= _LETTER[data[:-1]] & _NO_LETTER[data[1:]]
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
-        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]]).dictionary_encode()
+        pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]]).dictionary_encode()
         ids = self._pieces(pieces.dictionary.to_pylist())
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         index = pieces.indices.to_numpy()
