@@ -47,7 +47,7 @@ def check(spark, docs):
 
 
 def test_pieces_of_odd_texts(spark):
-    texts = [None, "", " ", "  a  b\n c ", "\t x\n\n\n", "ﬁ Ａ 日本語 \U0001f600", "hello   ", "x" * 50, "1234567.89 €", "naïve café's", "hello   "]
+    texts = [None, "", " ", "  a  b\n c ", "\t x\n\n\n", "ﬁ Ａ 日本語 \U0001f600", "hello   ", "x" * 50, "long" * 40 + " " * 70 + "ab\n" + "Ω" * 80, "1234567.89 €", "naïve café's", "hello   "]
     check(spark, spark.createDataFrame([(i, t, 1) for i, t in enumerate(texts)], "doc_id long, text string, ids int"))
     check(spark, spark.createDataFrame([], "doc_id long, text string"))
 
