@@ -21,12 +21,7 @@ ADMISSION_TIME_COLUMNS = ("admittime", "dischtime", "deathtime", "edregtime", "e
 def parse_local_datetime(col: Column | str) -> Column:
     """Text to ``timestamp_ntz``; NULL for anything not a valid date-time."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(
-        c.rlike(LOCAL_DATETIME_PATTERN),
-        F.try_to_timestamp(F.regexp_replace(c, "T", " "), F.lit("yyyy-MM-dd HH:mm:ss")).cast(
-            "timestamp_ntz"
-        ),
-    )
+    return F.when(c.rlike(LOCAL_DATETIME_PATTERN), F.regexp_replace(c, "T", " ").try_cast("timestamp_ntz"))
 
 
 def calendar_days(start: Column, end: Column) -> Column:

@@ -2,7 +2,7 @@
 
 Each raw row lands in exactly one of Silver or quarantine. Rows are
 validated first; among valid rows sharing a key, the one ingested latest
-wins, and within one ingest the last in source order (file name, then row
+wins, and within one ingest the last in source order (file path, then row
 position). Invalid rows are quarantined with ``INVALID_*``; valid losers with
 ``DUPLICATE_*``.
 
@@ -45,7 +45,8 @@ DUPLICATE_PATIENT = "DUPLICATE_SUBJECT_ID"
 INVALID_ADMISSION = "INVALID_ADMISSION_DOMAIN"
 DUPLICATE_ADMISSION = "DUPLICATE_HADM_ID"
 
-_ROW_ID = ("_source_file", "_source_seq")
+# The full path: files in different folders may share a base name.
+_ROW_ID = ("_source_path", "_source_seq")
 
 
 def _null_safe_true(cond: Column) -> Column:
@@ -96,13 +97,13 @@ def mark_admissions(raw: DataFrame) -> DataFrame:
 def _order_struct(df: DataFrame) -> Column:
     """Latest ingest first, then last in source order."""
     ingested = F.col("_ingested_at") if "_ingested_at" in df.columns else F.lit(None).cast("timestamp")
-    return F.struct(ingested.alias("i"), F.col("_source_file").alias("f"), F.col("_source_seq").alias("s"))
+    return F.struct(ingested.alias("i"), F.col("_source_path").alias("f"), F.col("_source_seq").alias("s"))
 
 
 def latest_per_key(valid: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
     """One row per key: the latest valid row, plus how many valid rows shared it.
 
-    Output: the ``columns``, the winner's ``_source_file`` and ``_source_seq``
+    Output: the ``columns``, the winner's ``_source_path`` and ``_source_seq``
     and ``copies``. A ``max_by`` aggregate (partial before the shuffle), so hot
     keys do not concentrate rows in one task.
     """
@@ -158,10 +159,14 @@ def clean_patients(raw: DataFrame, columns: tuple[str, ...] = PATIENT_COLUMNS) -
 
 
 def clean_admissions(raw: DataFrame, columns: tuple[str, ...] = ADMISSION_COLUMNS) -> tuple[DataFrame, DataFrame]:
-    """Raw (or Bronze) admissions to (Silver admissions, admission quarantine); ``columns`` as for patients."""
-    return split_clean(
-        mark_admissions(raw), "hadm_id", _kept(columns, "hadm_id", ADMISSION_COLUMNS), DUPLICATE_ADMISSION
-    )
+    """Raw (or Bronze) admissions to (Silver admissions, admission quarantine); ``columns`` as for patients.
+
+    Quarantine holds the times as the source wrote them, so the text behind a rejection can be read.
+    """
+    texts = {f"_text_{c}": F.col(c) for c in ADMISSION_TIME_COLUMNS}
+    marked = mark_admissions(raw.withColumns(texts))
+    silver, quarantine = split_clean(marked, "hadm_id", _kept(columns, "hadm_id", ADMISSION_COLUMNS), DUPLICATE_ADMISSION)
+    return silver, quarantine.withColumns({c: F.col(f"_text_{c}") for c in ADMISSION_TIME_COLUMNS}).drop(*texts)
 
 
 def admission_duplicates(raw: DataFrame) -> DataFrame:

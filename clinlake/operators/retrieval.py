@@ -34,7 +34,6 @@ CANDIDATE_FACTOR = 10
 MAX_DEPTH = MAX_LIMIT * CANDIDATE_FACTOR
 QUERY_BROADCAST_ROWS = 2_000_000
 VOCABULARY_BROADCAST_ROWS = 1_000_000
-TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Silver admission columns a document is rendered from.
 DOCUMENT_INPUT_COLUMNS = (
     "subject_id",
@@ -57,8 +56,8 @@ def admission_documents(silver_admissions: DataFrame, template: str = DOCUMENT_T
         "discharge_location": none_text(F.col("discharge_location")),
         "insurance": none_text(F.col("insurance")),
         "race": none_text(F.col("race")),
-        "admittime": none_text(F.date_format("admittime", TIME_FORMAT)),
-        "dischtime": none_text(F.date_format("dischtime", TIME_FORMAT)),
+        "admittime": none_text(F.col("admittime").cast("string")),
+        "dischtime": none_text(F.col("dischtime").cast("string")),
     }
     order = []
     fmt = template

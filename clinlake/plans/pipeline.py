@@ -34,7 +34,7 @@ from clinlake.sources.registry import DatasetSpec, registered_datasets, source_p
 from clinlake.plans.cleaning import CLEAN_CTES
 from clinlake.sources.scan import POSITION_COLUMNS, scan_dataset, scan_inferred, source_columns, scan_typed
 
-LINEAGE_COLUMNS = ("_ingested_at", "_source_file", "_source_sha256", "_pipeline_run_id", "_source_seq")
+LINEAGE_COLUMNS = ("_ingested_at", "_source_file", "_source_sha256", "_pipeline_run_id", "_source_path", "_source_seq")
 _BROADCAST_FILE_LIMIT = 50_000
 
 INGEST_RESULT_SCHEMA = T.StructType(
@@ -100,9 +100,9 @@ def ingest_dataset(
         counted = bronze.observe(obs, F.count(F.lit(1)).alias("rows"))
         write_layer(counted, data_root, spec.bronze, spec.partition_columns)
         rows = int(obs.get["rows"])
-    except Exception:
-        ledger.finish(run_id, name, started, "FAILED", 0)
-        raise
+    except Exception as error:  # one dataset's failure leaves the others' results standing
+        ledger.finish(run_id, name, started, "FAILED", 0, metadata={"error": str(error)[:2000]})
+        return spec.name, "FAILED", [], 0
     ledger.finish(run_id, name, started, "SUCCESS", rows)
     return spec.name, "SUCCESS", [], rows
 
@@ -148,6 +148,17 @@ def ingest_registered(
     return spark.createDataFrame(results, INGEST_RESULT_SCHEMA), run_id
 
 
+def failed_datasets(results: DataFrame) -> list[str]:
+    """Names of the datasets whose ingest failed; ``results`` has one row per dataset."""
+    return sorted(r["dataset"] for r in results.where("status != 'SUCCESS'").collect())
+
+
+def _require_ingested(results: DataFrame) -> None:
+    failed = failed_datasets(results)
+    if failed:
+        raise RuntimeError(f"ingest failed for {', '.join(failed)}; the run ledger has the reasons")
+
+
 def bronze_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ingest all six registered datasets into Bronze; one result row per dataset."""
     results, _ = ingest_registered(spark, source_dir, run_folder(spark, "bronze_ingest"))
@@ -175,7 +186,8 @@ def key_quality_run(
     written.
     """
     registry = registered_datasets()
-    _, run_id = ingest_registered(spark, source_dir, data_root)
+    ingested, run_id = ingest_registered(spark, source_dir, data_root)
+    _require_ingested(ingested)
     executed_at = utc_now()
     parts = [
         quality.key_rule_results(df, name, registry[name].keys, run_id, executed_at)
@@ -237,8 +249,14 @@ def _source_bytes(spark: SparkSession, source_dir: str, spec: DatasetSpec) -> in
 def dataset_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze profile of each registered dataset: rows, columns, duplicates, bytes."""
     data_root = run_folder(spark, "dataset_profile")
+    ingested, _ = ingest_registered(spark, source_dir, data_root)
+    _require_ingested(ingested)
+    return bronze_profiles(spark, source_dir, data_root)
+
+
+def bronze_profiles(spark: SparkSession, source_dir: str, data_root: str) -> DataFrame:
+    """Profiles of the Bronze tables under ``data_root``."""
     registry = registered_datasets()
-    ingest_registered(spark, source_dir, data_root)
     parts = [
         quality.profile(df, name, "bronze", registry[name].keys, _source_bytes(spark, source_dir, registry[name]))
         for name, df in _bronze_tables(spark, data_root, registry).items()
@@ -280,12 +298,12 @@ def csv_scan_typed(spark: SparkSession, source_dir: str) -> DataFrame:
     """Admissions read with their fixed schema, columns bound by name.
 
     The patients source is read the same way, so a malformed source of
-    either fails the job.
+    either fails the job. Hashing every value makes the scan parse them all.
     """
     registry = registered_datasets()
-    for name in ("patients", "admissions"):
-        spec = registry[name]
-        scan_typed(spark, source_path(source_dir, spec), spec.fixed_schema, spec.source_format)
+    spec = registry["patients"]
+    patients = scan_typed(spark, source_path(source_dir, spec), spec.fixed_schema, spec.source_format)
+    patients.agg(F.max(F.xxhash64(*spec.fixed_schema.fieldNames()))).collect()
     spec = registry["admissions"]
     typed = scan_typed(spark, source_path(source_dir, spec), spec.fixed_schema, spec.source_format)
     return typed.drop(*POSITION_COLUMNS)
@@ -356,7 +374,7 @@ def audit_json(spark: SparkSession, source_dir: str) -> DataFrame:
         "started_at": started,
         "completed_at": utc_now(),
         "duration_seconds": time.monotonic() - t0,
-        "profiles": [],
+        "profiles": [r.asDict() for r in bronze_profiles(spark, source_dir, data_root).collect()],
     }
     write_run_report(spark, report, f"{data_root}/audit")
     return read_quality_results(spark, f"{data_root}/audit", run_id)
@@ -367,18 +385,47 @@ def audit_json(spark: SparkSession, source_dir: str) -> DataFrame:
 MEDALLION_PROFILE_SCHEMA = T.StructType(list(quality.PROFILE_SCHEMA.fields) + [T.StructField("status", T.StringType())])
 
 
-def run_medallion(spark: SparkSession, source_dir: str, data_root: str) -> dict:
+def run_medallion(
+    spark: SparkSession, source_dir: str, data_root: str, registry: dict[str, DatasetSpec] | None = None
+) -> dict:
     """Raw patients and admissions to Bronze, Silver, quarantine and Gold.
 
     Writes every table under ``data_root`` (replacing earlier contents), runs
     NOT_NULL and UNIQUE on both Silver keys, profiles the six tables and
     writes the run report as JSON. Returns the report as a dict.
+
+    If a dataset cannot be ingested the run stops: Silver and Gold stay as they
+    were and the report says FAILED. An error in a later step is reported the
+    same way and raised.
     """
-    registry = registered_datasets()
-    started = utc_now()
-    t0 = time.monotonic()
-    status = "SUCCESS"
-    _, run_id = ingest_registered(spark, source_dir, data_root, ["patients", "admissions"], registry)
+    registry = registry or registered_datasets()
+    started, t0 = utc_now(), time.monotonic()
+
+    def report(status: str, profiles: list[dict]) -> dict:
+        written = {
+            "run_id": run_id,
+            "status": status,
+            "started_at": started,
+            "completed_at": utc_now(),
+            "duration_seconds": time.monotonic() - t0,
+            "profiles": profiles,
+        }
+        write_run_report(spark, written, f"{data_root}/audit")
+        return written
+
+    ingested, run_id = ingest_registered(spark, source_dir, data_root, ["patients", "admissions"], registry)
+    if failed_datasets(ingested):
+        return report("FAILED", [])
+    try:
+        profiles = _build_layers(spark, source_dir, data_root, registry, run_id)
+    except Exception:
+        report("FAILED", [])
+        raise
+    return report("SUCCESS", profiles)
+
+
+def _build_layers(spark: SparkSession, source_dir: str, data_root: str, registry: dict[str, DatasetSpec], run_id: str) -> list[dict]:
+    """Silver, quarantine, Gold and quality results from ingested Bronze; returns the tables' profiles."""
     bronze_p = read_layer(spark, f"{data_root}/{registry['patients'].bronze}")
     bronze_a = read_layer(spark, f"{data_root}/{registry['admissions'].bronze}")
     sp, qp = clean.clean_patients(bronze_p)
@@ -419,24 +466,18 @@ def run_medallion(spark: SparkSession, source_dir: str, data_root: str) -> dict:
             lambda: [r.asDict() for r in profiles.collect()],
         ]
     )
-    report = {
-        "run_id": run_id,
-        "status": status,
-        "started_at": started,
-        "completed_at": utc_now(),
-        "duration_seconds": time.monotonic() - t0,
-        "profiles": profile_rows,
-    }
-    write_run_report(spark, report, f"{data_root}/audit")
-    return report
+    return profile_rows
 
 
 def medallion_run(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run the medallion pipeline; one profile row per (dataset, layer) with the run status."""
+    """Run the medallion pipeline; one profile row per (dataset, layer) with the run status.
+
+    A failed run has one row, with nothing but its status.
+    """
     data_root = run_folder(spark, "medallion_run")
     run_medallion(spark, source_dir, data_root)
     reports = read_run_reports(spark, f"{data_root}/audit")
-    return reports.select("status", F.explode("profiles").alias("p")).select(
+    return reports.select("status", F.explode_outer("profiles").alias("p")).select(
         "p.dataset", "p.layer", "p.rows", "p.columns", "p.duplicate_rows", "p.source_bytes", "status"
     )
 

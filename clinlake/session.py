@@ -2,7 +2,7 @@
 
 Jobs never pick a machine-local folder on their own. Written tables and
 checkpoints go under the shared folder the cluster names in
-``spark.checkpoint.dir``; only when that setting is absent (a laptop, a test)
+``spark.checkpoint.dir``; only when that setting is absent and Spark runs on one machine
 does :func:`shared_root` create a private folder and register it.
 """
 
@@ -26,6 +26,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"set {_CHECKPOINT_KEY} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="clinlake-")
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

@@ -1,8 +1,8 @@
 """Source scans: typed, inferred, and with a stable source position.
 
-Every raw row gets ``_source_file`` (the base name of its file) and
-``_source_seq`` (its row position inside that file) at the scan, before any
-shuffle. Together they define source order - file, then position - which the
+Every raw row gets ``_source_path`` (its file), ``_source_file`` (the base
+name) and ``_source_seq`` (its row position inside that file) at the scan,
+before any shuffle. Path and position define source order, which the
 cleaning jobs use to pick the latest of repeated rows. Parquet exposes the
 position as ``_metadata.row_index``; the CSV reader has none, so CSV sources
 are positioned by a monotonically increasing id over the file's splits, which
