@@ -29,8 +29,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) ->
     found = predict_languages(docs.select(others.alias("doc_id"), "text"), train_word_tagger(docs), keep_text=True)
     words = F.aggregate("runs", F.lit(0), lambda n, run: n + run.words)
     kept = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= 0.5) | (words < SHORT)))
-    kept = kept.select("doc_id.*", "text", "lang_pred")
-    return kept.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*(f"`{c}`" for c in docs.columns))
+    row = F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred"))
+    kept = kept.select(row.alias("row"), "text")
+    return kept.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
