@@ -51,7 +51,7 @@ def test_ids_with_many_ranks_round_trip():
 
 @pytest.mark.parametrize("block_ids", [10, 10**6])
 def test_token_files(spark, tmp_path, block_ids):
-    docs = spark.createDataFrame(ROWS, "doc_id long, text string").withColumnRenamed("text", "text").repartition(3)
+    docs = spark.createDataFrame(ROWS, "doc_id long, text string").repartition(3)
     write_token_files(docs, str(tmp_path / "ids"), tokenizer_file("byte_bpe_50k.json"), block_ids=block_ids)
     got = sorted(tuple(r) for r in read_token_documents(spark, str(tmp_path / "ids")).collect())
     start, expected, encode = 0, [], plain("byte_bpe_50k.json")
