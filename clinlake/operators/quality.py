@@ -42,15 +42,27 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
+def _any_null(keys: Sequence[str]) -> Column:
+    any_null = F.lit(False)
+    for k in keys:
+        any_null = any_null | F.col(k).isNull()
+    return any_null
+
+
+def null_key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row: ``rows`` and ``null_key_rows`` of ``df``, without a shuffle of the keys."""
+    return df.agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(_any_null(keys)).alias("null_key_rows"),
+    )
+
+
 def key_counts(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row: ``rows``, ``distinct_keys`` and ``null_key_rows`` of ``df``.
 
     ``distinct_keys`` counts key tuples with NULL parts equal to each other.
     """
-    any_null = F.lit(False)
-    for k in keys:
-        any_null = any_null | F.col(k).isNull()
-    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", any_null)
+    per_key = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")).withColumn("has_null", _any_null(keys))
     return per_key.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
         F.count(F.lit(1)).cast("bigint").alias("distinct_keys"),
@@ -82,7 +94,7 @@ def key_rule_results(
     rules: Sequence[str] = ("NOT_NULL", "UNIQUE"),
 ) -> DataFrame:
     """NOT_NULL and UNIQUE results for one table, from a single aggregation."""
-    counts = key_counts(df, keys)
+    counts = key_counts(df, keys) if "UNIQUE" in rules else null_key_counts(df, keys)
     key_list = ",".join(keys)
     parts = []
     if "NOT_NULL" in rules:
