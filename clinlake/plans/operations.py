@@ -8,6 +8,7 @@ length) and puts them side by side.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -96,7 +97,9 @@ def _latest(spark: SparkSession, path: str, schema: T.StructType, prefix: str =
     """One row: the latest completed run of a history (NULLs when the history is empty)."""
     try:
         runs = spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         runs = spark.createDataFrame([], schema)
     cols = [c for c in schema.fieldNames() if c != "completed_at"]
     latest = runs.agg(F.max_by(F.struct(*cols), F.col("completed_at")).alias("s"))

@@ -182,6 +182,11 @@ def test_split_summary_and_model_select(spark, odd_dir):
     assert chosen[0].c == min(r.c for r in select if r.validation_average_precision == best)
 
 
+def test_summary_without_any_run_is_one_empty_row(spark, tmp_path):
+    (row,) = operations.summarize(spark, str(tmp_path / "history")).collect()
+    assert set(row) == {None}
+
+
 def test_operations_summary_is_one_consistent_row(spark, sf_small):
     rows = operations.operations_summary(spark, sf_small).collect()
     assert len(rows) == 1
