@@ -3,6 +3,7 @@
 import pytest
 from sentencepiece import SentencePieceProcessor
 
+from clinlake.llm import pieces
 from clinlake.llm.license_texts import LICENSES
 from clinlake.llm.licenses import find_licenses
 from clinlake.llm.pieces import decode_pieces, encode_pieces, model_file
@@ -54,3 +55,11 @@ def test_pieces_of_odd_texts(spark):
 
 def test_pieces_of_documents_table(spark, sf_small):
     check(spark, read_table(spark, sf_small, "documents"))
+
+
+def test_pieces_of_many_slices(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(pieces, "SLICE_CHARS", 50_000)
+    monkeypatch.setattr(pieces, "CUT_CHARS", 7_000)
+    docs = read_table(spark, sf_small, "documents")
+    assert pieces.slice_texts(docs, model_file()).count() > 1
+    check(spark, docs)
