@@ -27,8 +27,13 @@ IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\
 PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
 SOCIAL_NUMBER = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
-CARD = r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])"
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, IP_ADDRESS, SOCIAL_NUMBER, PHONE, DATE, CARD))
+#: Digits that may hold card numbers, and those of n digits in them, which may overlap.
+DIGIT_RUN = r"(?<![\w.-])\d(?:[ -]?\d){12,}+"
+CARD_IN_RUN = r"(?<![\w.-])(?=(\d(?:[ -]?\d){%d})(?![\w-]))"
+#: Around a card number; its last digits are not the beginning of an IP address or a date.
+CARD_START, CARD_END = r"(?<![\w.-])", r"(?![\w-])(?!(?<=[ -]\d{1,3})(?:(?:\.\d{1,3}){3}|[./]\d{1,2}[./]\d{4}))"
+#: What is found by its form alone.
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, IP_ADDRESS, SOCIAL_NUMBER, PHONE, DATE))
 #: Every match holds one of these, or begins an access key.
 HINT = r"[@=:\d]|AKIA|ASIA|ghp_|sk-"
 
@@ -99,11 +104,32 @@ def _card(value: Column, key: str) -> Column:
 
     def moved(digits: Column) -> Column:
         body = let(F.substr(digits, F.lit(1), F.length(digits) - 1), lambda d: permuted_digits(d, "card", key))
-        return F.when(luhn_sum(digits) % 10 == 0, let(let(body, checked), lambda d: with_digits(value, d))).otherwise(value)
+        return let(let(body, checked), lambda d: with_digits(value, d))
 
     return let(_digits(value), moved)
 
 
+def card_numbers(text: Column) -> Column:
+    """The valid card numbers among the digits of ``text``, the longest first.
+
+    A number may stand next to others, so every part of a run of digits that
+    begins and ends at a separator is tried.
+    """
+    runs = F.array_join(F.regexp_extract_all(text, F.lit(DIGIT_RUN), F.lit(0)), "\n")
+    tried = let(runs, lambda r: F.concat(*(F.regexp_extract_all(r, F.lit(CARD_IN_RUN % (n - 1)), F.lit(1)) for n in range(19, 12, -1))))
+    valid = F.filter(F.array_distinct(tried), lambda v: (v != "") & (let(_digits(v), luhn_sum) % 10 == 0))
+    return F.when(text.rlike(DIGIT_RUN), valid).otherwise(F.array().cast("array<string>"))
+
+
+def personal_data(text: Column) -> Column:
+    """A pattern of all personal data and secrets in ``text``."""
+    def with_cards(cards: Column) -> Column:
+        some = F.concat(F.lit(f"{ANY}|{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
+        return F.when(F.size(cards) > 0, some).otherwise(ANY)
+
+    return let(card_numbers(text), with_cards)
+
+
 def _date(value: Column, key: str) -> Column:
     day, (a, b) = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(CALENDAR_START)), CALENDAR_DAYS
     pair = permuted(F.floor(day / b), day % b, CALENDAR_DAYS, "date", key)
@@ -153,7 +179,7 @@ def _secret(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value matched by ANY; a value that isn't valid stays."""
+    """The pseudonym of a value matched by personal_data; a date that isn't valid stays."""
     def is_all(pattern: str) -> Column:
         return value.rlike(f"^(?:{pattern})$")
 
@@ -182,11 +208,13 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     as they are, and so do all other columns, whatever their names.
     """
     text = F.col(f"`{column}`")
-    found = F.regexp_extract_all(text, F.lit(ANY), F.lit(0))
-    between = F.split(text, ANY, -1)
-    changed = F.array_append(F.transform(found, lambda v: pseudonym(v, key)), F.lit(""))
-    joined = F.array_join(F.zip_with(between, changed, lambda a, b: F.concat(a, b)), "")
-    return docs.withColumn(column, F.when(text.rlike(HINT), joined).otherwise(text))
+
+    def replaced(pattern: Column) -> Column:
+        found = F.regexp_extract_all(text, pattern, F.lit(0))
+        changed = F.array_append(F.transform(found, lambda v: pseudonym(v, key)), F.lit(""))
+        return F.array_join(F.zip_with(F.split(text, pattern, -1), changed, lambda a, b: F.concat(a, b)), "")
+
+    return docs.withColumn(column, F.when(text.rlike(HINT), let(personal_data(text), replaced)).otherwise(text))
 
 
 def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
