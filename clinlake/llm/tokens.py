@@ -1,13 +1,15 @@
 """Tokenizing many texts with the tokenizers library.
 
 The supported tokenizers never join characters across the start of white space
-or the end of a run of letters. So texts are cut there, and each distinct piece
-goes through the library once; the ids are then laid out with NumPy.
+or the end of a run of letters. So texts are cut there, but not inside an added
+token such as <|endoftext|>, and each distinct piece goes through the library
+once; the ids are then laid out with NumPy.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -33,12 +35,13 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 
 class TextEncoder:
-    """Encodes texts as the tokenizer would one by one, without special tokens."""
+    """Encodes texts as the tokenizer would one by one, adding no special tokens."""
 
     def __init__(self, definition: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        added = sorted((t.content for t in self.tokenizer.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.added = re.compile(b"|".join(re.escape(t.encode()) for t in added) or b"(?!)", re.IGNORECASE)
         self.known: dict[str, bytes] = {}
 
     def _pieces(self, pieces: list[str]) -> list[bytes]:
@@ -68,6 +71,8 @@ class TextEncoder:
         if len(odd):  # a blank of more than one byte may stand before another
             begins[np.minimum(odd + 2, len(data))] = begins[np.minimum(odd + 3, len(data))] = False
         begins[1:-1] |= _LETTER[data[:-1]] & _NO_LETTER[data[1:]]
+        for token in self.added.finditer(data):
+            begins[token.start() + 1 : token.end()] = False
         begins[offsets] = True
         cuts = np.flatnonzero(begins)
         pieces = pa.Array.from_buffers(pa.large_string(), len(cuts) - 1, [None, pa.py_buffer(cuts), texts.buffers()[2]]).dictionary_encode()

@@ -20,14 +20,13 @@ ROWS = [(3, None), (1, ""), (2, " \n\t "), (5, "It's 12.5% — don’t! <|endoft
 
 def plain(name):
     tokenizer = Tokenizer.from_str(tokenizer_file(name))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoder_equals_library(name):
     encoder, expected = TextEncoder(tokenizer_file(name)), plain(name)
-    pieces = st.sampled_from([" ", "  ", "\n", "\t", " ", " ", "\u0085", "　", "'s", "’", "The", "café", "é", "1", "42", "...", "—", "\x1c", "ß", "日本", "<|endoftext|>"])
+    pieces = st.sampled_from([" ", "  ", "\n", "\t", " ", " ", "\u0085", "　", "'s", "’", "The", "café", "é", "1", "42", "...", "—", "\x1c", "ß", "日本", "<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endoftext"])
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.one_of(st.text(max_size=12), st.lists(pieces, max_size=12).map("".join)), max_size=5))
@@ -38,6 +37,12 @@ def test_encoder_equals_library(name):
     check()
 
 
+@pytest.mark.parametrize("name, end", [("byte_bpe_50k.json", 50256), ("word_bpe_49k.json", 49407)])
+def test_special_token_in_a_text_is_one_id(name, end):
+    ids, _ = TextEncoder(tokenizer_file(name)).encode(["one<|endoftext|>two <|endoftext|>"])
+    assert ids.tolist().count(end) == 2
+
+
 @settings(deadline=None)
 @given(st.lists(st.one_of(st.integers(0, 300), st.integers(0, 2**32 - 1)), min_size=1, max_size=400))
 def test_ids_round_trip(ids):
