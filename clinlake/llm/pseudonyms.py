@@ -24,16 +24,36 @@ EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N
 SECRET = r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?)[A-Za-z0-9+/_=-]{8,}+"
 ACCESS_KEY = r"\b(?:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9]{16,}+"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
-PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}(?!\d)"
+PHONE = r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"
 SOCIAL_NUMBER = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
+#: Day or month first, or the year first without hyphens.
+WRITTEN_DATE = r"(?<![\w./])(?:\d{4}(?<a>[./])\d{1,2}\k<a>\d{1,2}|\d{1,2}(?<b>[./])\d{1,2}\k<b>\d{4}|(?<!-)\d{1,2}-\d{1,2}-\d{4}(?!-))(?!\w|[./]\d)"
+# A phone number goes on over a blank unless an address or a date begins there; when it is long enough, unless another number does.
+_OTHER = r"\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)|\d{1,2}[./-]\d{1,2}[./-]\d{4}|\d{4}[./-]\d{1,2}[./-]\d{1,2}(?!\d)"
+_NUMBER = r"0[1-9](?:[ .-]?\d\d){4}|0\d{2,4}[ /-]\d{3}|\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}|\d{4}[ -]\d{4}[ -]\d{4}"
+_GAP, _LATE_GAP = (rf"(?:[./-]|[ ./()-]{{1,4}}+(?!{other}))?" for other in (_OTHER, f"{_OTHER}|{_NUMBER}"))
+#: With a country code, or with the 0 before an area; and Spanish numbers, which have neither.
+WORLD_PHONE = (
+    rf"(?<![\w+.-])(?:(?:\+|00)[1-9](?:{_GAP}\d){{7,9}}(?:{_LATE_GAP}\d){{0,5}}|\(?0[1-9](?:{_GAP}\d){{7,8}}(?:{_LATE_GAP}\d){{0,2}}"
+    r"|(?:[6-9]\d\d(?: \d\d){3}|9\d \d{3} \d\d \d\d|[67]\d\d(?:(?<c>[ -])\d{3})(?:\k<c>\d{3})(?!\k<c>\d{3}(?![\d.-]))))(?!\d)"
+)
+COUNTRY_CODE = r"(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
+#: Countries by the length of their account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+    30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN = "|".join(rf"(?:{'|'.join(c.split())})\d\d(?:[ -]?[A-Z0-9]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 #: Digits that may hold card numbers, and those of n digits in them, which may overlap.
 DIGIT_RUN = r"(?<![\w.-])\d(?:[ -]?\d){12,}+"
 CARD_IN_RUN = r"(?<![\w.-])(?=(\d(?:[ -]?\d){%d})(?![\w-]))"
-#: Around a card number; its last digits are not the beginning of an IP address or a date.
+#: Around a card or account number; its last digits are not the beginning of an IP address or a date.
 CARD_START, CARD_END = r"(?<![\w.-])", r"(?![\w-])(?!(?<=[ -]\d{1,3})(?:(?:\.\d{1,3}){3}|[./]\d{1,2}[./]\d{4}))"
 #: What is found by its form alone.
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, IP_ADDRESS, SOCIAL_NUMBER, PHONE, DATE))
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, IP_ADDRESS, SOCIAL_NUMBER, PHONE, DATE, WRITTEN_DATE, WORLD_PHONE))
 #: Every match holds one of these, or begins an access key.
 HINT = r"[@=:\d]|AKIA|ASIA|ghp_|sk-"
 
@@ -64,7 +84,7 @@ def permuted(left: Column, right: Column, sizes: tuple[Column | int, Column | in
 
 
 def permuted_digits(digits: Column, kind: str, key: str) -> Column:
-    """A string of 2 to 18 digits permuted among all strings of its length."""
+    """A string of 2 to 30 digits permuted among all strings of its length."""
     n = F.length(digits)
     half = F.floor(n / 2).cast("int")
     sizes = (F.pow(F.lit(10), half).cast("long"), F.pow(F.lit(10), n - half).cast("long"))
@@ -81,10 +101,10 @@ def luhn_sum(digits: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add)
 
 
-def with_digits(shape: Column, digits: Column) -> Column:
-    """``shape`` with its digits replaced by ``digits``, one after another."""
+def with_digits(shape: Column, digits: Column, last: str = "9") -> Column:
+    """``shape`` with its characters from 0 to ``last`` replaced by ``digits``, one after another."""
     def put(s: Column, c: Column) -> Column:
-        is_digit = c.between("0", "9")
+        is_digit = c.between("0", last)
         return F.struct(
             F.concat(s.text, F.when(is_digit, F.substr(digits, s.used + 1, F.lit(1))).otherwise(c)).alias("text"),
             (s.used + is_digit.cast("int")).alias("used"),
@@ -123,18 +143,112 @@ def card_numbers(text: Column) -> Column:
 
 def personal_data(text: Column) -> Column:
     """A pattern of all personal data and secrets in ``text``."""
-    def with_cards(cards: Column) -> Column:
-        some = F.concat(F.lit(f"{ANY}|{CARD_START}(?:"), F.array_join(cards, "|"), F.lit(f"){CARD_END}"))
-        return F.when(F.size(cards) > 0, some).otherwise(ANY)
+    def with_checked(checked: Column) -> Column:
+        some = F.concat(F.lit(f"{ANY}|{CARD_START}(?:"), F.array_join(checked, "|"), F.lit(f"){CARD_END}"))
+        return F.when(F.size(checked) > 0, some).otherwise(ANY)
 
-    return let(card_numbers(text), with_cards)
+    return let(F.concat(account_numbers(text), card_numbers(text)), with_checked)
+
+
+def _remainder(account: Column) -> Column:
+    """An account number modulo 97, its letters read as 10 to 35."""
+    def add(total: Column, c: Column) -> Column:
+        return F.when(c.between("0", "9"), total * 10 + F.ascii(c) - 48).otherwise(total * 100 + F.ascii(c) - 55) % 97
+
+    return F.aggregate(F.split(account, ""), F.lit(0), add)
+
+
+def _compact(account: Column) -> Column:
+    return F.regexp_replace(account, "[ -]", "")
+
+
+def account_numbers(text: Column) -> Column:
+    """The international account numbers in ``text`` whose check digits are right."""
+    def valid(account: Column) -> Column:
+        turned = let(_compact(account), lambda a: F.concat(F.substr(a, F.lit(5)), F.substring(a, 1, 4)))
+        return (F.length(_digits(account)) > 3) & (let(turned, _remainder) == 1)
+
+    return F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?<![\w.-])(?=({IBAN})(?![\w-]))"), F.lit(1))), valid)
+
+
+def _account(value: Column, key: str) -> Column:
+    """Permutes the digits, shifts the letters by a hash of the new digits and sets the check digits; the country stays."""
+    country = F.substring(value, 1, 2)
+
+    def moved(body: Column) -> Column:
+        def lettered(digits: Column) -> Column:
+            def shifted(shifts: Column) -> Column:
+                def shift(c: Column, i: Column) -> Column:
+                    by = F.conv(F.substr(shifts, 2 * i + 1, F.lit(2)), 16, 10).cast("int")
+                    return F.when(c.between("0", "9"), c).otherwise(F.char((F.ascii(c) - 65 + by) % 26 + 65))
+
+                return with_digits(F.array_join(F.transform(F.split(body, ""), shift), ""), digits)
+
+            return let(_hashed(digits, "account", key), shifted)
+
+        return let(let(_digits(body), lambda d: permuted_digits(d, "account", key)), lettered)
+
+    def written(body: Column) -> Column:
+        check = 98 - let(F.concat(body, country, F.lit("00")), _remainder)
+        return let(F.concat(country, F.lpad(check.cast("string"), 2, "0"), body), lambda a: with_digits(value, a, "Z"))
+
+    return let(let(F.substr(_compact(value), F.lit(5)), moved), written)
+
+
+def _moved_day(day: Column, key: str) -> Column:
+    """A day of the calendar, counted from its start, permuted."""
+    b = CALENDAR_DAYS[1]
+    return let(permuted(F.floor(day / b), day % b, CALENDAR_DAYS, "date", key), lambda p: p.left * b + p.right)
+
+
+def _in_calendar(day: Column) -> Column:
+    return day.between(0, CALENDAR_DAYS[0] * CALENDAR_DAYS[1] - 1)
+
+
+def _day_date(day: Column) -> Column:
+    return F.date_add(F.lit(CALENDAR_START), day.cast("int"))
 
 
 def _date(value: Column, key: str) -> Column:
-    day, (a, b) = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(CALENDAR_START)), CALENDAR_DAYS
-    pair = permuted(F.floor(day / b), day % b, CALENDAR_DAYS, "date", key)
-    moved = let(pair, lambda p: F.date_add(F.lit(CALENDAR_START), (p.left * b + p.right).cast("int")))
-    return F.when(day.between(0, a * b - 1), F.date_format(moved, "yyyy-MM-dd")).otherwise(value)
+    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(CALENDAR_START))
+    return F.when(_in_calendar(day), F.date_format(_day_date(_moved_day(day, key)), "yyyy-MM-dd")).otherwise(value)
+
+
+def _written_date(value: Column, key: str) -> Column:
+    """A date in another order, day first if it can be read so.
+
+    The day is permuted until it is after the 12th as before, or not: so the
+    result can be read in the same orders, and two dates never share one.
+    """
+    mark = F.regexp_extract(value, r"\D", 0)
+    short = value.rlike(r"(?<!\d)\d(?!\d)")
+
+    def read(p: Column) -> Column:
+        def day(*order: int) -> Column:
+            return F.datediff(F.try_to_date(F.concat_ws("-", *(p[i] for i in order)), "yyyy-M-d"), F.lit(CALENDAR_START))
+
+        year_first = F.length(p[0]) == 4
+        day_first = F.when(~year_first, day(2, 1, 0))
+        found = F.when(year_first, day(0, 1, 2)).otherwise(F.coalesce(day_first, day(2, 0, 1)))
+        return F.struct(found.cast("long").alias("day"), year_first.alias("year_first"), day_first.isNotNull().alias("day_first"))
+
+    def moved(r: Column) -> Column:
+        late = F.dayofmonth(_day_date(r.day)) > 12
+        walked = F.aggregate(
+            F.sequence(F.lit(0), F.lit(99)),
+            _moved_day(r.day, key),
+            lambda d, _: F.when(r.year_first | ((F.dayofmonth(_day_date(d)) > 12) == late), d).otherwise(_moved_day(d, key)),
+        )
+
+        def written(d: Column) -> Column:
+            year = F.lpad(F.year(d).cast("string"), 4, "0")
+            day, month = (F.when(short, x.cast("string")).otherwise(F.lpad(x.cast("string"), 2, "0")) for x in (F.dayofmonth(d), F.month(d)))
+            ordered = F.when(r.year_first, F.array(year, month, day)).when(r.day_first, F.array(day, month, year)).otherwise(F.array(month, day, year))
+            return F.regexp_replace(F.array_join(ordered, "-"), F.lit("-"), mark)
+
+        return F.when(_in_calendar(r.day), let(_day_date(walked), written)).otherwise(value)
+
+    return let(let(F.split(value, r"\D"), read), moved)
 
 
 def _social_number(value: Column, key: str) -> Column:
@@ -157,7 +271,16 @@ def _ip_address(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    country = F.regexp_extract(value, r"^\+\d{1,3}[ .-]?(?=[(\d])", 0)
+    return _local_number(value, F.regexp_extract(value, r"^\+\d{1,3}[ .-]?(?=(?:\D*\d){10}$)(?=[(\d])", 0), key)
+
+
+def _world_phone(value: Column, key: str) -> Column:
+    """Keeps the country code or the 0, and the digit after it, which tells the kind of number."""
+    return _local_number(value, F.regexp_extract(value, rf"^(?:(?:\+|00){COUNTRY_CODE}[ ./-]*(?:\(0\)[ ./-]*)?\(?|\(?0)?\d", 0), key)
+
+
+def _local_number(value: Column, country: Column, key: str) -> Column:
+    """A phone number with all digits permuted that follow ``country``, its beginning."""
     rest = F.substr(value, F.length(country) + 1)
     moved = let(_digits(rest), lambda d: permuted_digits(d, "phone", key))
     return F.concat(country, let(moved, lambda d: with_digits(rest, d)))
@@ -190,6 +313,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_all(SOCIAL_NUMBER), _social_number(value, key))
         .when(is_all(PHONE), _phone(value, key))
         .when(is_all(DATE), _date(value, key))
+        .when(is_all(WRITTEN_DATE), _written_date(value, key))
+        .when(is_all(WORLD_PHONE), _world_phone(value, key))
+        .when(value.rlike("^[A-Z]"), _account(value, key))
         .otherwise(_card(value, key))
     )
 
@@ -202,8 +328,10 @@ def session_key(spark: SparkSession) -> str:
 def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
     """``docs`` with the personal data and secrets in ``column`` replaced by pseudonyms.
 
-    Handles card numbers, dates (yyyy-mm-dd), phone and social security
-    numbers and IP addresses, which keep their format and validity, and e-mail
+    Handles card and international account numbers, dates in digits with a year
+    of four, phone numbers (North American, with a country code or the 0 before
+    an area, Spanish), social security numbers and IP addresses, which keep
+    their format and validity, and e-mail
     addresses and secrets, which become keyed hashes. Null and empty texts stay
     as they are, and so do all other columns, whatever their names.
     """
