@@ -27,6 +27,8 @@ GRAMS = (2, 3, 4)
 BUCKETS = 1 << 17
 #: Words in one chain; a longer text is labelled in chains of this length.
 CHAIN = 128
+#: A word's language is clear from this posterior on.
+CLEAR = 0.8
 
 
 @dataclass(frozen=True)
@@ -209,33 +211,36 @@ def _predict(batches: Iterator[pa.RecordBatch], model: WordTagger, kept: int) ->
             words = Words.of(texts[i:j], "isalpha")
             counts = np.diff(words.bounds)
             best, score, runs = np.full(j - i, len(names) - 1), np.zeros(j - i), [[] for _ in range(j - i)]
+            clear = np.zeros(j - i)
             if len(words.starts) and model.languages:
                 posterior = model.posteriors(words)
                 some = np.flatnonzero(counts)
                 share = np.add.reduceat(posterior.astype(np.float64), words.bounds[some], axis=0) / counts[some, None]
                 best[some], score[some] = share.argmax(1), np.minimum(share.max(1), 1)
+                clear[some] = np.add.reduceat((posterior.max(1) >= CLEAR).astype(np.float64), words.bounds[some]) / counts[some]
                 label, text = posterior.argmax(1), np.repeat(np.arange(j - i), counts)
                 first = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (text[1:] != text[:-1])]))
                 for t, k, n in zip(text[first], names[label[first]], np.diff(np.append(first, len(label)))):
                     runs[t].append({"lang": k, "words": n})
             run = pa.struct({"lang": pa.string(), "words": pa.int32()})
-            columns = [*batch.slice(i, j - i).columns[:kept], pa.array(names[best], pa.string()), pa.array(score), pa.array(runs, pa.list_(run))]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:kept], "lang_pred", "score", "runs"])
+            columns = [*batch.slice(i, j - i).columns[:kept], pa.array(names[best], pa.string()), pa.array(score), pa.array(runs, pa.list_(run)), pa.array(clear)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:kept], "lang_pred", "score", "runs", "clear"])
 
 
 def predict_languages(docs: DataFrame, model: WordTagger, keep_text: bool = False) -> DataFrame:
-    """doc_id, lang_pred, score and runs for every row of ``docs`` (doc_id, text); text too if asked for.
+    """doc_id, lang_pred, score, runs and clear for every row of ``docs`` (doc_id, text); text too if asked for.
 
     ``lang_pred`` is the language with the largest share of the words'
     posteriors and ``score`` that share; ``runs`` lists the languages of
-    consecutive words. A text that is null or has no letter gets `und` and 0;
+    consecutive words and ``clear`` is the share of words whose language is
+    clear, whichever it is. A text that is null or has no letter gets `und` and 0;
     so does every text if the model has learned no language. doc_id may be of
     any type. Other columns are ignored and repeated rows are kept.
     """
     docs, kept = docs.select("doc_id", "text"), 1 + keep_text
     run = T.StructType().add("lang", T.StringType()).add("words", T.IntegerType())
     schema = T.StructType(docs.schema.fields[:kept]).add("lang_pred", T.StringType()).add("score", T.DoubleType())
-    return docs.mapInArrow(partial(_predict, model=model, kept=kept), schema.add("runs", T.ArrayType(run)))
+    return docs.mapInArrow(partial(_predict, model=model, kept=kept), schema.add("runs", T.ArrayType(run)).add("clear", T.DoubleType()))
 
 
 def held_out() -> F.Column:

@@ -16,19 +16,20 @@ from clinlake.llm.pseudonyms import pseudonymize, session_key
 from clinlake.llm.tables import read_table, saved
 from clinlake.llm.tokens import tokenizer_file
 
-#: A text with fewer words is too short to say that no language prevails in it.
+#: A text with fewer words is too short to say that it is in no language.
 SHORT = 20
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop texts in no language: without a letter, or with none for half of their words.
 
+    A text may mix languages: its words count whichever language they are in.
     Fills the language where it is missing.
     """
     others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text"))
     found = predict_languages(docs.select(others.alias("doc_id"), "text"), train_word_tagger(docs), keep_text=True)
     words = F.aggregate("runs", F.lit(0), lambda n, run: n + run.words)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("score") >= 0.5) | (words < SHORT)))
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("clear") >= 0.5) | (words < SHORT)))
     row = F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred"))
     kept = kept.select(row.alias("row"), "text")
     return kept.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
