@@ -3,12 +3,13 @@
 A block that repeats a license's wording hardly needs space once the
 compressor knows that wording. Each candidate block is compressed alone and
 with every template as a raw dictionary; the templates are ranked by what they
-save, and the best are confirmed by the exact differences in wording.
+save and, in this order, confirmed by the exact differences in wording.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache, partial
@@ -23,10 +24,9 @@ from clinlake.llm.tables import read_table
 
 #: A line with one of these may belong to a license.
 HINT = r"(?i)licen[sc]e|copyright|warrant|permission|redistribut|public domain|CC BY|CC0"
-#: Templates that are compared word by word, best first.
-CONFIRMED = 4
 #: Wording that may differ, as a share of the template's words.
 DIFFERENT = 0.1
+_NUMBER = re.compile(r"\d")
 _WORD = re.compile(r"[^\W_]+(?:[.-][^\W_]+)*")
 
 Templates = tuple[tuple[str, str], ...]
@@ -50,28 +50,58 @@ def _compressors(known: Templates) -> list[zstandard.ZstdCompressor]:
     return [zstandard.ZstdCompressor(compression_params=options), *(zstandard.ZstdCompressor(compression_params=options, dict_data=d) for d in raw)]
 
 
-def blocks(text: str, known: Templates) -> Iterator[tuple[int, int, str]]:
-    """(first line, last line, block) of runs of lines that speak mostly in the templates' words and hold a hint."""
-    words, lines, run = _vocabulary(known), text.split("\n"), []
+def blocks(text: str, known: Templates) -> Iterator[tuple[int, str]]:
+    """(first line, block) of runs of lines that speak mostly in the templates' words and hold a hint.
+
+    A run goes on over lines without words, such as blank ones and bare comment marks.
+    """
+    words, lines, run, hinted = _vocabulary(known), text.split("\n"), [], False
+    for n, line in enumerate([*lines, None]):
+        own = _WORD.findall(line.lower()) if line is not None else []
+        if line is not None and not own:
+            continue
+        hint = line is not None and re.search(HINT, line) is not None
+        if hint or len(own) > 3 * (not run) and sum(w in words for w in own) >= 0.8 * len(own) > 0:
+            run.append(n)
+            hinted |= hint
+            continue
+        if hinted:
+            yield run[0], "\n".join(lines[run[0] : run[-1] + 1])
+        run, hinted = [], False
 
-    def speaks(line: str) -> bool:
-        own = _WORD.findall(line.lower())
-        return len(own) > 3 and sum(w in words for w in own) >= 0.8 * len(own)
 
-    for n, line in enumerate([*lines, ""]):
-        hint = re.search(HINT, line) is not None
-        if hint or speaks(line):
-            run.append((n, hint))
+def _places(wording: list[str], words: list[str]) -> Iterator[tuple[int, int, int, tuple[str, ...], tuple[str, ...]]]:
+    """Where ``words`` repeat a wording: (words kept, first word, end, missing words, added words).
+
+    The longest common run of words anchors a comparison with the words around
+    it; the search then goes on before and after.
+    """
+    spare = int(DIFFERENT * len(wording))
+    needed, matcher, parts = Counter(wording), SequenceMatcher(None, wording, words, autojunk=False), [(0, len(words))]
+    while parts:
+        low, high = parts.pop()
+        if high - low < len(wording) - spare or (needed & Counter(words[low:high])).total() < len(wording) - spare:
             continue
-        hints = [k for k, (_, h) in enumerate(run) if h]
-        if hints:
-            yield run[0][0], run[-1][0], "\n".join(lines[run[0][0] : run[-1][0] + 1])
-        run = []
+        anchor = matcher.find_longest_match(0, len(wording), low, high)
+        begin = max(low, anchor.b - anchor.a - spare)
+        near = words[begin : min(high, anchor.b - anchor.a + len(wording) + spare)]
+        steps = SequenceMatcher(None, wording, near, autojunk=False).get_opcodes()
+        same = [(i, j, k, m) for step, i, j, k, m in steps if step == "equal"]
+        first, end = same[0][2], same[-1][3]
+        inside = [(wording[i:j], near[max(k, first) : min(m, end)]) for step, i, j, k, m in steps if step != "equal"]
+        missing, added = (tuple(w for x in side for w in x) for side in zip(*inside)) if inside else ((), ())
+        # A number in place of another names another version of the license.
+        renumbered = any(any(map(_NUMBER.search, x)) and any(map(_NUMBER.search, y)) for x, y in inside)
+        if len(missing) + len(added) <= spare and not renumbered:
+            yield len(wording) - len(missing), begin + first, begin + end, missing, added
+            parts += [(low, begin + first), (begin + end, high)]
+        else:
+            parts += [(low, anchor.b), (anchor.b + anchor.size, high)]
 
 
 @lru_cache(maxsize=20_000)
-def identify(block: str, known: Templates) -> tuple[tuple[str, float, float, tuple[str, ...], tuple[str, ...]], ...]:
-    """The licenses in a block: (name, size saved, share of wording, missing words, added words).
+def identify(block: str, known: Templates) -> tuple[tuple[str, int, int, float, float, tuple[str, ...], tuple[str, ...]], ...]:
+    """The licenses in a block: (name, first line, last line, size saved, share of wording, missing words, added words).
 
     The block may hold more than a template; words added within the template's
     wording count as differences, those around it do not. Of the wordings of a
@@ -81,19 +111,13 @@ def identify(block: str, known: Templates) -> tuple[tuple[str, float, float, tup
     data = block.lower().encode()
     alone, *given = (len(c.compress(data)) for c in _compressors(known))
     saved = sorted(((1 - size / alone, k) for k, size in enumerate(given)), key=lambda x: (-x[0], x[1]))
-    words, found = _WORD.findall(block.lower()), []
-    for share, k in saved[:CONFIRMED]:
+    lined = [(n, w) for n, line in enumerate(block.lower().split("\n")) for w in _WORD.findall(line)]
+    words, found = [w for _, w in lined], []
+    for share, k in saved:
         wording = _WORD.findall(known[k][1].lower())
-        same = [m for m in SequenceMatcher(None, wording, words, autojunk=False).get_matching_blocks() if m.size]
-        if not same:
-            continue
-        low, high = same[0].b, same[-1].b + same[-1].size
-        kept = {i for m in same for i in range(m.a, m.a + m.size)}
-        used = {i for m in same for i in range(m.b, m.b + m.size)}
-        missing = tuple(w for i, w in enumerate(wording) if i not in kept)
-        added = tuple(words[i] for i in range(low, high) if i not in used)
-        if len(missing) + len(added) <= DIFFERENT * len(wording):
-            found.append((len(kept), low, high, (known[k][0], share, len(kept) / len(wording), missing, added)))
+        for kept, low, high, missing, added in _places(wording, words):
+            lines = lined[low][0], lined[high - 1][0]
+            found.append((kept, low, high, (known[k][0], *lines, share, kept / len(wording), missing, added)))
     best, taken = [], []
     for _, low, high, license in sorted(found, key=lambda x: -x[0]):
         if all(high <= a or low >= b for a, b in taken):
@@ -109,8 +133,8 @@ def _scan(batches: Iterator[pa.RecordBatch], known: Templates) -> Iterator[pa.Re
     for batch in batches:
         found = []
         for k, text in enumerate(batch.column(1).to_pylist()):
-            for first, last, block in blocks(text, known):
-                found += [(k, name, first, last, *rest) for name, *rest in identify(block, known)]
+            for start, block in blocks(text, known):
+                found += [(k, name, start + first, start + last, *rest) for name, first, last, *rest in identify(block, known)]
         docs, *columns = zip(*found) if found else [()] * 8
         columns = [pa.array(map(list, c) if t == wordlist else c, t) for c, t in zip(columns, types)]
         yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(docs, pa.int64())), *columns], ["doc_id", *names])
@@ -119,8 +143,8 @@ def _scan(batches: Iterator[pa.RecordBatch], known: Templates) -> Iterator[pa.Re
 def find_licenses(docs: DataFrame, licenses: dict[str, list[str]] = LICENSES) -> DataFrame:
     """A row for every license found in ``docs`` (doc_id, text).
 
-    Gives the lines (from 0) of the block, the share of its compressed size that the
-    license's wording saves, the share of that wording it repeats, and the
+    Gives the lines (from 0) of the wording, the share of its block's compressed size
+    that the license's wording saves, the share of that wording it repeats, and the
     words that are missing from it or added to it. Null, empty and other texts
     without a license give no row; repeated rows give repeated results.
     """

@@ -1,5 +1,7 @@
 """License scans on made-up notices; piece encoding against the library."""
 
+import textwrap
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -38,6 +40,23 @@ def test_licenses(spark):
     assert wrapped and find_licenses(df.limit(0)).count() == 0
 
 
+def test_licenses_in_their_published_layout(spark):
+    # Notices made up for the test around real license wordings.
+    def laid_out(text, *breaks, mark=""):
+        for b in breaks:
+            text = text.replace(f" {b}", f"\n\n{b}")
+        return "\n".join(mark + line for part in text.split("\n") for line in textwrap.wrap(part, 70) or [""])
+
+    mit = laid_out(LICENSES["MIT"][0], "The above copyright", "THE SOFTWARE IS")
+    bsd = laid_out(LICENSES["BSD-3-Clause"][0], "1. ", "2. ", "3. ", mark="# ")
+    gpl = laid_out(LICENSES["GPL-3.0"][0], "This program is distributed", mark=" * ")
+    rows = [(1, mit), (2, bsd), (3, gpl), (4, gpl.split("\n * \n")[0]), (5, gpl.replace("version 3", "version 2")), (6, f"{mit}\n\nCopyright A. Person\n\n{mit}")]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    expected = [(1, "MIT"), (2, "BSD-3-Clause"), (3, "GPL-3.0"), (4, "GPL-3.0"), (5, "GPL-2.0"), (6, "MIT"), (6, "MIT")]
+    assert sorted((r.doc_id, r.license) for r in got) == expected
+    assert [(r.first_line, r.last_line) for r in got if r.doc_id == 1] == [(0, mit.count("\n"))]
+
+
 def check(spark, docs):
     library = SentencePieceProcessor(model_proto=model_file())
     encoded = encode_pieces(docs, model_file())
