@@ -44,3 +44,20 @@ LICENSES: dict[str, list[str]] = {
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
 }
+
+#: What short notices call a license.
+NAMES: dict[str, list[str]] = {
+    "MIT": ["MIT License"],
+    "ISC": ["ISC License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0 License"],
+    "GPL-3.0": ["GNU General Public License, version 3", "GNU General Public License v3.0", "GPLv3 License"],
+    "GPL-2.0": ["GNU General Public License, version 2", "GNU General Public License v2.0", "GPLv2 License"],
+    "MPL-2.0": ["Mozilla Public License, version 2.0", "Mozilla Public License 2.0"],
+    "Unlicense": ["Unlicense"],
+}
+for _name, _texts in LICENSES.items():
+    _texts += [f"{start} {called}" for called in NAMES.get(_name, []) for start in ("under the", "under", "under the terms of the")]
+    _ids = [_name, f"{_name}-only", f"{_name}-or-later"] if _name.startswith("GPL") else [_name]
+    _texts += [f"{start}: {i}" for i in _ids for start in ("SPDX-License-Identifier", "License")]

@@ -2,7 +2,7 @@
 
 A block that repeats a license's wording hardly needs space once the
 compressor knows that wording. Each candidate block is compressed alone and
-with every template as a raw dictionary; the templates are ranked by what they
+with every template whose words it has as a raw dictionary; the templates are ranked by what they
 save and, in this order, confirmed by the exact differences in wording.
 """
 
@@ -42,6 +42,12 @@ def _vocabulary(known: Templates) -> frozenset[str]:
     return frozenset(w for _, text in known for w in _WORD.findall(text.lower()))
 
 
+@lru_cache(maxsize=None)
+def _wordings(known: Templates) -> list[tuple[list[str], Counter[str]]]:
+    """The words of each template, in order and counted."""
+    return [(words := _WORD.findall(text.lower()), Counter(words)) for _, text in known]
+
+
 @lru_cache(maxsize=None)
 def _compressors(known: Templates) -> list[zstandard.ZstdCompressor]:
     """One without and, in the order of the templates, one with each as its dictionary."""
@@ -108,13 +114,14 @@ def identify(block: str, known: Templates) -> tuple[tuple[str, int, int, float,
     license the longest confirmed one is given, and none that is part of
     another license's confirmed wording.
     """
-    data = block.lower().encode()
-    alone, *given = (len(c.compress(data)) for c in _compressors(known))
-    saved = sorted(((1 - size / alone, k) for k, size in enumerate(given)), key=lambda x: (-x[0], x[1]))
     lined = [(n, w) for n, line in enumerate(block.lower().split("\n")) for w in _WORD.findall(line)]
     words, found = [w for _, w in lined], []
+    counted, data, (plain, *primed) = Counter(words), block.lower().encode(), _compressors(known)
+    possible = [k for k, (w, n) in enumerate(_wordings(known)) if (n & counted).total() >= len(w) - int(DIFFERENT * len(w))]
+    alone = len(plain.compress(data)) if possible else 0
+    saved = sorted(((1 - len(primed[k].compress(data)) / alone, k) for k in possible), key=lambda x: (-x[0], x[1]))
     for share, k in saved:
-        wording = _WORD.findall(known[k][1].lower())
+        wording = _wordings(known)[k][0]
         for kept, low, high, missing, added in _places(wording, words):
             lines = lined[low][0], lined[high - 1][0]
             found.append((kept, low, high, (known[k][0], *lines, share, kept / len(wording), missing, added)))

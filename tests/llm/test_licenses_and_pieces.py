@@ -57,6 +57,20 @@ def test_licenses_in_their_published_layout(spark):
     assert [(r.first_line, r.last_line) for r in got if r.doc_id == 1] == [(0, mit.count("\n"))]
 
 
+def test_many_and_short_notices(spark):
+    # Notices made up for the test.
+    names = ["MIT", "ISC", "BSD-3-Clause", "BSD-2-Clause", "Apache-2.0", "MPL-2.0", "GPL-2.0", "CC-BY-4.0"]
+    rows = [
+        (1, "\n".join(f"part{i}: {next(t for t in LICENSES[n] if 'icensed under' in t)}" for i, n in enumerate(names))),
+        (2, "Distributed under the MIT License."),
+        (3, "// SPDX-License-Identifier: MIT"),
+        (4, "# SPDX-License-Identifier: GPL-3.0-or-later"),
+    ]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.license for r in sorted(got, key=lambda r: r.first_line) if r.doc_id == 1] == names
+    assert sorted((r.doc_id, r.license) for r in got if r.doc_id > 1) == [(2, "MIT"), (3, "MIT"), (4, "GPL-3.0")]
+
+
 def check(spark, docs):
     library = SentencePieceProcessor(model_proto=model_file())
     encoded = encode_pieces(docs, model_file())
