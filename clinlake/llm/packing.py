@@ -5,6 +5,7 @@ Only lengths travel between machines, never token ids.
 
 from __future__ import annotations
 
+import math
 import zlib
 from collections.abc import Iterator
 from functools import partial
@@ -21,7 +22,7 @@ from clinlake.llm.words import text_slices
 END_ID = 1
 SEQUENCE = 4096
 OPEN_SEQUENCES = 4096
-#: Pieces packed together by one task.
+#: Pieces packed together by one task, at most about.
 GROUP = 30_000
 
 
@@ -95,13 +96,16 @@ def pack_documents(docs: DataFrame, tokenizer: str, size: int = SEQUENCE, end_id
     doc_id, piece, start, length, ids_crc32, sequence_id, offset. Repeated rows
     are packed as often as they occur; other columns are ignored.
 
-    Pieces are dealt at random to groups of about GROUP and placed longest
-    first, so a group wastes at most a few sequences.
+    Pieces are dealt at random to groups of about GROUP, or of fewer where many
+    fill over half a sequence: each of those keeps one open until the short ones
+    come. They are placed longest first, so a group wastes at most a few sequences.
     """
     schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece int, start long, length long, ids_crc32 long"
     pieces = docs.select("doc_id", "text").mapInArrow(partial(_pieces, definition=tokenizer, size=size, end_id=end_id), schema)
     pieces = saved(pieces, "pieces")
-    groups = max(1, round(pieces.count() / GROUP))
+    count, long = pieces.agg(F.count("*"), F.count_if((F.col("length") > size / 2) & (F.col("length") < size))).first()
+    # The number of long pieces in a group varies by about its square root.
+    groups = max(1, round(count / GROUP), math.ceil(long / max(1, open_bins - 4 * math.isqrt(open_bins))))
     dealt = pieces.withColumn("part", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(groups)))
     return dealt.groupBy("part").applyInArrow(lambda t: _pack(t, size, open_bins), f"{schema}, sequence_id long, offset long")
 

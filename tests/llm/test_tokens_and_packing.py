@@ -104,6 +104,13 @@ def test_packing_odd_rows(spark):
     assert pack_documents(docs.limit(0), tokenizer_file("word_bpe_49k.json")).count() == 0
 
 
+def test_packing_many_long_pieces_is_tight(spark):
+    docs = spark.createDataFrame([(i, "a " * (i % 63)) for i in range(1260)], "doc_id long, text string")
+    rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), size=64, open_bins=100).collect()
+    assert len(rows) == 1260
+    assert len({r.sequence_id for r in rows}) <= 1.06 * sum(r.length for r in rows) / 64
+
+
 def test_packing_documents_table_is_tight(spark, sf_small):
     docs = read_table(spark, sf_small, "documents")
     rows = pack_documents(docs, tokenizer_file("word_bpe_49k.json")).collect()
