@@ -13,7 +13,7 @@ from functools import lru_cache
 
 import numpy as np
 
-SLICE_CHARS = 2_000_000
+SLICE_CHARS = 500_000
 _CODE_POINTS = 0x110000
 
 
