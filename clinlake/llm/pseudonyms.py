@@ -20,13 +20,13 @@ from clinlake.llm.tables import read_table
 KEY_SETTING = "spark.clinlake.pseudonymKey"
 ROUNDS = 10
 
-EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)+"
+EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 SECRET = r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?)[A-Za-z0-9+/_=-]{8,}+"
 ACCESS_KEY = r"\b(?:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9]{16,}+"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"
 SOCIAL_NUMBER = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
-DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?![\w-])"
+DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?:(?=T\d\d:?\d\d)|(?![\w-]))"
 #: Day or month first, or the year first without hyphens.
 WRITTEN_DATE = r"(?<![\w./])(?:\d{4}(?<a>[./])\d{1,2}\k<a>\d{1,2}|\d{1,2}(?<b>[./])\d{1,2}\k<b>\d{4}|(?<!-)\d{1,2}-\d{1,2}-\d{4}(?!-))(?!\w|[./]\d)"
 # A phone number goes on over a blank unless an address or a date begins there; when it is long enough, unless another number does.
@@ -210,15 +210,11 @@ def _day_date(day: Column) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(CALENDAR_START))
-    return F.when(_in_calendar(day), F.date_format(_day_date(_moved_day(day, key)), "yyyy-MM-dd")).otherwise(value)
-
-
-def _written_date(value: Column, key: str) -> Column:
-    """A date in another order, day first if it can be read so.
+    """A date in any order, day first if it can be read so and the year does not lead.
 
     The day is permuted until it is after the 12th as before, or not: so the
-    result can be read in the same orders, and two dates never share one.
+    result can be read in the same orders, two dates never share one, and a
+    date has the same pseudonym in every notation.
     """
     mark = F.regexp_extract(value, r"\D", 0)
     short = value.rlike(r"(?<!\d)\d(?!\d)")
@@ -237,7 +233,7 @@ def _written_date(value: Column, key: str) -> Column:
         walked = F.aggregate(
             F.sequence(F.lit(0), F.lit(99)),
             _moved_day(r.day, key),
-            lambda d, _: F.when(r.year_first | ((F.dayofmonth(_day_date(d)) > 12) == late), d).otherwise(_moved_day(d, key)),
+            lambda d, _: F.when((F.dayofmonth(_day_date(d)) > 12) == late, d).otherwise(_moved_day(d, key)),
         )
 
         def written(d: Column) -> Column:
@@ -312,8 +308,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(is_all(IP_ADDRESS), _ip_address(value, key))
         .when(is_all(SOCIAL_NUMBER), _social_number(value, key))
         .when(is_all(PHONE), _phone(value, key))
-        .when(is_all(DATE), _date(value, key))
-        .when(is_all(WRITTEN_DATE), _written_date(value, key))
+        .when(is_all(DATE) | is_all(WRITTEN_DATE), _date(value, key))
         .when(is_all(WORLD_PHONE), _world_phone(value, key))
         .when(value.rlike("^[A-Z]"), _account(value, key))
         .otherwise(_card(value, key))

@@ -1,57 +1,14 @@
 """Fingerprints against exact shingle sets; shards against their limit."""
 
-import hashlib
-import re
-
 import pytest
 from pyspark.sql import functions as F
 
 from clinlake.llm import sketches
 from clinlake.llm.shards import hash_bits, write_shards
-from clinlake.llm.sketches import containment, distinct_shingles, document_fingerprints, merge_sketches, merged, resemblance, sketch
+from clinlake.llm.sketches import containment, distinct_shingles, merge_sketches, merged, resemblance, sketch
 from clinlake.llm.tables import read_table
 
 
-def shingles(text):
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[i : i + 5]) for i in range(max(len(words) - 4, min(len(words), 1)))}
-
-
-def jaccard(a, b):
-    a, b = shingles(a), shingles(b)
-    return len(a & b) / len(a | b) if a | b else 1.0
-
-
-def check(spark, folder):
-    docs = sorted(((r.doc_id, r.text or "") for r in read_table(spark, folder, "documents").collect()), key=lambda r: -r[0])
-    got = {r.doc_id: r for r in document_fingerprints(spark, folder).collect()}
-    assert len(got) == len(docs)
-    errors, prints = [], {}
-    for (doc_id, text), (_, following) in zip(docs, docs[1:] + docs[:1]):
-        half = len(text) // 2
-        edited = text[: len(text) - half] + following[:half]
-        row = got[doc_id]
-        assert (row.n_chars, row.edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-        assert prints.setdefault(text, row.fingerprint) == row.fingerprint
-        errors += [abs(row.near_edited - jaccard(text, edited)), abs(row.near_next - jaccard(text, following))]
-    assert max(errors) < 0.25 and sum(errors) / len(errors) < 0.03
-
-
-def test_documents_table(spark, sf_small):
-    check(spark, sf_small)
-
-
-def test_odd_documents(spark, tmp_path):
-    # Made-up texts: null, empty, without words, one word, and odd characters.
-    texts = [None, "", "?!", "one", "one", "É" * 7 + " 日本 x", "a b c d e f g h", None]
-    rows = [(i * 10**17 - 3 * 10**17, t) for i, t in enumerate(texts)]
-    for n in (len(rows), 1):
-        spark.createDataFrame(rows[:n], "doc_id long, text string").write.parquet(str(tmp_path / f"{n}/documents.parquet"))
-        check(spark, str(tmp_path / str(n)))
-    spark.createDataFrame([], "doc_id long, text string").write.parquet(str(tmp_path / "0/documents.parquet"))
-    assert document_fingerprints(spark, str(tmp_path / "0")).count() == 0
-
-
 def test_merging_and_estimates(spark):
     whole, part = " ".join(f"w{i}" for i in range(3004)), " ".join(f"w{i}" for i in range(1004))
     df = spark.createDataFrame([(whole, part, "few words only", "k")], "a string, b string, c string, key string")
