@@ -31,37 +31,33 @@ class DoubleArray:
 
     def __init__(self) -> None:
         self.base, self.check = np.zeros(1024, np.int64), np.full(1024, -1, np.int64)
-        self.check[0], self.end, self.holes = 0, 1, []
+        self.check[0], self.end = 0, 1
+        self.random = np.random.default_rng(9)
 
-    def _reserve(self, end: int) -> None:
+    def _extend(self, end: int) -> None:
         if end > len(self.check):
             more = max(end, 2 * len(self.check)) - len(self.check)
             self.base = np.concatenate([self.base, np.zeros(more, np.int64)])
             self.check = np.concatenate([self.check, np.full(more, -1, np.int64)])
+        self.end = end
 
     def _free(self, n: int) -> np.ndarray:
-        """``n`` unused places, holes first."""
-        known = np.array(self.holes[-n:], np.int64)
-        del self.holes[-n:]
-        known = known[self.check[known] < 0]
-        new = np.arange(self.end, self.end + n - len(known))
-        self.end += len(new)
-        self._reserve(self.end)
-        return np.concatenate([known, new])
+        """``n`` unused places: holes if there are enough asked for to look for them, then the end."""
+        holes = np.flatnonzero(self.check[: self.end] < 0)[:n] if 64 * n > self.end else np.zeros(0, np.int64)
+        new = np.arange(self.end, self.end + n - len(holes))
+        self._extend(self.end + len(new))
+        return np.concatenate([holes, new])
 
     def _branch(self, node: int, labels: np.ndarray) -> None:
-        """Place several children at the first of a few holes where all fit, or at the end."""
-        for hole in self.holes[-16:]:
-            places = hole - labels[0] + labels
+        """Place several children where all find a hole, or at the end after a few trials."""
+        offsets = labels - labels[0]
+        for start in self.random.integers(1, max(self.end - int(offsets[-1]), 2), 16):
+            places = start + offsets
             if places[-1] < self.end and (self.check[places] < 0).all():
                 break
         else:
-            places = self.end - labels[0] + labels
-            self._reserve(int(places[-1]) + 1)
-            gaps = np.ones(int(places[-1]) + 1 - self.end, bool)
-            gaps[places - self.end] = False
-            self.holes += (np.flatnonzero(gaps) + self.end).tolist()
-            self.end = int(places[-1]) + 1
+            places = self.end + offsets
+            self._extend(int(places[-1]) + 1)
         self.base[node] = places[0] - labels[0]
         self.check[places] = node
 
@@ -94,15 +90,24 @@ def turn_levels(labels: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.nd
         yield going, labels[starts[going] + depth]
 
 
-def double_array(labels: np.ndarray, lengths: np.ndarray) -> DoubleArray:
-    """The tree of all prefixes of the sequences."""
+def double_array(turns: np.ndarray, lengths: np.ndarray) -> tuple[DoubleArray, np.ndarray]:
+    """The tree of all prefixes of sequences of turns (numbers from 0), and the label of each turn.
+
+    Turns are labelled as they come up in the tree, level by level, so that
+    siblings have labels close to each other and fit into a short stretch.
+    """
     trie, at = DoubleArray(), np.zeros(len(lengths), np.int64)
-    span = int(labels.max(initial=0)) + 1
-    for going, turns in turn_levels(labels, lengths):
-        edges = np.unique(at[going] * span + turns)
-        trie.add_children(edges // span, edges % span)
-        at[going] = trie.step(at[going], turns)
-    return trie
+    known, span = 0, int(turns.max(initial=0)) + 1
+    labels = np.full(span, -1, np.int64)
+    for going, here in turn_levels(turns, lengths):
+        nodes, here_once = np.divmod(np.unique(at[going] * span + here), span)
+        new, first = np.unique(here_once[labels[here_once] < 0], return_index=True)
+        labels[new[np.argsort(first)]] = np.arange(known, known + len(new))
+        known += len(new)
+        order = np.lexsort((labels[here_once], nodes))
+        trie.add_children(nodes[order], labels[here_once[order]])
+        at[going] = trie.step(at[going], labels[here])
+    return trie, labels
 
 
 NODES = (
@@ -121,15 +126,12 @@ def _shard_nodes(shard: pa.Table) -> pa.Table:
     seq = shard["seq"].combine_chunks()
     lengths = seq.value_lengths().to_numpy()
     turns = seq.flatten()
-    depth = np.arange(len(turns)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    order = np.argsort(depth, kind="stable")
-    # Turns are numbered level by level, which puts siblings next to each other.
-    coded = turns.take(pa.array(order)).dictionary_encode()
-    labels = np.empty(len(turns), np.int64)
-    labels[order] = coded.indices.to_numpy()
-    turn_chars = np.array([int.from_bytes(t[16:], "big") for t in coded.dictionary.to_pylist()], np.int64)
-
-    trie = double_array(labels, lengths)
+    coded = turns.dictionary_encode()
+    trie, labels = double_array(coded.indices.to_numpy().astype(np.int64), lengths)
+    turn_chars = np.zeros(len(labels), np.int64)
+    turn_chars[labels[: len(coded.dictionary)]] = [int.from_bytes(t[16:], "big") for t in coded.dictionary.to_pylist()]
+    labels = labels[coded.indices.to_numpy()]
+
     size, at = trie.end, np.zeros(len(lengths), np.int64)
     count, first, above, below = (shard[c].to_numpy() for c in ("n", "first", "above", "below"))
     n_convs, least, level, chars = np.zeros(size, np.int64), np.full(size, 2**63 - 1), np.zeros(size, np.int64), np.zeros(size, np.int64)

@@ -64,13 +64,14 @@ def test_few_conversations(spark):
 def test_double_array():
     rng = np.random.default_rng(8)
     lengths = rng.integers(0, 9, 3000)
-    labels = rng.zipf(1.3, lengths.sum()) % 5000
-    trie, at, paths = double_array(labels, lengths), np.zeros(3000, np.int64), [()] * 3000
-    found = {(): 0}
-    for going, here in turn_levels(labels, lengths):
+    turns = rng.zipf(1.3, lengths.sum()) % 5000
+    trie, labels = double_array(turns, lengths)
+    at, paths, found = np.zeros(3000, np.int64), [()] * 3000, {(): 0}
+    for going, here in turn_levels(labels[turns], lengths):
         at[going] = trie.step(at[going], here)
         for i, label in zip(going, here):
             paths[i] += (label,)
             assert found.setdefault(paths[i], at[i]) == at[i] > 0
     assert len(set(found.values())) == len(found) == (trie.check >= 0).sum()
+    assert trie.end < 3 * len(found)
     assert trie.step(np.array([0]), np.array([4999_999])) == -1
