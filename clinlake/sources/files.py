@@ -46,3 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     if not fs.exists(p):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(p))
+
+
+def move_folder(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder made by this run another place, which must be free."""
+    fs, p, jvm = hadoop_fs(spark, source)
+    to = jvm.org.apache.hadoop.fs.Path(target)
+    fs.mkdirs(to.getParent())
+    if fs.exists(to) or not fs.rename(p, to):
+        raise FileExistsError(f"cannot move {source} to {target}")

@@ -71,6 +71,11 @@ class ScoringStream:
         )
         query.awaitTermination()
 
+    def scored_batches(self) -> DataFrame:
+        """The first batch that scored each request: (request_id, batch_id)."""
+        rows = read_sink(self.spark, self.sink, SCORED_SCHEMA)
+        return rows.groupBy("request_id").agg(F.min("_batch_id").alias("batch_id"))
+
     def scores(self) -> DataFrame:
         rows = read_sink(self.spark, self.sink, SCORED_SCHEMA)
         cols = [c for c in SCORED_SCHEMA.fieldNames() if c not in ("request_id", "_batch_id")]

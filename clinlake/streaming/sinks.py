@@ -54,6 +54,16 @@ def committed_batches(
     return sorted(out)
 
 
+def latest_batch(spark: SparkSession, sink: str, before: int | None = None) -> tuple[int, str, dict] | None:
+    """(batch id, folder, commit marker) of the newest committed batch, below ``before`` if given."""
+    for name in reversed(list_names(spark, sink)):
+        if name.startswith(_PREFIX) and (before is None or int(name[len(_PREFIX) :]) < before):
+            marker = current_version(spark, f"{sink}/{name}")
+            if marker is not None:
+                return int(name[len(_PREFIX) :]), f"{sink}/{name}", marker
+    return None
+
+
 def _latest_snapshot(spark: SparkSession, sink: str, before: int | None) -> tuple[int, str, dict] | None:
     """The newest committed snapshot covering batches below ``before``."""
     best = None
@@ -70,14 +80,14 @@ def _latest_snapshot(spark: SparkSession, sink: str, before: int | None) -> tupl
 
 
 def read_sink(
-    spark: SparkSession, sink: str, schema: T.StructType, before_batch: int | None = None
+    spark: SparkSession, sink: str, schema: T.StructType, before_batch: int | None = None, after_batch: int = -1
 ) -> DataFrame:
-    """All committed output (optionally only of batches before ``before_batch``) as one frame.
+    """All committed output (optionally only of batches between two others) as one frame.
 
     Reads the newest snapshot, if any, plus the batches committed after it.
     """
-    snapshot = _latest_snapshot(spark, sink, before_batch)
-    through = snapshot[0] if snapshot else -1
+    snapshot = _latest_snapshot(spark, sink, before_batch) if after_batch < 0 else None
+    through = snapshot[0] if snapshot else after_batch
     parts = [snapshot] if snapshot else []
     parts += committed_batches(spark, sink, after=through, before=before_batch)
     paths = [f"{folder}/data/{marker['version']}" for _, folder, marker in parts if not marker.get("empty")]

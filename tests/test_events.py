@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -84,7 +85,6 @@ def test_dedup_and_stream_match_sql(spark, odd_dir):
 
 def _land(spark, folder, batches):
     """Land each batch of (delivery_id, event letter, day) as its own file, in order."""
-    import datetime as dt
     import json
     import time
 
@@ -134,3 +134,52 @@ def test_compacted_stream_equals_batch(spark, odd_dir):
     stream = job.processed_events().select("delivery_id", "event_type", "subject_id")
     batch = events.event_dedup(spark, odd_dir).select("delivery_id", "event_type", "subject_id")
     assert spark_rows(stream) == spark_rows(batch)
+
+
+ONE_EVENT = '{"event_id":"7a2c839f-f96b-4221-ae37-ac836d1c0574","event_type":"lab.observed","subject_id":5,"payload":{"n":%d}}'
+
+
+def _deliveries(spark, folder, name, rows):
+    """Land made-up deliveries (delivery_id, second of arrival) of one event as a file."""
+    schema = "delivery_id bigint, topic string, topic_partition int, partition_offset bigint, received_at timestamp, message string"
+    rows = [(d, "t", 0, d, dt.datetime(2150, 1, 1) + dt.timedelta(seconds=at), ONE_EVENT % d) for d, at in rows]
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(os.path.join(folder, name))
+
+
+def test_first_delivery_may_land_late(spark):
+    scratch = tempfile.mkdtemp(prefix="events-late-")
+    landed, handled = os.path.join(scratch, "landed"), []
+    job = EventStreamJob(spark, os.path.join(scratch, "job"))
+    to_sink = job.handler
+
+    def counting(events, step):
+        handled.extend(r.delivery_id for r in events.collect())
+        return to_sink(events, step)
+
+    job.handler = counting
+    for name, rows, first in (("a", [(7, 30), (8, 40)], 7), ("b", [(5, 20)], 5), ("c", [(9, 25)], 5), ("d", [(4, 20), (6, 50)], 4)):
+        _deliveries(spark, landed, name, rows)
+        job.run(os.path.join(landed, "*"))
+        assert [(r.delivery_id, r.payload) for r in job.processed_events().collect()] == [(first, '{"n":%d}' % first)]
+    assert handled == [7]
+
+
+def test_retries_end_without_new_input(spark):
+    scratch = tempfile.mkdtemp(prefix="events-drain-")
+    landed, calls = os.path.join(scratch, "landed"), []
+
+    def fails_twice(events, step):
+        if not events.isEmpty():
+            calls.append(step)
+        if len(calls) < 3:
+            return events.select("delivery_id", F.lit("not yet").alias("failure_message"))
+        return to_sink(events, step)
+
+    job = EventStreamJob(spark, os.path.join(scratch, "job"))
+    to_sink, job.handler = job.handler, fails_twice
+    _deliveries(spark, landed, "a", [(1, 1)])
+    job.run(os.path.join(landed, "*"))
+    assert calls == [0, 1, 2] and job.processed_events().count() == 1 and job.dead_letters().count() == 0
+    _deliveries(spark, landed, "b", [(2, 2)])
+    job.run(os.path.join(landed, "*"))
+    assert len(calls) == 3 and job.processed_events().first().delivery_id == 1
