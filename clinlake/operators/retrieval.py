@@ -1,14 +1,7 @@
 """Evidence retrieval: admission documents, TF-IDF index, batch search, cited answers.
 
-Search is batch: a table of queries is answered in one job. Scores come
-from an equi-join of query terms with the inverted index (sparse, so only
-documents sharing a term are touched); each query keeps its top k by
-(score rounded to 6 places desc, document_id asc) through a ranking window
-with a constant bound, which Spark applies per partition before the
-shuffle. Documents without any shared term score 0; when fewer than k
-documents match, the lowest document ids fill the ranks, and those always
-lie among the corpus's first ``MAX_DEPTH`` ids, so a bounded list of ids
-completes every ranking exactly.
+Search is batch: a table of queries is answered in one job, over an index
+packed by blocks of documents (see ``clinlake.operators.block_index``).
 """
 
 from __future__ import annotations
@@ -32,8 +25,6 @@ MIN_EVIDENCE_SCORE = 0.2
 MAX_LIMIT = 20
 CANDIDATE_FACTOR = 10
 MAX_DEPTH = MAX_LIMIT * CANDIDATE_FACTOR
-QUERY_BROADCAST_ROWS = 2_000_000
-VOCABULARY_BROADCAST_ROWS = 1_000_000
 # Silver admission columns a document is rendered from.
 DOCUMENT_INPUT_COLUMNS = (
     "subject_id",
@@ -82,10 +73,6 @@ def term_counts(df: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return exploded.groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("tf"))
 
 
-def _maybe_broadcast(df: DataFrame, rows: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows <= limit else df
-
-
 def document_term_counts(documents: DataFrame) -> DataFrame:
     """(document_id, term, tf) of every document.
 
@@ -103,16 +90,12 @@ def vocabulary(tf: DataFrame, n_docs: int) -> DataFrame:
     )
 
 
-def postings_from(tf: DataFrame, vocab: DataFrame, vocab_rows: int) -> DataFrame:
+def postings_from(tf: DataFrame, vocab: DataFrame) -> DataFrame:
     """L2-normalised tf-idf weight of every (document, term).
 
-    The vocabulary is broadcast when its size is within a fixed bound;
-    otherwise the join shuffles on term and adaptive execution splits hot
-    terms. The norm is a per-document window over the document-partitioned
-    counts.
+    The norm is a per-document window over the document-partitioned counts.
     """
-    side = _maybe_broadcast(vocab.select("term", "idf"), vocab_rows, VOCABULARY_BROADCAST_ROWS)
-    weighted = tf.join(side, "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    weighted = tf.join(vocab.select("term", "idf"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
     norm = F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(Window.partitionBy("document_id")))
     return weighted.select("document_id", "term", (F.col("raw") / norm).alias("weight"), "idf")
 
@@ -128,16 +111,13 @@ def tfidf_index(documents: DataFrame) -> tuple[DataFrame, DataFrame, int]:
         raise ValueError("cannot index an empty corpus")
     tf = document_term_counts(documents)
     vocab = vocabulary(tf, n_docs)
-    return postings_from(tf, vocab, vocab.count()), vocab, n_docs
+    return postings_from(tf, vocab), vocab, n_docs
 
 
-def query_vectors(queries: DataFrame, vocab: DataFrame, vocab_rows: int | None = None) -> DataFrame:
+def query_vectors(queries: DataFrame, vocab: DataFrame) -> DataFrame:
     """(query_id, term, wq): corpus-idf weighted, L2-normalised query terms; unknown terms dropped."""
     tf = term_counts(queries, "query_id", "query_text")
-    side = vocab.select("term", "idf")
-    if vocab_rows is not None:
-        side = _maybe_broadcast(side, vocab_rows, VOCABULARY_BROADCAST_ROWS)
-    known = tf.join(side, "term").withColumn("raw", F.col("tf") * F.col("idf"))
+    known = tf.join(vocab.select("term", "idf"), "term").withColumn("raw", F.col("tf") * F.col("idf"))
     w = Window.partitionBy("query_id")
     return known.select(
         "query_id", "term", (F.col("raw") / F.sqrt(F.sum(F.col("raw") * F.col("raw")).over(w))).alias("wq")
@@ -148,56 +128,6 @@ def _rank_order() -> list[Column]:
     return [F.round(F.col("score"), 6).desc(), F.col("document_id").asc()]
 
 
-def first_document_ids(documents: DataFrame, n: int = MAX_DEPTH) -> list[str]:
-    """The ``n`` smallest document ids (a top-n, bounded by ``n``)."""
-    return [r["document_id"] for r in documents.select("document_id").orderBy("document_id").limit(n).collect()]
-
-
-def ranked_search(
-    queries: DataFrame,
-    postings: DataFrame,
-    vocab: DataFrame,
-    fill_ids: list[str],
-    depth: int = MAX_LIMIT,
-) -> DataFrame:
-    """Global ranking of every query: (query_id, rank, document_id, score) for ranks 1..depth.
-
-    ``queries`` has query_id and query_text; ``fill_ids`` holds the corpus's
-    first ``depth`` document ids (zero-score fill). Only ranks up to
-    ``min(depth, N)`` are produced.
-
-    The postings are hash-partitioned by document and the query terms are
-    broadcast (their size is checked), so each document's score is complete
-    inside its partition: the score aggregate needs no exchange, and the
-    ranking window's partial limit keeps ``depth`` rows per query per
-    partition before the only shuffle.
-    """
-    qv = query_vectors(queries, vocab)
-    qrows = qv.count()
-    side = _maybe_broadcast(qv, qrows, QUERY_BROADCAST_ROWS)
-    post = postings.select("term", "document_id", "weight").repartition("document_id")
-    scored = side.join(post, "term").groupBy("query_id", "document_id").agg(
-        F.sum(F.col("wq") * F.col("weight")).alias("score")
-    )
-    w = Window.partitionBy("query_id").orderBy(*_rank_order())
-    best = scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= depth).drop("rank")
-    fill_list = fill_ids[:depth]
-    # Exact scores of the fill documents, filtered before any shuffle (at most depth per query).
-    fill_scored = scored.where(F.col("document_id").isin(*fill_list)) if fill_list else scored.limit(0)
-    fill = queries.select(
-        "query_id",
-        F.explode(F.array(*[F.lit(i) for i in fill_list]).cast("array<string>")).alias("document_id"),
-    ).withColumn("score", F.lit(0.0))
-    candidates = (
-        best.unionByName(fill_scored)
-        .unionByName(fill)
-        .groupBy("query_id", "document_id")
-        .agg(F.max("score").alias("score"))
-    )
-    ranked = candidates.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= depth)
-    return ranked.select("query_id", F.col("rank").cast("int"), "document_id", "score")
-
-
 def top_k(ranked: DataFrame, limits: DataFrame) -> DataFrame:
     """Cut each query's ranking to its own limit (``limits``: query_id, k)."""
     return ranked.join(limits, "query_id").where(F.col("rank") <= F.col("k")).select(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from clinlake import code_digest
 from clinlake.operators import clean, retrieval as r
+from clinlake.operators.block_index import pack_index, query_blocks, search_index
 from clinlake.plans.cleaning import CLEAN_CTES, raw_admissions
 from clinlake.plans.cohort import patient_360_table
 from clinlake.session import new_run_id, run_folder, shared_root
@@ -31,9 +32,9 @@ from clinlake.sources.scan import read_table
 class Corpus:
     documents: DataFrame
     postings: DataFrame
+    blocks: DataFrame
     vocab: DataFrame
     n_docs: int
-    fill_ids: list[str]
     folder: str
 
 
@@ -55,8 +56,9 @@ def build_corpus(spark: SparkSession, source_dir: str, folder: str, documents: D
     n = docs.count()
     tf = write_and_read(r.document_term_counts(docs), folder, "retrieval/term_counts")
     vocab = write_and_read(r.vocabulary(tf, n), folder, "retrieval/vocabulary")
-    postings = write_and_read(r.postings_from(tf, vocab, vocab.count()), folder, "retrieval/index")
-    corpus = Corpus(docs, postings, vocab, n, r.first_document_ids(docs), folder)
+    postings = write_and_read(r.postings_from(tf, vocab), folder, "retrieval/index")
+    blocks = write_and_read(pack_index(postings, docs, n), folder, "retrieval/blocks")
+    corpus = Corpus(docs, postings, blocks, vocab, n, folder)
     _register(spark, corpus, raw_key(spark, source_dir))
     return corpus
 
@@ -71,7 +73,7 @@ def _registry(spark: SparkSession, key: str) -> str:
 
 
 def _register(spark: SparkSession, corpus: Corpus, key: str) -> None:
-    meta = {"folder": corpus.folder, "n_docs": corpus.n_docs, "fill_ids": corpus.fill_ids}
+    meta = {"folder": corpus.folder, "n_docs": corpus.n_docs}
     stamp = f"{int(time.time() * 1000):015d}-{new_run_id()}.json"
     write_text(spark, f"{_registry(spark, key)}/{stamp}", json.dumps(meta))
 
@@ -91,9 +93,9 @@ def corpus_for(spark: SparkSession, source_dir: str, folder: str) -> Corpus:
         return Corpus(
             read_layer(spark, f"{base}/retrieval/documents"),
             read_layer(spark, f"{base}/retrieval/index"),
+            read_layer(spark, f"{base}/retrieval/blocks"),
             read_layer(spark, f"{base}/retrieval/vocabulary"),
             int(meta["n_docs"]),
-            list(meta["fill_ids"]),
             base,
         )
     return build_corpus(spark, source_dir, folder)
@@ -110,23 +112,35 @@ def _accepted(requests: DataFrame, endpoint: str) -> DataFrame:
     )
 
 
+def ranked_search(corpus: Corpus, queries: DataFrame) -> DataFrame:
+    """The ``depth`` best documents of each query (query_id, query_text, depth), by TF-IDF.
+
+    The packed queries are written first: they are small next to the index,
+    and their size on disk decides how they are sent to it.
+    """
+    queries = queries.where(F.col("query_id").isNotNull())
+    packed = query_blocks(queries.select("query_id", "depth"), r.query_vectors(queries, corpus.vocab), queries.count())
+    packed = write_and_read(packed, run_folder(queries.sparkSession, "search_queries"), "queries")
+    return search_index(corpus.blocks, packed, r.MAX_DEPTH)
+
+
 def evidence(corpus: Corpus, accepted: DataFrame) -> DataFrame:
     """Hits per request: patient-scoped when a subject is given, else global (k = request's k).
 
-    Global requests are ranked to depth 20; only patient-scoped ones need the
-    10 x k candidate depth.
+    Only patient-scoped requests need ten candidates for each hit.
     """
-    scoped_req = accepted.where(F.col("subject_id").isNotNull())
-    global_req = accepted.where(F.col("subject_id").isNull())
-    deep = r.ranked_search(
-        scoped_req.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_DEPTH
-    )
-    shallow = r.ranked_search(
-        global_req.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_LIMIT
-    )
-    scoped = r.patient_scoped(deep, scoped_req, corpus.documents)
-    glob = r.top_k(shallow, global_req.select("query_id", "k"))
-    return scoped.unionByName(glob)
+    scoped = F.col("subject_id").isNotNull()
+    depth = F.when(scoped, r.CANDIDATE_FACTOR * F.col("k")).otherwise(F.col("k"))
+    ranked = ranked_search(corpus, accepted.select("query_id", "query_text", depth.alias("depth")))
+    return hits_of(ranked, accepted, corpus.documents)
+
+
+def hits_of(ranked: DataFrame, accepted: DataFrame, documents: DataFrame) -> DataFrame:
+    """The hits of global and patient-scoped requests from one ranking of both."""
+    ranked = write_and_read(ranked, run_folder(ranked.sparkSession, "search_ranking"), "ranking")
+    scoped = F.col("subject_id").isNotNull()
+    of_patient = r.patient_scoped(ranked, accepted.where(scoped), documents)
+    return of_patient.unionByName(r.top_k(ranked, accepted.where(~scoped).select("query_id", "k")))
 
 
 def admission_documents(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -161,16 +175,14 @@ def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global TF-IDF top-k of every accepted search request."""
     corpus = corpus_for(spark, source_dir, run_folder(spark, "lexical_search"))
     acc = _accepted(checked_requests(spark, source_dir), "search")
-    ranked = r.ranked_search(acc.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids)
-    return r.top_k(ranked, acc.select("query_id", "k"))
+    return ranked_search(corpus, acc.select("query_id", "query_text", F.col("k").alias("depth")))
 
 
 def patient_scoped_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """Global top 10k candidates filtered to the requested patient (may be empty)."""
     corpus = corpus_for(spark, source_dir, run_folder(spark, "patient_scoped_search"))
     acc = _accepted(checked_requests(spark, source_dir), "search").where(F.col("subject_id").isNotNull())
-    deep = r.ranked_search(acc.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, r.MAX_DEPTH)
-    return r.patient_scoped(deep, acc, corpus.documents)
+    return evidence(corpus, acc)
 
 
 def prefiltered_patient_search(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -290,7 +302,7 @@ def retrieval_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
     folder = run_folder(spark, "retrieval_evaluation")
     corpus = corpus_for(spark, source_dir, folder)
     queries = evaluation_queries(corpus.documents)
-    ranked = r.ranked_search(queries.select("query_id", "query_text"), corpus.postings, corpus.vocab, corpus.fill_ids, 5)
+    ranked = ranked_search(corpus, queries.select("query_id", "query_text", F.lit(5).alias("depth")))
     rows = write_and_read(
         evaluate_rankings(ranked, queries.select("query_id", "admission_type"), corpus.documents),
         folder,
