@@ -28,7 +28,7 @@ from clinlake.sources.audit import (
     write_quality_results,
     write_run_report,
 )
-from clinlake.sources.layers import read_layer, write_and_read, write_layer
+from clinlake.sources.layers import Release, read_layer, write_and_read, write_layer
 from clinlake.sources.manifest import MANIFEST_SCHEMA, list_source_files, source_manifest as build_manifest
 from clinlake.sources.registry import DatasetSpec, registered_datasets, source_path
 from clinlake.plans.cleaning import CLEAN_CTES
@@ -394,9 +394,10 @@ def run_medallion(
     NOT_NULL and UNIQUE on both Silver keys, profiles the six tables and
     writes the run report as JSON. Returns the report as a dict.
 
-    If a dataset cannot be ingested the run stops: Silver and Gold stay as they
-    were and the report says FAILED. An error in a later step is reported the
-    same way and raised.
+    If a dataset cannot be ingested the run stops and the report says FAILED.
+    An error in a later step is reported the same way and raised. Silver,
+    quarantine and Gold are published together, so until then they all stay
+    as they were.
     """
     registry = registry or registered_datasets()
     started, t0 = utc_now(), time.monotonic()
@@ -430,23 +431,23 @@ def _build_layers(spark: SparkSession, source_dir: str, data_root: str, registry
     bronze_a = read_layer(spark, f"{data_root}/{registry['admissions'].bronze}")
     sp, qp = clean.clean_patients(bronze_p)
     sa, qa = clean.clean_admissions(bronze_a)
+    release = Release(spark, data_root)
     sp, sa, _, _ = run_all(
         [
-            lambda: write_and_read(sp, data_root, "silver/patients"),
-            lambda: write_and_read(sa, data_root, "silver/admissions"),
-            lambda: write_layer(qp, data_root, "quarantine/patients"),
-            lambda: write_layer(qa, data_root, "quarantine/admissions"),
+            lambda: release.write(sp, "silver/patients"),
+            lambda: release.write(sa, "silver/admissions"),
+            lambda: release.write(qp, "quarantine/patients"),
+            lambda: release.write(qa, "quarantine/admissions"),
         ]
     )
     split = cohort.largest_patient_group(sa.select("subject_id")) > cohort.SKEW_GROUP_ROWS
     features, p360 = run_all(
         [
-            lambda: write_and_read(
-                cohort.build_readmission_features(sp, sa, split=split), data_root, "gold/readmission_features"
-            ),
-            lambda: write_and_read(cohort.build_patient_360(sp, sa), data_root, "gold/patient_360"),
+            lambda: release.write(cohort.build_readmission_features(sp, sa, split=split), "gold/readmission_features"),
+            lambda: release.write(cohort.build_patient_360(sp, sa), "gold/patient_360"),
         ]
     )
+    release.publish()
     executed_at = utc_now()
     results = quality.key_rule_results(sp, "patients", ["subject_id"], run_id, executed_at).unionByName(
         quality.key_rule_results(sa, "admissions", ["hadm_id"], run_id, executed_at)

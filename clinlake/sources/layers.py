@@ -8,7 +8,8 @@ A table is a folder holding versioned data and commit markers::
 Writing adds a new version and commits it last; a reader picks the newest
 committed version. So a rewrite replaces the table atomically from the
 reader's view (readers never see half a write or a mix of two writes), and
-nothing is appended to earlier contents. Earlier versions are left in place
+nothing is appended to earlier contents. A :class:`Release` does the same for
+several tables: one file commits all of them. Earlier versions are left in place
 for the operator's retention policy: this code never deletes anything it did
 not create in the same call.
 
@@ -56,16 +57,27 @@ def resolve_target(data_root: str, target: str) -> str:
     return scheme + norm
 
 
+def _new_version(spark: SparkSession, path: str) -> str:
+    """A version that sorts after all committed ones, whatever this machine's clock says."""
+    names = list_names(spark, f"{path}/_commits")
+    last = int(names[-1].split("-")[0]) if names else 0
+    return f"{max(int(time.time() * 1000), last + 1):015d}-{uuid.uuid4().hex}"
+
+
 def write_layer(
     df: DataFrame,
     data_root: str,
     target: str,
     partition_columns: tuple[str, ...] | list[str] = (),
+    release: str | None = None,
 ) -> str:
-    """Replace the table at ``data_root/target`` with ``df``; returns its path."""
+    """Replace the table at ``data_root/target`` with ``df``; returns its path.
+
+    With a ``release``, the new version counts only once that file exists.
+    """
     spark = df.sparkSession
     path = resolve_target(data_root, target)
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    version = _new_version(spark, path)
     writer = df.write.mode("errorifexists")
     if partition_columns:
         writer = writer.partitionBy(*partition_columns)
@@ -74,6 +86,7 @@ def write_layer(
         "version": version,
         "schema": df.schema.jsonValue(),
         "partition_columns": list(partition_columns),
+        "release": release,
     }
     write_text(spark, f"{path}/_commits/{version}.json", json.dumps(marker))
     return path
@@ -82,7 +95,7 @@ def write_layer(
 def write_empty_layer(spark: SparkSession, data_root: str, target: str, schema: T.StructType) -> str:
     """Commit an empty version of a table without a Spark job (marker only)."""
     path = resolve_target(data_root, target)
-    version = f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex}"
+    version = _new_version(spark, path)
     marker = {"version": version, "schema": schema.jsonValue(), "partition_columns": [], "empty": True}
     write_text(spark, f"{path}/_commits/{version}.json", json.dumps(marker))
     return path
@@ -90,10 +103,19 @@ def write_empty_layer(spark: SparkSession, data_root: str, target: str, schema:
 
 def current_version(spark: SparkSession, path: str) -> dict | None:
     """The newest committed version's marker, or None when nothing is committed."""
-    names = [n for n in list_names(spark, f"{path}/_commits") if n.endswith(".json")]
-    if not names:
-        return None
-    return json.loads(read_text(spark, f"{path}/_commits/{names[-1]}"))
+    for name in reversed(list_names(spark, f"{path}/_commits")):
+        if name.endswith(".json"):
+            marker = json.loads(read_text(spark, f"{path}/_commits/{name}"))
+            if not marker.get("release") or read_text(spark, marker["release"]) is not None:
+                return marker
+    return None
+
+
+def _read_version(spark: SparkSession, path: str, marker: dict) -> DataFrame:
+    schema = T.StructType.fromJson(marker["schema"])
+    if marker.get("empty"):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/data/{marker['version']}").select(*schema.fieldNames())
 
 
 def read_layer(spark: SparkSession, path: str) -> DataFrame:
@@ -101,14 +123,34 @@ def read_layer(spark: SparkSession, path: str) -> DataFrame:
     marker = current_version(spark, path)
     if marker is None:
         raise FileNotFoundError(f"no committed table at {path}")
-    schema = T.StructType.fromJson(marker["schema"])
-    if marker.get("empty"):
-        return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).parquet(f"{path}/data/{marker['version']}")
-    return df.select(*schema.fieldNames())
+    return _read_version(spark, path, marker)
 
 
 def write_and_read(df: DataFrame, data_root: str, target: str, partition_columns=()) -> DataFrame:
     """Write a table and return it read back, which also cuts the lineage."""
     path = write_layer(df, data_root, target, partition_columns)
     return read_layer(df.sparkSession, path)
+
+
+class Release:
+    """New versions of several tables that readers see all at once, or never.
+
+    Until :meth:`publish`, readers keep the earlier versions; a run that fails
+    before leaves every table as it was.
+    """
+
+    def __init__(self, spark: SparkSession, data_root: str):
+        self.spark, self.data_root = spark, data_root
+        self.path = f"{data_root.rstrip('/')}/_releases/{uuid.uuid4().hex}.json"
+
+    def write(self, df: DataFrame, target: str) -> DataFrame:
+        """Write a table's new version and return it read back."""
+        path = write_layer(df, self.data_root, target, release=self.path)
+        for name in reversed(list_names(self.spark, f"{path}/_commits")):
+            marker = json.loads(read_text(self.spark, f"{path}/_commits/{name}"))
+            if marker.get("release") == self.path:
+                return _read_version(self.spark, path, marker)
+        raise FileNotFoundError(f"no version of this release at {path}")
+
+    def publish(self) -> None:
+        write_text(self.spark, self.path, json.dumps({"published_at": time.time()}))

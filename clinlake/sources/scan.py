@@ -4,9 +4,9 @@ Every raw row gets ``_source_path`` (its file), ``_source_file`` (the base
 name) and ``_source_seq`` (its row position inside that file) at the scan,
 before any shuffle. Path and position define source order, which the
 cleaning jobs use to pick the latest of repeated rows. Parquet exposes the
-position as ``_metadata.row_index``; the CSV reader has none, so CSV sources
-are positioned by a monotonically increasing id over the file's splits, which
-keeps file order because each split is read in offset order.
+position as ``_metadata.row_index``. The CSV reader has none; a CSV file is
+read by one task, as a quoted value may span lines, so an increasing number
+within the task keeps the rows of a file in order.
 """
 
 from __future__ import annotations
@@ -26,13 +26,18 @@ class SourceSchemaError(ValueError):
 
 
 def with_source_position(df: DataFrame, source_format: str = "parquet") -> DataFrame:
-    """Add ``_source_file``, ``_source_seq`` and ``_source_path`` from the scan's metadata."""
+    """Add ``_source_file``, ``_source_seq`` and ``_source_path`` from the scan's metadata.
+
+    The metadata give the path as part of a URL; it is decoded, so that it
+    equals the path by which the file was listed.
+    """
+    url = F.regexp_replace("_metadata.file_path", r"\+", "%2B")
     seq = F.col("_metadata.row_index") if source_format == "parquet" else F.monotonically_increasing_id()
     return df.withColumns(
         {
-            "_source_file": F.col("_metadata.file_name"),
+            "_source_file": F.url_decode(F.regexp_replace("_metadata.file_name", r"\+", "%2B")),
             "_source_seq": seq,
-            "_source_path": F.regexp_replace(F.col("_metadata.file_path"), "^file:(//)?", ""),
+            "_source_path": F.regexp_replace(F.url_decode(url), "^file:(//)?", ""),
         }
     )
 
@@ -40,7 +45,7 @@ def with_source_position(df: DataFrame, source_format: str = "parquet") -> DataF
 def _csv_reader(spark: SparkSession):
     return (
         spark.read.option("header", True)
-        .option("multiLine", False)
+        .option("multiLine", True)
         .option("escape", '"')
         .option("nullValue", None)
         .option("emptyValue", "")
