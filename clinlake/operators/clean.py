@@ -44,6 +44,8 @@ INVALID_PATIENT = "INVALID_PATIENT_DOMAIN"
 DUPLICATE_PATIENT = "DUPLICATE_SUBJECT_ID"
 INVALID_ADMISSION = "INVALID_ADMISSION_DOMAIN"
 DUPLICATE_ADMISSION = "DUPLICATE_HADM_ID"
+INVALID_ICD_CODE = "INVALID_ICD_CODE"
+DUPLICATE_KEY = "DUPLICATE_KEY"
 
 # The full path: files in different folders may share a base name.
 _ROW_ID = ("_source_path", "_source_seq")
@@ -100,27 +102,28 @@ def _order_struct(df: DataFrame) -> Column:
     return F.struct(ingested.alias("i"), F.col("_source_path").alias("f"), F.col("_source_seq").alias("s"))
 
 
-def latest_per_key(valid: DataFrame, key: str, columns: tuple[str, ...]) -> DataFrame:
-    """One row per key: the latest valid row, plus how many valid rows shared it.
+def latest_per_key(valid: DataFrame, key: str | tuple[str, ...], columns: tuple[str, ...]) -> DataFrame:
+    """One row per key (one or more columns): the latest valid row, plus how many valid rows shared it.
 
     Output: the ``columns``, the winner's ``_source_path`` and ``_source_seq``
     and ``copies``. A ``max_by`` aggregate (partial before the shuffle), so hot
     keys do not concentrate rows in one task.
     """
-    carried = [c for c in columns if c != key] + list(_ROW_ID)
+    keys = [key] if isinstance(key, str) else list(key)
+    carried = [c for c in columns if c not in keys] + list(_ROW_ID)
     if "_ingested_at" in valid.columns:
         carried.append("_ingested_at")
     payload = F.struct(*[F.col(c) for c in carried])
-    agg = valid.groupBy(key).agg(
+    agg = valid.groupBy(*keys).agg(
         F.max_by(payload, _order_struct(valid)).alias("w"),
         F.count(F.lit(1)).alias("copies"),
     )
-    return agg.select(key, *[F.col(f"w.{c}").alias(c) for c in carried], "copies")
+    return agg.select(*keys, *[F.col(f"w.{c}").alias(c) for c in carried], "copies")
 
 
 def split_clean(
     marked: DataFrame,
-    key: str,
+    key: str | tuple[str, ...],
     columns: tuple[str, ...],
     duplicate_reason: str,
 ) -> tuple[DataFrame, DataFrame]:
@@ -169,6 +172,23 @@ def clean_admissions(raw: DataFrame, columns: tuple[str, ...] = ADMISSION_COLUMN
     return silver, quarantine.withColumns({c: F.col(f"_text_{c}") for c in ADMISSION_TIME_COLUMNS}).drop(*texts)
 
 
+def clean_icd_codes(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Raw coded diagnoses or procedures to (Silver, quarantine), with codes in one spelling.
+
+    A code keeps its ASCII letters and digits, in upper case; a row without any
+    is invalid. Of the valid rows with one subject_id, hadm_id and seq_num the
+    last in source order stays. Quarantine holds the codes as the source wrote them.
+    """
+    columns = tuple(c for c in raw.columns if c not in (*_ROW_ID, "_source_file"))
+    code = F.upper(F.regexp_replace("icd_code", "[^A-Za-z0-9]", ""))
+    valid = F.coalesce(F.length(code) > 0, F.lit(False))
+    marked = raw.withColumns(
+        {"_text_icd_code": F.col("icd_code"), "icd_code": code, "valid": valid, "reason": F.when(~valid, F.lit(INVALID_ICD_CODE))}
+    )
+    silver, quarantine = split_clean(marked, ("subject_id", "hadm_id", "seq_num"), columns, DUPLICATE_KEY)
+    return silver, quarantine.withColumn("icd_code", F.col("_text_icd_code")).drop("_text_icd_code")
+
+
 def admission_duplicates(raw: DataFrame) -> DataFrame:
     """Per hadm_id among valid rows: copies, losers and the kept row's restated fields."""
     valid = mark_admissions(raw).where(F.col("valid"))

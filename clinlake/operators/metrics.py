@@ -7,13 +7,15 @@ the score resolution or the grid, never by the row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.ranking import running_sums
 
 # Decision thresholds 0.10, 0.11, ..., 0.90, each computed as 0.1 + 0.01 * i.
 THRESHOLD_GRID = tuple(0.1 + 0.01 * i for i in range(81))
+#: Ranges of probability in which scores are ordered.
+AREA_BINS = 4096
 
 
 def _ratio(num, den):
@@ -148,3 +150,33 @@ def roc_auc(scored: DataFrame, label: str = "y", prob: str = "p") -> DataFrame:
         F.lit(int(n_neg)).cast("bigint").alias("negatives"),
         value.cast("double").alias("roc_auc"),
     )
+
+
+def roc_auc_by(scored: DataFrame, groups: list[str], label: str = "y", prob: str = "p") -> DataFrame:
+    """ROC area of each group (groups, roc_auc); NULL where one label is absent.
+
+    Probabilities are cut into ``AREA_BINS`` ranges. Counts below a score are
+    those of the lower ranges plus those within its own, so even the largest
+    group is ordered in many tasks.
+    """
+    counts = scored.groupBy(*groups, F.col(prob).alias("s")).agg(
+        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
+    ).withColumn("bin", F.floor(F.col("s") * AREA_BINS))
+    bins = counts.groupBy(*groups, "bin").agg(F.sum("pos").alias("bin_pos"), F.sum("neg").alias("bin_neg"))
+    group = Window.partitionBy(*groups)
+    lower = F.coalesce(F.sum("bin_neg").over(group.orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    bins = bins.select(*groups, "bin", lower.alias("lower"), F.sum("bin_pos").over(group).alias("all_pos"), F.sum("bin_neg").over(group).alias("all_neg"))
+    same = [c.eqNullSafe(d) for c, d in ((counts[g], bins[g]) for g in (*groups, "bin"))]
+    within = Window.partitionBy(*(counts[g] for g in (*groups, "bin"))).orderBy("s").rowsBetween(Window.unboundedPreceding, 0)
+    below = F.col("lower") + F.sum("neg").over(within) - F.col("neg")
+    joined = counts.join(bins, same).select(*(counts[g] for g in groups), "all_pos", "all_neg", (F.col("pos") * (below + 0.5 * F.col("neg"))).alias("won"))
+    pairs = F.max(F.col("all_pos") * F.col("all_neg"))
+    return joined.groupBy(*groups).agg(F.when(pairs > 0, F.sum("won") / pairs).alias("roc_auc"))
+
+
+def calibration(scored: DataFrame, label: str = "y", prob: str = "p") -> DataFrame:
+    """Mean probability and observed rate for each tenth of probability that occurs."""
+    tenth = F.least(F.floor(F.col(prob) * 10), F.lit(9)).cast("int").alias("tenth")
+    return scored.groupBy(tenth).agg(
+        F.count("*").alias("rows"), F.avg(prob).alias("mean_probability"), F.avg(F.col(label).cast("double")).alias("observed_rate")
+    )

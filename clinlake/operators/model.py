@@ -20,7 +20,7 @@ from dataclasses import asdict, dataclass, field
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clinlake.operators.ranking import hash_rank_within, running_sums
@@ -63,6 +63,26 @@ def assign_splits(features: DataFrame, seed: int = 42, share: float = SPLIT_SHAR
     return ranked.select("subject_id", "stratum", split.alias("split"))
 
 
+def assign_splits_by_time(features: DataFrame, share: float = SPLIT_SHARE) -> DataFrame:
+    """One row per patient with its split: the patients who come last are test, those before them validation.
+
+    Patients are ordered by their first prediction_cutoff, then subject_id. The
+    counts of distinct first cutoffs are summed up in ranges, so no task orders
+    all patients.
+    """
+    patients = features.groupBy("subject_id").agg(F.min("prediction_cutoff").alias("first"))
+    since = F.timestamp_diff("MICROSECOND", F.lit("2000-01-01").cast("timestamp_ntz"), F.col("first"))
+    patients = patients.withColumn("at", since.cast("double"))
+    times = patients.groupBy("at").agg(F.count("*").cast("double").alias("n"))
+    summed, totals = running_sums(times, "at", ["n"], descending=True)
+    later = summed.select("at", (F.col("cum_n") - F.col("n")).alias("later"))
+    order = Window.partitionBy("at").orderBy(F.desc("subject_id"))
+    place = F.row_number().over(order) + F.col("later")
+    test, validation = split_sizes(int(totals["n"]), share)
+    split = F.when(place <= test, "test").when(place <= test + validation, "validation").otherwise("train")
+    return patients.join(later, "at").select("subject_id", split.alias("split"))
+
+
 def split_rows(features: DataFrame, assignment: DataFrame) -> DataFrame:
     """Every feature row with its patient's split (a join on the patient key)."""
     return features.join(assignment.select("subject_id", "split"), "subject_id", "inner")

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.functions.text import none_text
 from clinlake.operators import metrics, model as m, quality
 from clinlake.plans.cohort import COHORT_CTES, readmission_features_table
 from clinlake.plans.concurrency import run_all
@@ -181,6 +182,16 @@ def model_select_table(train: DataFrame, validation: DataFrame, numeric, categor
     return [(c, ap, c == best) for c, ap in results], models, best
 
 
+def select_model(train: DataFrame, validation: DataFrame) -> tuple[m.ReadmissionModel, float]:
+    """The model that ranks the validation rows best, with the threshold that suits them, and its C."""
+    _, models, best_c = model_select_table(train, validation, m.fit_numeric(train), m.fit_categorical(train))
+    chosen = models[best_c]
+    scored = validation.select(F.col(m.LABEL).alias("y"), chosen.probability().alias("p"))
+    best = metrics.best_threshold(scored).first()
+    chosen.threshold = float(best["threshold"]) if best else metrics.THRESHOLD_GRID[0]
+    return chosen, best_c
+
+
 def train_readmission_model(spark: SparkSession, features: DataFrame, work_dir: str, seed: int = 42) -> dict:
     """Split, fit, select, threshold, evaluate once on test, save and record.
 
@@ -203,13 +214,8 @@ def train_readmission_model(spark: SparkSession, features: DataFrame, work_dir:
     train = rows.where(F.col("split") == "train")
     validation = rows.where(F.col("split") == "validation")
     test = rows.where(F.col("split") == "test")
-    numeric = m.fit_numeric(train)
-    categorical = m.fit_categorical(train)
-    _, models, best_c = model_select_table(train, validation, numeric, categorical)
-    chosen = models[best_c]
-    val_scored = validation.select(F.col(m.LABEL).alias("y"), chosen.probability().alias("p"))
-    threshold = float(metrics.best_threshold(val_scored).first()["threshold"])
-    chosen.threshold = threshold
+    chosen, best_c = select_model(train, validation)
+    threshold = chosen.threshold
     chosen.run_id = run_id
     chosen.metadata = {"dataset_fingerprint": fingerprint, "seed": seed}
     # The test split is scored once, after selection; the metrics read those scores.
@@ -322,6 +328,55 @@ def model_select(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.createDataFrame(table, "c double, validation_average_precision double, selected boolean")
 
 
+# --- evaluation over time ----------------------------------------------------------------
+
+SUBGROUPS = ("gender", "admission_type", "insurance")
+
+
+def evaluate_over_time(features: DataFrame, folder: str) -> DataFrame:
+    """Train on earlier patients and evaluate on the last ones, as a whole and per subgroup.
+
+    Rows of other patients that do not end before the test rows begin are left
+    out, as nobody would know them yet. Writes a calibration table. If the
+    training rows have one label only, the model's columns are NULL.
+    """
+    rows = m.split_rows(features, m.assign_splits_by_time(features))
+    rows = write_and_read(rows, folder, "splits/rows")
+    test = rows.where("split = 'test'")
+    begin = test.agg(F.min("prediction_cutoff")).first()[0]
+    earlier = rows.where((F.col("split") != "test") & (F.col("prediction_cutoff") < F.lit(begin and str(begin)).cast("timestamp_ntz")))
+    train, validation = (earlier.where(F.col("split") == s) for s in ("train", "validation"))
+    fitted = None
+    if train.select(m.LABEL).distinct().count() > 1:
+        fitted, _ = select_model(train, validation)
+    probability = fitted.probability() if fitted else F.lit(None).cast("double")
+    groups = [F.struct(F.lit("all").alias("dimension"), F.lit("all").alias("value"))]
+    groups += [F.struct(F.lit(c).alias("dimension"), none_text(F.col(c)).alias("value")) for c in SUBGROUPS]
+    scored = test.select("subject_id", F.col(m.LABEL).alias("y"), probability.alias("p"), F.array(*groups).alias("groups"))
+    scored = write_and_read(scored, folder, "splits/test_scores")
+    if fitted:
+        write_and_read(metrics.calibration(scored), folder, "evaluation/calibration")
+    each = scored.select("subject_id", "y", "p", F.explode("groups").alias("g")).select("subject_id", "y", "p", "g.*")
+    flagged = F.count_if(F.col("p") >= fitted.threshold) if fitted else F.lit(None).cast("bigint")
+    measures = each.groupBy("dimension", "value").agg(
+        F.count("*").alias("rows"),
+        F.count_distinct("subject_id").alias("patients"),
+        F.count_if(F.col("y") == 1).alias("positives"),
+        F.avg("p").alias("mean_probability"),
+        flagged.alias("flagged"),
+        F.avg(F.pow(F.col("p") - F.col("y"), 2)).alias("brier"),
+    )
+    areas = metrics.roc_auc_by(each.where("p is not null"), ["dimension", "value"])
+    return write_and_read(measures.join(areas, ["dimension", "value"], "left"), folder, "evaluation/subgroups")
+
+
+def temporal_evaluation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the readmission model does on later patients than it was trained on, per subgroup."""
+    folder = run_folder(spark, "temporal_evaluation")
+    features = write_and_read(readmission_features_table(spark, source_dir), folder, "gold/readmission_features")
+    return evaluate_over_time(features, folder)
+
+
 # --- scoring ---------------------------------------------------------------------------
 
 

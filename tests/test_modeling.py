@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from clinlake.operators import metrics, model as m
 from clinlake.plans import modeling, operations
 from clinlake.plans.cohort import readmission_features_table
+from clinlake.sources.layers import read_layer
 from tests.compare import assert_matches, spark_rows
 from tests.conftest import duck_for
 
@@ -194,3 +196,53 @@ def test_operations_summary_is_one_consistent_row(spark, sf_small):
     assert r.pipeline_status == "SUCCESS" and r.selected_c in m.C_GRID
     assert r.readmission_feature_rows == readmission_features_table(spark, sf_small).count()
     assert r.index_documents > 0 and r.evaluation_queries > 0 and 0.0 <= r.mean_ndcg_at_5 <= 1.0
+
+
+def _features(spark, patients):
+    """Made-up stays: (subject_id, days of the stays' ends)."""
+    rows = []
+    for subject, days in patients:
+        for i, d in enumerate(days):
+            end = dt.datetime(2150, 1, 1) + dt.timedelta(days=d)
+            label = (subject * 7 + i * 3) % 4 == 0
+            gender = None if subject % 9 == 0 else "FM"[subject % 2]
+            rows.append((subject, subject * 100 + i, end, gender, "URGENT" if i % 2 else "ELECTIVE", "Other", 30 + subject % 50, 1 + i, i, int(label)))
+    schema = (
+        "subject_id long, hadm_id long, prediction_cutoff timestamp_ntz, gender string, admission_type string, insurance string, "
+        "age_at_admission int, length_of_stay_days int, prior_admissions int, readmitted_30d int"
+    )
+    return spark.createDataFrame(rows, schema)
+
+
+def test_evaluation_on_later_patients(spark, tmp_path):
+    patients = [(p, [p // 2, p // 2 + 30, 400 + p]) for p in range(1, 61)]
+    features = _features(spark, patients)
+    splits = {r.subject_id: r.split for r in m.assign_splits_by_time(features).collect()}
+    order = sorted(splits, key=lambda p: (p // 2, p))
+    assert [splits[p] for p in order] == ["train"] * 42 + ["validation"] * 9 + ["test"] * 9
+    rows = {(r.dimension, r.value): r for r in modeling.evaluate_over_time(features, str(tmp_path)).collect()}
+    total = rows["all", "all"]
+    assert (total.rows, total.patients) == (27, 9) and ("gender", "None") in rows
+    for dimension in modeling.SUBGROUPS:
+        parts = [r for (d, _), r in rows.items() if d == dimension]
+        for column in ("rows", "positives", "flagged"):
+            assert sum(r[column] for r in parts) == total[column]
+    scored = read_layer(spark, f"{tmp_path}/splits/test_scores")
+    assert total.roc_auc == pytest.approx(metrics.roc_auc(scored).first().roc_auc)
+    assert read_layer(spark, f"{tmp_path}/evaluation/calibration").agg(F.sum("rows")).first()[0] == 27
+
+
+def test_evaluation_without_both_labels(spark, tmp_path):
+    features = _features(spark, [(4 * p, [p]) for p in range(1, 21)])
+    row = modeling.evaluate_over_time(features, str(tmp_path)).where("dimension = 'all'").first()
+    assert (row.rows, row.positives, row.mean_probability, row.flagged, row.brier, row.roc_auc) == (3, 3, None, None, None, None)
+
+
+def test_area_of_groups(spark):
+    rng = np.random.default_rng(3)
+    rows = [(g, int(rng.random() < 0.4), float(np.round(rng.random(), 2))) for g in ("a", "b", None) for _ in range(200)] + [("one", 1, 0.5)]
+    scored = spark.createDataFrame(rows, "g string, y int, p double")
+    got = {r.g: r.roc_auc for r in metrics.roc_auc_by(scored, ["g"]).collect()}
+    assert got.pop("one") is None
+    for g, area in got.items():
+        assert area == pytest.approx(metrics.roc_auc(scored.where(F.col("g").eqNullSafe(F.lit(g)))).first().roc_auc)
