@@ -24,6 +24,10 @@ def code_digest() -> str:
 
     root = pathlib.Path(__file__).resolve().parent
     digest = hashlib.sha256()
+    if not root.is_dir():
+        # Shipped as an archive, which then is the file above this one.
+        archive = next(p for p in root.parents if p.is_file())
+        digest.update(archive.read_bytes())
     for path in sorted(root.rglob("*.py")):
         digest.update(str(path.relative_to(root)).encode("utf-8"))
         digest.update(path.read_bytes())

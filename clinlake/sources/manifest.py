@@ -13,10 +13,13 @@ import hashlib
 from collections.abc import Iterable, Iterator, Sequence
 
 import pandas as pd
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from clinlake.session import shared_root
+from clinlake.sources.files import read_text, write_text
 from clinlake.sources.registry import DatasetSpec, source_path
 
 MANIFEST_SCHEMA = T.StructType(
@@ -50,6 +53,16 @@ def list_source_files(spark: SparkSession, path: str) -> list[tuple[str, int]] |
     A file path lists itself. A folder lists its files recursively, skipping
     names starting with ``_`` or ``.`` (markers and checksums).
     """
+    found = _listed(spark, path)
+    return None if found is None else [(name, size) for name, size, _ in found]
+
+
+def file_stamps(spark: SparkSession, path: str) -> list[str]:
+    """Path, size and modification time of each data file under ``path``."""
+    return [f"{name}:{size}:{changed}" for name, size, changed in _listed(spark, path) or []]
+
+
+def _listed(spark: SparkSession, path: str) -> list[tuple[str, int, int]] | None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,7 +70,7 @@ def list_source_files(spark: SparkSession, path: str) -> list[tuple[str, int]] |
         return None
     status = fs.getFileStatus(hpath)
     if status.isFile():
-        return [(local_path(status.getPath().toString()), int(status.getLen()))]
+        return [(local_path(status.getPath().toString()), int(status.getLen()), int(status.getModificationTime()))]
     out = []
     it = fs.listFiles(hpath, True)
     while it.hasNext():
@@ -65,7 +78,7 @@ def list_source_files(spark: SparkSession, path: str) -> list[tuple[str, int]] |
         name = st.getPath().getName()
         if name.startswith("_") or name.startswith("."):
             continue
-        out.append((local_path(st.getPath().toString()), int(st.getLen())))
+        out.append((local_path(st.getPath().toString()), int(st.getLen()), int(st.getModificationTime())))
     out.sort()
     return out
 
@@ -165,7 +178,22 @@ def source_key(spark: SparkSession, source_root: str, registry: dict[str, Datase
     Equal raw content (wherever it lives) gives an equal key; any changed,
     added or removed source file changes it. ``salt`` carries what else the
     artefact depends on, such as the library version.
+
+    Files are only read when their paths, sizes or modification times are new:
+    a catalogue under the shared root remembers the checksums of each listing.
     """
-    rows = source_manifest(spark, source_root, registry, list(names)).select("dataset", "status", "sha256").collect()
-    parts = sorted(f"{r['dataset']}:{r['status']}:{r['sha256']}" for r in rows)
-    return hashlib.sha256("|".join([salt, *parts]).encode("utf-8")).hexdigest()
+    stamps = [f"{name}:{stamp}" for name in sorted(names) for stamp in file_stamps(spark, source_path(source_root, registry[name]))]
+    listing = hashlib.sha256("|".join([*sorted(names), *stamps]).encode("utf-8")).hexdigest()
+    entry = f"{shared_root(spark)}/clinlake/sources/{listing}.txt"
+    content = read_text(spark, entry)
+    if content is None:
+        rows = source_manifest(spark, source_root, registry, list(names)).select("dataset", "status", "sha256").collect()
+        parts = sorted(f"{r['dataset']}:{r['status']}:{r['sha256']}" for r in rows)
+        content = hashlib.sha256("|".join(parts).encode("utf-8")).hexdigest()
+        try:
+            write_text(spark, entry, content)
+        except Py4JJavaError:
+            # Another job may have made the entry in the meantime.
+            if read_text(spark, entry) is None:
+                raise
+    return hashlib.sha256(f"{salt}|{content}".encode("utf-8")).hexdigest()

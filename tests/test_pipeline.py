@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from clinlake.operators import quality
 from clinlake.plans import pipeline
-from clinlake.sources import layers, registry, scan
+from clinlake.sources import layers, manifest, registry, scan
 from clinlake.sources.audit import RunLedger
 from clinlake.sources.manifest import source_manifest
 from tests.compare import assert_matches, spark_rows
@@ -222,3 +222,17 @@ def test_dataset_profile_counts(spark, odd_dir):
         assert prof[name].rows == rows and prof[name].duplicate_rows == rows - distinct
         assert prof[name].source_bytes == os.path.getsize(os.path.join(odd_dir, f"{name}.parquet"))
         assert prof[name].layer == "bronze"
+
+
+def test_unchanged_sources_are_not_read_again(spark, odd_dir, tmp_path, monkeypatch):
+    registered = registry.registered_datasets()
+    source = str(tmp_path / "raw")
+    spark.read.parquet(os.path.join(odd_dir, "patients.parquet")).write.parquet(os.path.join(source, "patients.parquet"))
+    read = []
+    whole = manifest.file_digests
+    monkeypatch.setattr(manifest, "file_digests", lambda s, files: read.append(len(files)) or whole(s, files))
+    first, again = (manifest.source_key(spark, source, registered, ["patients"], "v1") for _ in range(2))
+    assert first == again and len(read) == 1
+    assert manifest.source_key(spark, source, registered, ["patients"], "v2") != first and len(read) == 1
+    spark.read.parquet(os.path.join(odd_dir, "patients.parquet")).limit(1).write.mode("append").parquet(os.path.join(source, "patients.parquet"))
+    assert manifest.source_key(spark, source, registered, ["patients"], "v1") != first and len(read) == 2
