@@ -27,8 +27,10 @@ GRAMS = (2, 3, 4)
 BUCKETS = 1 << 17
 #: Words in one chain; a longer text is labelled in chains of this length.
 CHAIN = 128
-#: A word's language is clear from this posterior on.
-CLEAR = 0.8
+#: Letters that a text is given credit for before its own are judged.
+CREDIT = 20
+#: Share of the learned texts' letters that the familiar groups of three cover.
+COVERED = 0.98
 
 
 @dataclass(frozen=True)
@@ -76,6 +78,27 @@ def feature_rows(words: Words, lexicon: np.ndarray) -> tuple[np.ndarray, np.ndar
     return rows, starts
 
 
+def letter_groups(words: Words) -> np.ndarray:
+    """A number below 2^22 for each letter with its neighbours in the word, edges included."""
+    n = len(words.starts)
+    chars = np.zeros(len(words.codes) + n + 1, np.uint32)
+    place = np.arange(len(words.codes)) + np.repeat(np.arange(1, n + 1), words.lengths)
+    chars[place] = words.codes + 1
+    mixed = chars[place - 1] * np.uint32(0x9E3779B1) + chars[place] * np.uint32(0x85EBCA77) + chars[place + 1] * np.uint32(0xC2B2AE3D)
+    mixed = (mixed ^ (mixed >> np.uint32(15))) * np.uint32(0x27D4EB2F)
+    return (mixed >> np.uint32(10)).astype(np.int32)
+
+
+def familiar_groups(words: Words) -> np.ndarray:
+    """Whether each number is among the most frequent groups, which cover nearly all letters of ``words``."""
+    counts = np.bincount(letter_groups(words), minlength=1 << 22)
+    order = np.argsort(-counts)
+    covered = np.cumsum(counts[order])
+    familiar = np.zeros(1 << 22, bool)
+    familiar[order[: np.searchsorted(covered, COVERED * covered[-1]) + 1]] = True
+    return familiar & (counts > 0)
+
+
 def forward_backward(scores: np.ndarray, lengths: np.ndarray, moves: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Posteriors of labels (chains, words, labels) and expected moves (labels, labels).
 
@@ -111,6 +134,18 @@ class WordTagger:
     weights: np.ndarray
     moves: np.ndarray
     lexicon: np.ndarray
+    familiar: np.ndarray
+
+    def familiarity(self, words: Words) -> np.ndarray:
+        """The share of each text's letters that stand in familiar groups, from 0 to 1.
+
+        It is low for letters at random and for languages unlike the learned
+        ones, and near 1 for texts that mix those. A few letters say little:
+        every text starts with a credit of CREDIT familiar ones.
+        """
+        known = np.concatenate([[0], np.cumsum(self.familiar[letter_groups(words)])])
+        ends = np.concatenate([words.starts, [len(words.codes)]])[words.bounds]
+        return (np.diff(known[ends]) + CREDIT) / (np.diff(ends) + CREDIT)
 
     def posteriors(self, words: Words) -> np.ndarray:
         """The probability of each language for each word, one text's words in chains of CHAIN."""
@@ -153,7 +188,7 @@ def fit_word_tagger(texts: dict[str, list[str]], s: Training = Training()) -> Wo
     """Learn from whole texts by language, by stochastic gradient steps on the chains' likelihood."""
     names = tuple(sorted(k for k, v in texts.items() if Words.of(v, "isalpha").lengths.size))
     if not names:
-        return WordTagger((), np.zeros((1, 0), np.float32), np.zeros((0, 0)), np.empty(0, np.uint64))
+        return WordTagger((), np.zeros((1, 0), np.float32), np.zeros((0, 0)), np.empty(0, np.uint64), np.zeros(1 << 22, bool))
     words = Words.of(["\n".join(texts[k]) for k in names], "isalpha")
     seen, times = np.unique(words.hashes(), return_counts=True)
     lexicon = seen[times >= s.lexicon_count]
@@ -188,7 +223,7 @@ def fit_word_tagger(texts: dict[str, list[str]], s: Training = Training()) -> Wo
         gradient = (counted - expected) / s.chains
         grown_moves += gradient**2
         moves += s.rate * gradient / np.sqrt(grown_moves)
-    return WordTagger(names, weights, moves, lexicon)
+    return WordTagger(names, weights, moves, lexicon, familiar_groups(words))
 
 
 def train_word_tagger(labelled: DataFrame, settings: Training = Training()) -> WordTagger:
@@ -211,36 +246,34 @@ def _predict(batches: Iterator[pa.RecordBatch], model: WordTagger, kept: int) ->
             words = Words.of(texts[i:j], "isalpha")
             counts = np.diff(words.bounds)
             best, score, runs = np.full(j - i, len(names) - 1), np.zeros(j - i), [[] for _ in range(j - i)]
-            clear = np.zeros(j - i)
             if len(words.starts) and model.languages:
                 posterior = model.posteriors(words)
                 some = np.flatnonzero(counts)
                 share = np.add.reduceat(posterior.astype(np.float64), words.bounds[some], axis=0) / counts[some, None]
                 best[some], score[some] = share.argmax(1), np.minimum(share.max(1), 1)
-                clear[some] = np.add.reduceat((posterior.max(1) >= CLEAR).astype(np.float64), words.bounds[some]) / counts[some]
                 label, text = posterior.argmax(1), np.repeat(np.arange(j - i), counts)
                 first = np.flatnonzero(np.concatenate([[True], (label[1:] != label[:-1]) | (text[1:] != text[:-1])]))
                 for t, k, n in zip(text[first], names[label[first]], np.diff(np.append(first, len(label)))):
                     runs[t].append({"lang": k, "words": n})
             run = pa.struct({"lang": pa.string(), "words": pa.int32()})
-            columns = [*batch.slice(i, j - i).columns[:kept], pa.array(names[best], pa.string()), pa.array(score), pa.array(runs, pa.list_(run)), pa.array(clear)]
-            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:kept], "lang_pred", "score", "runs", "clear"])
+            columns = [*batch.slice(i, j - i).columns[:kept], pa.array(names[best], pa.string()), pa.array(score), pa.array(runs, pa.list_(run)), pa.array(model.familiarity(words))]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:kept], "lang_pred", "score", "runs", "familiarity"])
 
 
 def predict_languages(docs: DataFrame, model: WordTagger, keep_text: bool = False) -> DataFrame:
-    """doc_id, lang_pred, score, runs and clear for every row of ``docs`` (doc_id, text); text too if asked for.
+    """doc_id, lang_pred, score, runs and familiarity for every row of ``docs`` (doc_id, text); text too if asked for.
 
     ``lang_pred`` is the language with the largest share of the words'
     posteriors and ``score`` that share; ``runs`` lists the languages of
-    consecutive words and ``clear`` is the share of words whose language is
-    clear, whichever it is. A text that is null or has no letter gets `und` and 0;
+    consecutive words. As these only compare the learned languages with each
+    other, ``familiarity`` says how far the text is in any of them. A text that is null or has no letter gets `und` and 0;
     so does every text if the model has learned no language. doc_id may be of
     any type. Other columns are ignored and repeated rows are kept.
     """
     docs, kept = docs.select("doc_id", "text"), 1 + keep_text
     run = T.StructType().add("lang", T.StringType()).add("words", T.IntegerType())
     schema = T.StructType(docs.schema.fields[:kept]).add("lang_pred", T.StringType()).add("score", T.DoubleType())
-    return docs.mapInArrow(partial(_predict, model=model, kept=kept), schema.add("runs", T.ArrayType(run)).add("clear", T.DoubleType()))
+    return docs.mapInArrow(partial(_predict, model=model, kept=kept), schema.add("runs", T.ArrayType(run)).add("familiarity", T.DoubleType()))
 
 
 def held_out() -> F.Column:
