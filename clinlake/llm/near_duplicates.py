@@ -2,11 +2,13 @@
 
 Two texts are linked when their sets of word shingles have a Jaccard
 similarity of at least the threshold. Texts with the same words are joined
-first and count as one. Banded MinHash values name the candidates, which are
-compared a few values at a time: a pair is dropped once the posterior
-probability that it reaches the threshold falls below a tolerance. The rest is
-verified on the shingle sets themselves. Pairs live only inside tasks, in
-blocks of bounded size; what leaves a task is one row per document.
+first and count as one. Texts that share a band of MinHash values are
+candidates, and are compared in the first band they share. The values are
+compared a few at a time: a pair is dropped once the posterior probability
+that it reaches the threshold falls below a tolerance. Only documents with a
+pair left are read again, to verify it on the shingle sets themselves. Pairs
+live only inside tasks, in blocks of bounded size; what leaves a task is one
+row per document and band.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clinlake.llm.blocks import block_pairs, least_linked, paired_blocks, whole_blocks
 from clinlake.llm.components import components
 from clinlake.llm.tables import read_table, saved
 from clinlake.llm.words import Words, mix, shingle_sets, text_slices
@@ -33,7 +36,7 @@ class JaccardJoin:
 
     At the defaults, a pair at the threshold escapes all bands with a
     probability of 5e-6, and pruning loses at most ``tolerance`` of the pairs
-    it drops. ``block`` is the number of documents of one side of a comparison.
+    it drops. ``block`` is the number of documents of a band in one part.
     """
 
     threshold: float = 0.8
@@ -42,7 +45,7 @@ class JaccardJoin:
     rows: int = 6
     step: int = 24
     tolerance: float = 1e-5
-    block: int = 256
+    block: int = 512
 
     @property
     def values(self) -> int:
@@ -75,7 +78,10 @@ def minhashes(shingles: np.ndarray, starts: np.ndarray, values: int) -> np.ndarr
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa.RecordBatch]:
-    """Replaces the text, the last column, with a digest of its words and the keys of its bands."""
+    """Replaces the text, the last column, with a digest of its words, the keys of its bands and its values.
+
+    The values are half of each key, then the last byte of each MinHash value.
+    """
     for batch in batches:
         texts = batch.column(2).to_pylist()
         for i, j in text_slices(texts):
@@ -87,15 +93,17 @@ def _band_keys(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa
             ]
             shingles, starts = shingle_sets(words, s.shingle)
             some = np.diff(starts) > 0
-            keys = np.zeros((0, s.bands), np.uint64)
+            keys, values = np.zeros((0, s.bands), np.uint64), np.full(j - i, None, object)
             if some.any():
-                rows = minhashes(shingles, starts[:-1][some], s.values).reshape(-1, s.bands, s.rows).astype(np.uint64)
+                hashed = minhashes(shingles, starts[:-1][some], s.values)
+                rows = hashed.reshape(-1, s.bands, s.rows).astype(np.uint64)
                 keys = np.broadcast_to(np.arange(s.bands, dtype=np.uint64), rows.shape[:2])
                 for k in range(s.rows):
                     keys = mix(keys * np.uint64(0x9E3779B97F4A7C15) + rows[:, :, k])
+                values[some] = [a.tobytes() + b.tobytes() for a, b in zip(keys.astype(np.uint32), hashed.astype(np.uint8))]
             offsets = np.concatenate([[0], np.cumsum(some * s.bands)]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(keys.reshape(-1).view(np.int64)))
-            yield pa.RecordBatch.from_arrays([*batch.slice(i, j - i).columns[:2], pa.array(digests, pa.binary()), lists], ["doc_id", "text_hash", "digest", "bands"])
+            yield pa.RecordBatch.from_arrays([*batch.slice(i, j - i).columns[:2], pa.array(digests, pa.binary()), lists, pa.array(values, pa.binary())], ["doc_id", "text_hash", "digest", "bands", "values"])
 
 
 def _with_shingles(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa.RecordBatch]:
@@ -129,71 +137,57 @@ def common_counts(sets: list[np.ndarray], p: np.ndarray, q: np.ndarray, width: i
     return out
 
 
-def linked_pairs(sets: list[np.ndarray], p: np.ndarray, q: np.ndarray, s: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
-    """Those of the pairs (p, q) of shingle sets that reach the threshold."""
-    sizes = np.array([len(x) for x in sets])
-    signatures = minhashes(np.concatenate(sets), np.cumsum(sizes) - sizes, s.values)
-    matches = np.zeros(len(p), np.int32)
-    for k in range(0, s.values, s.step):
-        end = min(k + s.step, s.values)
-        matches += (signatures[p, k:end] == signatures[q, k:end]).sum(1, dtype=np.int32)
-        stay = matches >= s.least_matches(end)
-        p, q, matches = p[stay], q[stay], matches[stay]
-    if not len(p):
-        return p, q
-    common = common_counts(sets, p, q)
-    good = common >= s.threshold * (sizes[p] + sizes[q] - common) - 1e-9
-    return p[good], q[good]
+def likely_pairs(rows: pa.Table, s: JaccardJoin) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of each block that may reach the threshold and share no earlier band.
+
+    Of each MinHash value only a byte is compared. Equal bytes of different
+    values can only keep a pair longer.
+    """
+    both = np.frombuffer(b"".join(rows["values"].to_pylist()), np.uint8).reshape(len(rows), -1)
+    keys, values = np.ascontiguousarray(both[:, : 4 * s.bands]).view(np.uint32), both[:, 4 * s.bands :]
+    place, found = rows["place"].to_numpy(), []
+    p, q = block_pairs(rows)
+    for start in range(0, len(p), 1 << 17):
+        i, j = p[start : start + (1 << 17)], q[start : start + (1 << 17)]
+        matches = np.zeros(len(i), np.int32)
+        for k in range(0, s.values, s.step):
+            end = min(k + s.step, s.values)
+            matches += (values[i, k:end] == values[j, k:end]).sum(1, dtype=np.int32)
+            stay = matches >= s.least_matches(end)
+            i, j, matches = i[stay], j[stay], matches[stay]
+        first = (keys[i] == keys[j]).argmax(1) == place[i]
+        found.append((i[first], j[first]))
+    return tuple(np.concatenate(side) for side in zip(*found)) if found else (p, q)
+
+
+def _candidates(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa.RecordBatch]:
+    """The documents of each band that have a likely partner there."""
+    for rows in whole_blocks(batches, 256):
+        p, q = likely_pairs(rows, s)
+        if len(p):
+            yield from rows.take(pa.array(np.union1d(p, q))).select(["rep", "text_hash", "band", "place"]).combine_chunks().to_batches()
 
 
-def _compare(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa.RecordBatch]:
-    """Links within each block pair; rows come sorted by (component, a, b).
+def _verify(batches: Iterator[pa.RecordBatch], s: JaccardJoin) -> Iterator[pa.RecordBatch]:
+    """The links found in each block, by their documents.
 
     Out: rep, its links to other texts counted with their copies, and the
-    smallest document it is connected with in this block pair.
+    smallest document that the links of this block connect it with.
     """
-
-    def links(block: list[dict]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        reps, copies, part = (np.array([r[c] for r in block]) for c in ("rep", "copies", "part"))
-        if block[0]["a"] == block[0]["b"]:
-            p, q = np.triu_indices(len(block), 1)
-        else:
-            x, y = np.flatnonzero(part == block[0]["a"]), np.flatnonzero(part == block[0]["b"])
-            p, q = np.repeat(x, len(y)), np.tile(y, len(x))
-        if len(p):
-            p, q = linked_pairs([np.frombuffer(r["shingles"], np.uint64) for r in block], p, q, s)
-        count, root = np.zeros(len(block), np.int64), reps.copy()
-        np.add.at(count, p, copies[q])
-        np.add.at(count, q, copies[p])
-        while len(p):
-            least = np.minimum(root[p], root[q])
-            if (least == root[p]).all() and (least == root[q]).all():
-                break
-            np.minimum.at(root, p, least)
-            np.minimum.at(root, q, least)
-        found = count > 0
-        return reps[found], count[found], root[found]
-
-    def out(done: list) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c), pa.int64()) for c in zip(*done)], ["rep", "links", "root"])
-
-    block, key, done = [], None, []
-    for batch in batches:
-        for row in batch.to_pylist():
-            now = (row["component"], row["a"], row["b"])
-            if now != key and block:
-                done.append(links(block))
-                block = []
-            key = now
-            if not block or (block[-1]["rep"], block[-1]["shingles"]) != (row["rep"], row["shingles"]):
-                block.append(row)
-        if len(done) > 1000:
-            yield out(done)
-            done = []
-    if block:
-        done.append(links(block))
-    if done:
-        yield out(done)
+    for rows in whole_blocks(batches, 64):
+        p, q = likely_pairs(rows, s)
+        if not len(p):
+            continue
+        sets = [np.frombuffer(x, np.uint64) for x in rows["shingles"].to_pylist()]
+        sizes, common = np.array([len(x) for x in sets]), common_counts(sets, p, q)
+        good = common >= s.threshold * (sizes[p] + sizes[q] - common) - 1e-9
+        p, q = p[good], q[good]
+        copies, links = rows["copies"].to_numpy(), np.zeros(len(rows), np.int64)
+        np.add.at(links, p, copies[q])
+        np.add.at(links, q, copies[p])
+        root = least_linked(rows["rep"].to_numpy(), p, q)
+        found = pa.table([rows["rep"], pa.array(links), pa.array(root)], ["rep", "links", "root"]).filter(pa.array(links > 0))
+        yield from found.combine_chunks().to_batches()
 
 
 def near_duplicates(docs: DataFrame, settings: JaccardJoin = JaccardJoin()) -> DataFrame:
@@ -209,27 +203,27 @@ def near_duplicates(docs: DataFrame, settings: JaccardJoin = JaccardJoin()) -> D
     s = settings
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id is not null")
     hashed = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    keyed = saved(hashed.mapInArrow(partial(_band_keys, s=s), "doc_id long, text_hash long, digest binary, bands array<long>"), "bands")
+    keyed = saved(hashed.mapInArrow(partial(_band_keys, s=s), "doc_id long, text_hash long, digest binary, bands array<long>, values binary"), "bands")
     texts = keyed.where("digest is not null").groupBy("digest").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.first("bands").alias("bands")
-    )
-    texts = saved(texts.select("digest", F.col("first.doc_id").alias("rep"), "first.text_hash", "copies", "bands"), "texts")
-
-    members = texts.select("rep", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("rep").alias("least"), F.max("rep").alias("most")).where("least < most")
-    candidates = components(members.join(shared, "band").where("rep > least").select("rep", "least"))
-    candidates = candidates.withColumnRenamed("node", "rep").join(texts.select("rep", "text_hash", "copies"), "rep")
-
-    parts = candidates.groupBy("component").agg(F.ceil(F.count("*") / s.block).alias("parts"))
-    placed = candidates.join(parts, "component").withColumn("part", F.expr("pmod(xxhash64(rep), parts)"))
-    rows = docs.join(placed, (docs.doc_id == placed.rep) & (F.xxhash64("text") == placed.text_hash))
-    rows = rows.select("component", "parts", "part", "rep", "copies", "text")
-    sets = rows.mapInArrow(partial(_with_shingles, s=s), "component long, parts long, part long, rep long, copies long, shingles binary")
-    blocks = sets.withColumn("other", F.explode(F.expr("sequence(0L, parts - 1)"))).select(
-        "component", F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "rep", "copies", "shingles"
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.count("*").alias("copies"), F.first(F.struct("bands", "values")).alias("v")
     )
-    blocks = blocks.repartition("component", "a", "b").sortWithinPartitions("component", "a", "b", "rep")
-    found = saved(blocks.mapInArrow(partial(_compare, s=s), "rep long, links long, root long"), "links")
+    texts = saved(texts.select("digest", F.col("first.doc_id").alias("rep"), "first.text_hash", "copies", "v.*"), "texts")
+
+    def blocks(rows: DataFrame) -> DataFrame:
+        return paired_blocks(rows.withColumn("key", F.col("band")), F.struct("rep", "text_hash"), s.block).repartition("block").sortWithinPartitions("block")
+
+    text = ["rep", "text_hash"]
+    members = texts.select(*text, F.posexplode("bands").alias("place", "band"))
+    shared = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = saved(members.join(shared, "band"), "shared_bands").join(texts.select(*text, "values"), text)
+    likely = blocks(members).mapInArrow(partial(_candidates, s=s), "rep long, text_hash long, band long, place int")
+    likely = saved(likely.distinct(), "likely")
+
+    read = likely.select(*text).distinct().join(texts.select(*text, "copies", "values"), text)
+    rows = docs.withColumn("hash", F.xxhash64("text")).join(read, (F.col("doc_id") == F.col("rep")) & (F.col("hash") == F.col("text_hash")))
+    rows = rows.dropDuplicates(text).select(*text, "copies", "values", "text")
+    sets = saved(rows.mapInArrow(partial(_with_shingles, s=s), "rep long, text_hash long, copies long, values binary, shingles binary"), "shingles")
+    found = saved(blocks(likely.join(sets, text)).mapInArrow(partial(_verify, s=s), "rep long, links long, root long"), "links")
 
     classes = components(found.select("rep", "root")).withColumnRenamed("node", "rep")
     links = found.groupBy("rep").agg(F.sum("links").alias("links")).join(classes, "rep")

@@ -4,8 +4,10 @@ import random
 import re
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
+from clinlake.llm import near_duplicates as near_duplicates_module
 from clinlake.llm.components import components
 from clinlake.llm.near_duplicates import JaccardJoin, near_duplicates
 from clinlake.llm.tables import read_table
@@ -60,6 +62,18 @@ def test_large_group_and_odd_rows(spark, block):
     assert result(df.limit(0)) == []
 
 
+def test_only_texts_that_share_a_band_are_compared(spark, monkeypatch):
+    # Made-up pages: a chain in which each has most of its boilerplate in common with the next, far from the threshold.
+    rows = [(i, " ".join(f"w{k}" for k in range(20 * i, 20 * i + 80))) for i in range(120)]
+    rows += [(500 + i, rows[i][1] + " end") for i in range(0, 120, 10)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    settings = JaccardJoin()
+    keyed = pa.Table.from_batches(near_duplicates_module._band_keys(iter([pa.record_batch({"a": [r[0] for r in rows], "b": [0] * len(rows), "text": [r[1] for r in rows]})]), settings))
+    bands = Counter(b for keys in keyed["bands"].to_pylist() for b in keys)
+    assert sum(n * (n - 1) // 2 for n in bands.values()) < 1200 < len(rows) ** 2 / 2
+    assert result(df) == brute(rows)
+
+
 def test_pruning_keeps_likely_pairs():
     s = JaccardJoin()
     assert s.least_matches(24) < 0.8 * 24 < 24
