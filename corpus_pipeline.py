@@ -16,20 +16,20 @@ from clinlake.llm.pseudonyms import pseudonymize, session_key
 from clinlake.llm.tables import read_table, saved
 from clinlake.llm.tokens import tokenizer_file
 
-#: A text with fewer words is too short to say that it is in no language.
-SHORT = 20
+#: Share of a text's letters that must look like those of some learned language.
+FAMILIAR = 0.6
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop texts in no language: without a letter, or with none for half of their words.
+    """Drop texts in none of the languages that the documents are labelled with, and texts without a letter.
 
-    A text may mix languages: its words count whichever language they are in.
-    Fills the language where it is missing.
+    So letters at random, encoded data and other languages go, unless a text is
+    too short to tell; texts that mix the labelled languages stay. Null texts
+    go. Fills the language where it is missing. Without any label all texts go.
     """
     others = F.struct(*(f"`{c}`" for c in docs.columns if c != "text"))
     found = predict_languages(docs.select(others.alias("doc_id"), "text"), train_word_tagger(docs), keep_text=True)
-    words = F.aggregate("runs", F.lit(0), lambda n, run: n + run.words)
-    kept = found.where((F.col("lang_pred") != UNDETERMINED) & ((F.col("clear") >= 0.5) | (words < SHORT)))
+    kept = found.where((F.col("lang_pred") != UNDETERMINED) & (F.col("familiarity") >= FAMILIAR))
     row = F.col("doc_id").withField("lang", F.coalesce("doc_id.lang", "lang_pred"))
     kept = kept.select(row.alias("row"), "text")
     return kept.select(*("text" if c == "text" else F.col(f"row.`{c}`") for c in docs.columns))
@@ -47,12 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Put pseudonyms in place of personal data and secrets."""
+    """Put pseudonyms in place of personal data and secrets. Null texts stay null, with a null n_chars."""
     return pseudonymize(docs, session_key(spark)).withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences. A null text counts as empty."""
     return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
 
 
