@@ -189,9 +189,13 @@ class EventStreamJob:
         looked_up = events.join(settled, "event_id", "left").persist()
         todo = looked_up.where(F.col("settled_in").isNull()).drop(*settled.columns[1:])
         try:
-            earlier = F.struct("received_at", "delivery_id") < F.struct("handled_at", "handled_delivery")
-            late = looked_up.where(F.col("handled_delivery").isNotNull() & earlier)
-            write_batch(late.select(*STORED_SCHEMA.fieldNames()), self.corrections, step)
+            if latest_batch(self.spark, self.ids, before=step) is None:
+                # Nothing was handled before, so nothing can be corrected.
+                write_empty_batch(self.spark, STORED_SCHEMA, self.corrections, step)
+            else:
+                earlier = F.struct("received_at", "delivery_id") < F.struct("handled_at", "handled_delivery")
+                late = looked_up.where(F.col("handled_delivery").isNotNull() & earlier)
+                write_batch(late.select(*STORED_SCHEMA.fieldNames()), self.corrections, step)
             self._store(todo, self.handler(todo, step), step)
         finally:
             looked_up.unpersist()
