@@ -1,5 +1,6 @@
 """License scans on made-up notices; piece encoding against the library."""
 
+import re
 import textwrap
 
 import pytest
@@ -7,7 +8,7 @@ from sentencepiece import SentencePieceProcessor
 
 from clinlake.llm import pieces
 from clinlake.llm.license_texts import LICENSES
-from clinlake.llm.licenses import find_licenses
+from clinlake.llm.licenses import HINT, find_licenses
 from clinlake.llm.pieces import decode_pieces, encode_pieces, model_file
 from clinlake.llm.tables import read_table
 
@@ -71,6 +72,38 @@ def test_many_and_short_notices(spark):
     assert sorted((r.doc_id, r.license) for r in got if r.doc_id > 1) == [(2, "MIT"), (3, "MIT"), (4, "GPL-3.0")]
 
 
+def test_licenses_of_nearly_the_same_wording(spark):
+    # Notices made up for the test: headers that differ from another license's in one or two words.
+    rows = [(name, LICENSES[name][n]) for name in ("GPL-3.0", "GPL-2.0", "LGPL-3.0", "LGPL-2.1", "LGPL-2.0", "AGPL-3.0") for n in (0, 1)]
+    rows += [(name, text.replace("This program", "This library").replace("free software:", "free software;")) for name, text in rows]
+    rows += [("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.")]
+    df = spark.createDataFrame(rows + [("none", rows[0][1].replace("GNU General", "GNU Lesser General").replace("version 3", "version 7"))], "doc_id string, text string")
+    assert sorted((r.doc_id, r.license) for r in find_licenses(df).collect()) == sorted((name, name) for name, _ in rows)
+
+
+def test_every_template_is_found_as_its_license(spark):
+    rows = [(f"{name} {n}", f"Some prose.\n{text}\nint x;") for name, texts in LICENSES.items() for n, text in enumerate(texts)]
+    texts = dict(rows)
+    got = find_licenses(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert sorted(r.doc_id for r in got) == sorted(i for i, text in rows if re.search(HINT, text))
+    assert not [(r.license, texts[r.doc_id]) for r in got if r.license != r.doc_id.split()[0]]
+
+
+def test_license_expressions(spark):
+    # Made-up file heads.
+    texts = {"// SPDX-License-Identifier: MIT OR Apache-2.0": ["Apache-2.0", "MIT"], 'license = "(GPL-2.0-only AND Apache-2.0) OR ISC"': ["Apache-2.0", "GPL-2.0", "ISC"]}
+    got = find_licenses(spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")).collect()
+    assert {t: sorted(r.license for r in got if r.doc_id == t) for t in texts} == texts
+
+
+def test_licenses_in_very_long_texts(spark):
+    # Made-up texts of about a million characters: notices without end, one word, one line, and a license across windows.
+    mit, other = LICENSES["MIT"][0], "Licensed under the ISC License."
+    rows = [(1, f"{other}\n" * 30_000), (2, "license" * 150_000), (3, "license " * 130_000), (4, "the software license " * 50_000 + mit), (5, "\n".join([mit] * 900))]
+    got = find_licenses(spark.createDataFrame(rows, "doc_id long, text string").repartition(4)).groupBy("doc_id", "license").count().collect()
+    assert sorted(tuple(r) for r in got) == [(1, "ISC", 30_000), (4, "MIT", 1), (5, "MIT", 900)]
+
+
 def check(spark, docs):
     library = SentencePieceProcessor(model_proto=model_file())
     encoded = encode_pieces(docs, model_file())
