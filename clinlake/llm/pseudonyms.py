@@ -23,8 +23,14 @@ ROUNDS = 10
 EMAIL = r"(?<![\p{L}\p{N}_.+-])[\p{L}\p{N}_.+-]++@[\p{L}\p{N}-]++(?:\.[\p{L}\p{N}-]++)++"
 SECRET = r"(?i:\b(?:token|password|passwd|secret|api[_-]?key)\s*[=:]\s*[\"']?)[A-Za-z0-9+/_=-]{8,}+"
 ACCESS_KEY = r"\b(?:AKIA|ASIA|ghp_|sk-)[A-Za-z0-9]{16,}+"
+BEARER = r"\b(?i:bearer)\s{1,9}(?=[A-Za-z_.~+/-]{0,99}\d)[A-Za-z0-9_.~+/-]{16,}+=*+"
+#: A global or private address of eight groups, or of fewer around a double colon.
+IPV6_ADDRESS = r"(?<![\w:.])(?i:(?=[23][0-9a-f]{3}:|f[cde][0-9a-f]{2}:)(?:(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}|(?=(?:[0-9a-f]{0,4}:){2,7}[0-9a-f]{0,4}(?![\w:]))[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5}::(?:[0-9a-f]{1,4}(?::[0-9a-f]{1,4}){0,5})?))(?![\w:])"
 IP_ADDRESS = r"(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\d)"
 PHONE = r"(?<![\w+])(?:(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\)[ .-]?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1[ .-]?\(?\d{3}\)?[ .-]?\d{3}[ .-]?\d{4})(?!\d)"
+#: Ten digits are a phone number after a word that says so.
+_CALL = r"\b(?i:phone|telephone|tel|call|mobile|cell|fax)\b[^\w\n]{1,3}"
+BARE_PHONE = rf"(?=\d{{10}}(?![\w-]))(?<={_CALL}|{_CALL}(?i:me|us|number|no|at|on|is)[^\w\n]{{1,3}}|{_CALL}(?i:me|us|number)\s(?i:at|on|is)\s)\d{{10}}"
 SOCIAL_NUMBER = r"(?<![\w-])(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}(?![\w-])"
 DATE = r"(?<![\w.-])\d{4}-\d{2}-\d{2}(?:(?=T\d\d:?\d\d)|(?![\w-]))"
 #: Day or month first, or the year first without hyphens.
@@ -53,7 +59,7 @@ CARD_IN_RUN = r"(?<![\w.-])(?=(\d(?:[ -]?\d){%d})(?![\w-]))"
 #: Around a card or account number; its last digits are not the beginning of an IP address or a date.
 CARD_START, CARD_END = r"(?<![\w.-])", r"(?![\w-])(?!(?<=[ -]\d{1,3})(?:(?:\.\d{1,3}){3}|[./]\d{1,2}[./]\d{4}))"
 #: What is found by its form alone.
-ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, IP_ADDRESS, SOCIAL_NUMBER, PHONE, DATE, WRITTEN_DATE, WORLD_PHONE))
+ANY = "|".join((EMAIL, SECRET, ACCESS_KEY, BEARER, IPV6_ADDRESS, IP_ADDRESS, SOCIAL_NUMBER, PHONE, BARE_PHONE, DATE, WRITTEN_DATE, WORLD_PHONE))
 #: Every match holds one of these, or begins an access key.
 HINT = r"[@=:\d]|AKIA|ASIA|ghp_|sk-"
 
@@ -159,7 +165,7 @@ def _remainder(account: Column) -> Column:
 
 
 def _compact(account: Column) -> Column:
-    return F.regexp_replace(account, "[ -]", "")
+    return F.upper(F.regexp_replace(account, "[ -]", ""))
 
 
 def account_numbers(text: Column) -> Column:
@@ -168,12 +174,12 @@ def account_numbers(text: Column) -> Column:
         turned = let(_compact(account), lambda a: F.concat(F.substr(a, F.lit(5)), F.substring(a, 1, 4)))
         return (F.length(_digits(account)) > 3) & (let(turned, _remainder) == 1)
 
-    return F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?<![\w.-])(?=({IBAN})(?![\w-]))"), F.lit(1))), valid)
+    return F.filter(F.array_distinct(F.regexp_extract_all(text, F.lit(rf"(?i)(?<![\w.-])(?=({IBAN})(?![\w-]))"), F.lit(1))), valid)
 
 
 def _account(value: Column, key: str) -> Column:
     """Permutes the digits, shifts the letters by a hash of the new digits and sets the check digits; the country stays."""
-    country = F.substring(value, 1, 2)
+    country = F.upper(F.substring(value, 1, 2))
 
     def moved(body: Column) -> Column:
         def lettered(digits: Column) -> Column:
@@ -190,9 +196,10 @@ def _account(value: Column, key: str) -> Column:
 
     def written(body: Column) -> Column:
         check = 98 - let(F.concat(body, country, F.lit("00")), _remainder)
-        return let(F.concat(country, F.lpad(check.cast("string"), 2, "0"), body), lambda a: with_digits(value, a, "Z"))
+        return let(F.concat(country, F.lpad(check.cast("string"), 2, "0"), body), lambda a: with_digits(F.upper(value), a, "Z"))
 
-    return let(let(F.substr(_compact(value), F.lit(5)), moved), written)
+    account = let(let(F.substr(_compact(value), F.lit(5)), moved), written)
+    return F.when(value == F.lower(value), F.lower(account)).otherwise(account)
 
 
 def _moved_day(day: Column, key: str) -> Column:
@@ -266,6 +273,26 @@ def _ip_address(value: Column, key: str) -> Column:
     return let(pair, lambda p: F.concat_ws(".", *(x.cast("string") for half in (p.left, p.right) for x in (F.floor(half / 256), half % 256))))
 
 
+def _ipv6_address(value: Column, key: str) -> Column:
+    """Written in full, with the first group as before, which tells the kind of address."""
+    def groups(side: Column) -> Column:
+        return F.transform(F.filter(F.split(side, ":"), lambda g: g != ""), lambda g: F.lpad(g, 4, "0"))
+
+    def filled(sides: Column) -> Column:
+        left, right = groups(sides[0]), groups(F.coalesce(F.get(sides, F.lit(1)), F.lit("")))
+        return F.concat(F.array_join(left, ""), F.repeat(F.lit("0000"), 8 - F.size(left) - F.size(right)), F.array_join(right, ""))
+
+    def moved(digits: Column) -> Column:
+        halves = (F.conv(F.substring(digits, at, 14), 16, 10) for at in (5, 19))
+        pair = permuted(*halves, (16**14, 16**14), "ipv6", key)
+        return let(pair, lambda p: F.concat(F.substring(digits, 1, 4), *(F.lpad(F.lower(F.hex(x)), 14, "0") for x in (p.left, p.right))))
+
+    def written(digits: Column) -> Column:
+        return F.concat_ws(":", *(F.substring(digits, at, 4) for at in range(1, 33, 4)))
+
+    return let(let(let(F.split(F.lower(value), "::"), filled), moved), written)
+
+
 def _phone(value: Column, key: str) -> Column:
     return _local_number(value, F.regexp_extract(value, r"^\+\d{1,3}[ .-]?(?=(?:\D*\d){10}$)(?=[(\d])", 0), key)
 
@@ -291,7 +318,7 @@ def _email(value: Column, key: str) -> Column:
 
 
 def _secret(value: Column, key: str) -> Column:
-    name = F.regexp_extract(value, r"^(?:[A-Za-z_ -]+\s*[=:]\s*[\"']?|AKIA|ASIA|ghp_|sk-)", 0)
+    name = F.regexp_extract(value, r"^(?:(?i:bearer)\s+|[A-Za-z_ -]+\s*[=:]\s*[\"']?|AKIA|ASIA|ghp_|sk-)", 0)
     hidden = F.substr(value, F.length(name) + 1)
     hashed = F.repeat(_hashed(hidden, "secret", key), F.ceil(F.length(hidden) / 64).cast("int"))
     return F.concat(name, F.substr(hashed, F.lit(1), F.length(hidden)))
@@ -304,13 +331,14 @@ def pseudonym(value: Column, key: str) -> Column:
 
     return (
         F.when(is_all(EMAIL), _email(value, key))
-        .when(is_all(SECRET) | is_all(ACCESS_KEY), _secret(value, key))
+        .when(is_all(SECRET) | is_all(ACCESS_KEY) | is_all(BEARER), _secret(value, key))
+        .when(is_all(IPV6_ADDRESS), _ipv6_address(value, key))
         .when(is_all(IP_ADDRESS), _ip_address(value, key))
         .when(is_all(SOCIAL_NUMBER), _social_number(value, key))
-        .when(is_all(PHONE), _phone(value, key))
+        .when(is_all(PHONE) | value.rlike(r"^\d{10}$"), _phone(value, key))
         .when(is_all(DATE) | is_all(WRITTEN_DATE), _date(value, key))
         .when(is_all(WORLD_PHONE), _world_phone(value, key))
-        .when(value.rlike("^[A-Z]"), _account(value, key))
+        .when(value.rlike("^[A-Za-z]"), _account(value, key))
         .otherwise(_card(value, key))
     )
 
@@ -325,8 +353,8 @@ def pseudonymize(docs: DataFrame, key: str, column: str = "text") -> DataFrame:
 
     Handles card and international account numbers, dates in digits with a year
     of four, phone numbers (North American, with a country code or the 0 before
-    an area, Spanish), social security numbers and IP addresses, which keep
-    their format and validity, and e-mail
+    an area, Spanish, and ten digits after a word such as "call"), social security
+    numbers and IP addresses, which keep their format and validity, and e-mail
     addresses and secrets, which become keyed hashes. Null and empty texts stay
     as they are, and so do all other columns, whatever their names.
     """
