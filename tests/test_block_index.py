@@ -50,3 +50,30 @@ def test_blocks_are_skipped():
     block = block_index._Block(block_index._pack(postings).to_batches()[0])
     assert block.best(["t"], [1.0], 1, 600_000) is None
     assert block.best(["t", "u"], [1.0, 1.0], 1, 0)[2].tolist() == [500_000]
+
+
+def test_a_task_returns_only_the_best_of_all_its_blocks():
+    import pyarrow as pa
+
+    def row(block, weights):
+        postings = {"block": pa.array([block] * len(weights), pa.int32()), "document_id": [f"{block}-{i}" for i in range(len(weights))]}
+        packed = block_index._pack(pa.table(postings | {"term": ["t"] * len(weights), "weight": weights}))
+        asked = [[{"query_id": 1, "depth": 2, "terms": ["t"], "weights": [1.0]}]]
+        return packed.append_column("query_block", pa.array([0])).append_column("queries", pa.array(asked)).combine_chunks().to_batches()[0]
+
+    found = pa.Table.from_batches(block_index._search(iter([row(0, [0.5, 0.1, 0.3]), row(1, [0.2, 0.4]), row(2, [0.4])])))
+    assert found["document_id"].to_pylist() == ["0-0", "1-1"]
+
+
+def test_index_tasks_follow_the_text_and_share_common_terms(spark, monkeypatch):
+    monkeypatch.setattr(r, "TASK_CHARACTERS", 100)
+    docs = spark.createDataFrame([(f"d{i}", f"ward x{i}") for i in range(300)], "document_id string, text string")
+    assert r.document_term_counts(docs).rdd.getNumPartitions() >= 20
+    postings, _, _ = r.tfidf_index(docs)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        # Only the join of rare terms sorts.
+        assert "BroadcastHashJoin" in postings.select("*")._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert postings.count() == 3 * 300
