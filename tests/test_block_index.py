@@ -77,3 +77,10 @@ def test_index_tasks_follow_the_text_and_share_common_terms(spark, monkeypatch):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert postings.count() == 3 * 300
+
+
+def test_tasks_that_weigh_terms_follow_their_number(spark, monkeypatch):
+    monkeypatch.setattr(r, "TASK_COUNTS", 30)
+    docs = spark.createDataFrame([(f"d{i}", f"ward x{i}") for i in range(300)], "document_id string, text string")
+    postings, _, _ = r.tfidf_index(docs)
+    assert postings.rdd.getNumPartitions() == 30
