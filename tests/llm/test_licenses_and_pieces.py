@@ -129,3 +129,10 @@ def test_pieces_of_many_slices(spark, sf_small, monkeypatch):
     docs = read_table(spark, sf_small, "documents")
     assert pieces.slice_texts(docs, model_file()).count() > 1
     check(spark, docs)
+
+
+def test_texts_are_cut_into_words_once(spark, sf_small):
+    encoded = encode_pieces(read_table(spark, sf_small, "documents"), model_file())
+    encoded.collect()
+    plan = encoded._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert plan.count("MapInArrow slices(") == 1 and "ReusedExchange" in plan
